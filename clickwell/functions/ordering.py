@@ -1,11 +1,12 @@
-"""Running totals over an ordered key without a single-task window.
+"""Running totals and neighbours over an ordered key without a single-task window.
 
 A window ordered over a whole group runs as one task per group, which
 fails at scale when a group holds most of the rows. Here each group's key
 range is cut into buckets at approximate quantiles of the ordering key;
-running totals are computed inside each (group, bucket) and shifted by the
-totals of the earlier buckets, which come from a small per-bucket
-aggregate. The result is exact; only the bucket cuts are approximate.
+running totals (or neighbours) are computed inside each (group, bucket)
+and stitched together across buckets with a small per-bucket table (at
+most ``buckets`` rows per group). Results are exact; only the bucket cuts
+are approximate, which affects balance, never values.
 """
 
 from __future__ import annotations
@@ -15,6 +16,22 @@ from pyspark.sql import DataFrame, Window, functions as F
 DEFAULT_BUCKETS = 64
 
 
+def _bucketize(df: DataFrame, order_col: str, buckets: int, cut_groups: list[str]) -> DataFrame:
+    key = F.col(order_col)
+    if dict(df.dtypes)[order_col] in ("timestamp", "timestamp_ntz"):
+        key = F.unix_micros(F.col(order_col).cast("timestamp"))
+    if not cut_groups:
+        raise ValueError("at least one group column is needed to cut buckets")
+    fractions = [i / buckets for i in range(1, buckets)]
+    with_key = df.withColumn("_okey", key.cast("double"))
+    cuts = with_key.groupBy(*cut_groups).agg(F.percentile_approx("_okey", fractions, 10000).alias("_cuts"))
+    # One row of cut points per cut group; Spark broadcasts it when small.
+    tagged = with_key.join(cuts, cut_groups, "left")
+    bucket = F.when(F.col("_okey").isNull(), F.lit(-1)).otherwise(
+        F.size(F.filter(F.coalesce("_cuts", F.array().cast("array<double>")), lambda c: c < F.col("_okey"))))
+    return tagged.withColumn("_bucket", bucket).drop("_cuts", "_okey")
+
+
 def add_sums_before(
     df: DataFrame,
     group_cols: list[str],
@@ -31,20 +48,7 @@ def add_sums_before(
     ordered arbitrarily. Group columns must not be null.
     """
     cut_groups = group_cols if cut_group_cols is None else cut_group_cols
-    lead = order_cols[0]
-    key = F.col(lead)
-    if dict(df.dtypes)[lead] in ("timestamp", "timestamp_ntz"):
-        key = F.unix_micros(F.col(lead).cast("timestamp"))
-    fractions = [i / buckets for i in range(1, buckets)]
-    with_key = df.withColumn("_okey", key.cast("double"))
-    cuts = with_key.groupBy(*cut_groups).agg(F.percentile_approx("_okey", fractions, 10000).alias("_cuts"))
-    # One row per cut group: small and joined by key, Spark broadcasts it when it is small.
-    tagged = with_key.join(cuts, cut_groups, "left").withColumn(
-        "_bucket",
-        F.when(F.col("_okey").isNull(), F.lit(-1)).otherwise(
-            F.size(F.filter(F.coalesce("_cuts", F.array().cast("array<double>")), lambda c: c < F.col("_okey")))
-        ),
-    ).drop("_cuts")
+    tagged = _bucketize(df, order_cols[0], buckets, cut_groups)
     inner = Window.partitionBy(*group_cols, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     inner = inner.rowsBetween(Window.unboundedPreceding, -1)
     tagged = tagged.withColumns({f"_in_{v}": F.coalesce(F.sum(v).over(inner), F.lit(0)) for v in value_cols})
@@ -56,4 +60,34 @@ def add_sums_before(
     )
     out = tagged.join(offsets, [*group_cols, "_bucket"])
     out = out.withColumns({f"{v}_before": F.col(f"_off_{v}") + F.col(f"_in_{v}") for v in value_cols})
-    return out.drop("_okey", "_bucket", *[f"_in_{v}" for v in value_cols], *[f"_off_{v}" for v in value_cols])
+    return out.drop("_bucket", *[f"_in_{v}" for v in value_cols], *[f"_off_{v}" for v in value_cols])
+
+
+def add_next_values(
+    df: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    value_cols: list[str],
+    buckets: int = DEFAULT_BUCKETS,
+    cut_group_cols: list[str] | None = None,
+) -> DataFrame:
+    """Add ``<v>_next``: the value of ``v`` on the next row of the group in ascending order (null on the last).
+
+    ``order_col`` must be unique within a group.
+    """
+    cut_groups = group_cols if cut_group_cols is None else cut_group_cols
+    tagged = _bucketize(df, order_col, buckets, cut_groups)
+    inner = Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(order_col).asc_nulls_first())
+    tagged = tagged.withColumns({f"_ln_{v}": F.lead(v).over(inner) for v in value_cols})
+    tagged = tagged.withColumn("_has_next", F.lead(F.lit(True)).over(inner))
+    # The first row of each bucket, to hand to the previous non-empty bucket.
+    firsts = tagged.groupBy(*group_cols, "_bucket").agg(
+        F.min_by(F.struct(*[F.col(v) for v in value_cols]), F.col(order_col)).alias("_first"))
+    wb = Window.partitionBy(*group_cols).orderBy("_bucket")
+    handoff = firsts.select(*group_cols, "_bucket", F.lead("_first").over(wb).alias("_nb"))
+    out = tagged.join(handoff, [*group_cols, "_bucket"])
+    # Only the last row of a bucket has no in-bucket successor; it takes the next bucket's first row.
+    out = out.withColumns({
+        f"{v}_next": F.when(F.col("_has_next").isNotNull(), F.col(f"_ln_{v}")).otherwise(F.col("_nb")[v])
+        for v in value_cols})
+    return out.drop("_bucket", "_nb", "_has_next", *[f"_ln_{v}" for v in value_cols])
