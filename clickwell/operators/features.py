@@ -175,3 +175,33 @@ def fit_lookup_frame(model: EncoderModel, columns: list[str], with_target: bool)
         tc.alias("target_count"),
         F.lit(model.prior).cast("double").alias("prior"),
     )
+
+
+def out_of_fold_target_stats(encoded: DataFrame, model: EncoderModel, fold: Column, folds: int) -> DataFrame:
+    """Replace the target statistics of training rows with out-of-fold values.
+
+    A training row that carries a rare category would otherwise see its own
+    label in ``<c>_mean_ctr``; a booster learns that leak and fails on new
+    rows. Each row here gets the statistics of the other ``folds - 1`` folds
+    (training prior when they hold no labelled row). Only the training
+    matrix uses this; the fitted lookup that scores new rows is unchanged.
+    """
+    r = model.roles
+    tagged = encoded.withColumn("_fold", fold)
+    raw = tagged.select("_fold", r.label, *r.target_encoded)
+    long = raw.unpivot(["_fold", r.label], r.target_encoded, "column_name", "value")
+    per_fold = long.groupBy("column_name", "value", "_fold").agg(
+        F.count(r.label).alias("_ftc"), F.sum(F.col(r.label).cast("long")).alias("_fcs"))
+    out = tagged
+    for c in r.target_encoded:
+        part = per_fold.filter(F.col("column_name") == c).select(F.col("value").alias(c), "_fold", "_ftc", "_fcs")
+        if model.sizes.get(c, math.inf) * folds <= BROADCAST_MAX_VALUES:
+            part = F.broadcast(part)
+        full = model._lookup_for(c, [F.col("target_count").alias("_tc"), F.col("click_sum").alias("_cs")])
+        out = out.join(part, [c, "_fold"], "left").join(full, c, "left")
+        tc = F.coalesce("_tc", F.lit(0)) - F.coalesce("_ftc", F.lit(0))
+        cs = F.coalesce("_cs", F.lit(0)) - F.coalesce("_fcs", F.lit(0))
+        mean = F.when(tc > 0, cs / tc).otherwise(F.lit(model.prior).cast("double"))
+        out = out.withColumns({f"{c}_mean_ctr": mean, f"{c}_target_count": tc.cast("long")}).drop(
+            "_ftc", "_fcs", "_tc", "_cs")
+    return out.drop("_fold")
