@@ -86,10 +86,16 @@ class EncoderModel:
         from clickwell.session import reliable_checkpoint
 
         lookup = reliable_checkpoint(category_statistics(train, roles.categorical, roles.label))
-        # Bounded results only: one prior and one size per column.
-        prior_row = train.agg(F.avg(F.col(roles.label).cast("double")).alias("p")).first()
-        prior = prior_row["p"]
-        sizes = {r["column_name"]: r["n"] for r in lookup.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+        # Bounded results only: one row per column. Each column's lookup partitions
+        # the training rows, so any one column's totals give the training prior.
+        per_column = lookup.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("target_count").alias("tc"), F.sum("click_sum").alias("cs")).collect()
+        sizes = {r["column_name"]: r["n"] for r in per_column}
+        first = [r for r in per_column if r["column_name"] == roles.categorical[0]] if roles.categorical else []
+        if first:
+            prior = first[0]["cs"] / first[0]["tc"] if first[0]["tc"] else None
+        else:
+            prior = train.agg(F.avg(F.col(roles.label).cast("double"))).first()[0]
         return cls(lookup, prior, roles, sizes)
 
     # -- persistence ---------------------------------------------------------------------------

@@ -183,33 +183,30 @@ def categorical_cardinality(df: DataFrame, categorical: list[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns`` over rows where both are non-null.
 
-    One aggregate computes every unordered pair; null when fewer than two
-    rows or either side is constant; the diagonal is 1 where defined.
+    Each row is exploded to its unordered column pairs and aggregated per
+    pair; the aggregation buffer stays small, so whole-stage code generation
+    applies, and partial aggregation leaves one row per pair and task before
+    the shuffle. r is null when fewer than two rows or either side is
+    constant; the diagonal is 1 where defined, and r(a, b) = r(b, a).
     """
+    spark = df.sparkSession
     typed = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    aggs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for j in range(i, len(columns)):
-            b = columns[j]
-            k = len(pairs)
-            pairs.append((a, b, k))
-            aggs += [
-                F.regr_count(F.col(b), F.col(a)).alias(f"_n{k}"),
-                F.regr_sxx(F.col(b), F.col(a)).alias(f"_xx{k}"),
-                F.regr_syy(F.col(b), F.col(a)).alias(f"_yy{k}"),
-                F.regr_sxy(F.col(b), F.col(a)).alias(f"_xy{k}"),
-            ]
-    wide = typed.agg(*aggs)
-    structs = []
-    for a, b, k in pairs:
-        n, xx, yy, xy = F.col(f"_n{k}"), F.col(f"_xx{k}"), F.col(f"_yy{k}"), F.col(f"_xy{k}")
-        defined = (n >= 2) & (xx > 0) & (yy > 0)
-        r = F.when(defined, F.lit(1.0) if a == b else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), xy / F.sqrt(xx * yy))))
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.col_a", "s.col_b", "s.r")
+    pairs = [(a, columns[j]) for i, a in enumerate(columns) for j in range(i, len(columns))]
+    structs = [F.struct(F.lit(k).alias("k"), F.col(a).alias("x"), F.col(b).alias("y")) for k, (a, b) in enumerate(pairs)]
+    long = typed.select(F.explode(F.array(*structs)).alias("p")).select("p.k", "p.x", "p.y")
+    agg = long.groupBy("k").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("xx"), F.regr_syy("y", "x").alias("yy"),
+        F.regr_sxy("y", "x").alias("xy"))
+    names = spark.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)], "k int, col_a string, col_b string")
+    joined = names.join(agg, "k", "left")
+    n, xx, yy, xy = F.col("n"), F.col("xx"), F.col("yy"), F.col("xy")
+    defined = (n >= 2) & (xx > 0) & (yy > 0)
+    raw = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), xy / F.sqrt(xx * yy)))
+    r = F.when(defined, F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(raw))
+    upper = joined.select("col_a", "col_b", r.alias("r"))
+    lower = upper.filter(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    return upper.unionByName(lower)
 
 
 def target_correlation(df: DataFrame, numeric: list[str], label: str = "click", top: int = 3) -> DataFrame:

@@ -232,3 +232,22 @@ SELECT CAST(date_trunc('hour', ts) AS TIMESTAMP) AS hour_start, count(*) AS impr
   CASE WHEN count(click) > 0 THEN (count(*) FILTER (WHERE click = 1)) / count(click) END AS ctr
 FROM impression_log GROUP BY 1
 """
+
+PROFILE_IMPRESSIONS_SQL = (
+    "WITH n AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {i} AS pos, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM impression_log"
+        for i, c in enumerate(_ALL_LOG_COLS)) + "), "
+    "t AS (SELECT count(*) AS rows, count(*) FILTER (WHERE click = 1) AS clicks FROM impression_log), "
+    "w AS (SELECT column_name, nulls FROM n WHERE nulls > 0 ORDER BY nulls DESC, pos LIMIT 1), "
+    f"card AS ({CATEGORICAL_CARDINALITY_SQL}), tc AS ({TARGET_CORRELATION_SQL}), "
+    "roles AS (SELECT count(*) FILTER (WHERE role = 'numeric') AS nn, count(*) FILTER (WHERE role = 'categorical') AS nc "
+    "FROM column_roles) "
+    "SELECT t.rows, CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'impression_log') AS INTEGER) "
+    "AS columns, CASE WHEN t.rows > 0 THEN t.clicks / t.rows ELSE 0.0 END AS ctr, "
+    "CASE WHEN t.rows > 0 AND t.clicks > 0 THEN (1 - t.clicks / t.rows) / (t.clicks / t.rows) END AS imbalance, "
+    "CAST((SELECT count(*) FROM n WHERE nulls > 0) AS INTEGER) AS null_columns, "
+    "(SELECT column_name FROM w) AS worst_null_column, (SELECT 100.0 * nulls / t.rows FROM w) AS worst_null_pct, "
+    "CAST(roles.nn AS INTEGER) AS numeric_columns, CAST(roles.nc AS INTEGER) AS categorical_columns, "
+    "(SELECT min(distinct_values) FROM card) AS min_cardinality, (SELECT max(distinct_values) FROM card) AS max_cardinality, "
+    "(SELECT list(column_name ORDER BY rank) FROM tc) AS top_correlated FROM t, roles"
+)
