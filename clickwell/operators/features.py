@@ -138,15 +138,24 @@ class EncoderModel:
             out = out.join(lk, c, "left").withColumn(f"{c}_count", F.coalesce(f"{c}_count", F.lit(0).cast("long")))
         return out
 
-    def add_target_stats(self, df: DataFrame, columns: list[str] | None = None, fallback: float | None = None) -> DataFrame:
-        """Add ``<c>_mean_ctr`` and ``<c>_target_count``; unseen or unlabelled values get the prior and 0."""
-        prior = self.prior if fallback is None else fallback
+    def add_target_stats(self, df: DataFrame, columns: list[str] | None = None,
+                         fallback: float | str | None = None) -> DataFrame:
+        """Add ``<c>_mean_ctr`` and ``<c>_target_count``; unseen or unlabelled values get the prior and 0.
+
+        ``fallback`` replaces the stored training prior: a number, or
+        ``"batch_mean"`` for the mean label of the rows being scored (which
+        needs a label column and lets scored labels leak into features).
+        """
+        if fallback == "batch_mean":
+            prior = df.agg(F.avg(F.col(self.roles.label).cast("double"))).scalar()
+        else:
+            prior = F.lit(self.prior if fallback is None else fallback).cast("double")
         out = df
         for c in columns if columns is not None else self.roles.target_encoded:
             lk = self._lookup_for(c, [F.col("target_count").alias("_tc"), F.col("click_sum").alias("_cs")])
             out = out.join(lk, c, "left")
             tc = F.coalesce(F.col("_tc"), F.lit(0).cast("long"))
-            mean = F.when(tc > 0, F.col("_cs") / tc).otherwise(F.lit(prior).cast("double"))
+            mean = F.when(tc > 0, F.col("_cs") / tc).otherwise(prior)
             out = out.withColumns({f"{c}_mean_ctr": mean, f"{c}_target_count": tc}).drop("_tc", "_cs")
         return out
 

@@ -128,8 +128,7 @@ def numeric_summary(df: DataFrame, numeric: list[str], quantiles=(0.25, 0.5, 0.7
     )
 
 
-def numeric_histogram(df: DataFrame, numeric: list[str], bins: int = HISTOGRAM_BINS,
-                      group_cols: list[str] | None = None, value_cols: list[str] | None = None) -> DataFrame:
+def numeric_histogram(df: DataFrame, numeric: list[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histogram per numeric column from its min to its max; empty bins kept."""
     long = _long_non_null(df, numeric)
     return histogram_long(long, ["column_name"], bins)

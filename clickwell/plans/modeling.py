@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from clickwell.layout import feature_groups_frame, roles_from_table
 from clickwell.operators import boosting, evaluation as ev
 from clickwell.operators.boosting import BoostedClickModel, Recipe
+from clickwell.operators.features import EncoderModel
 from clickwell.plans.encoding import with_split
 from clickwell.session import job_dir, read_table
 from clickwell.sources.tables import write_csv, write_json
@@ -66,7 +67,6 @@ def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-weighted training matrix: the 62 features of every labelled training impression."""
     roles = _roles(spark, data_dir)
     train = _split_log(spark, data_dir).filter(F.col("split") == "train").drop("split")
-    from clickwell.operators.features import EncoderModel
     enc = EncoderModel.fit(train, roles)
     labelled = train.filter(F.col(roles.label).isNotNull())
     w = boosting.class_weights(labelled, roles.label).select("weight").scalar()
@@ -77,8 +77,7 @@ def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_test(spark: SparkSession, data_dir: str, model: BoostedClickModel) -> DataFrame:
-    return model.score(_test_rows(spark, data_dir).select(*[c for c in _test_rows(spark, data_dir).columns])).select(
-        "imp_id", "click", "score")
+    return model.score(_test_rows(spark, data_dir)).select("imp_id", "click", "score")
 
 
 def train_boosted_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +99,7 @@ def early_stopping_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_proba_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test split with the stored model from its best round (labels not used)."""
-    model = BoostedClickModel.load(spark, model_path(spark, data_dir, "boosted_trees")) \
-        if BoostedClickModel.exists(spark, model_path(spark, data_dir, "boosted_trees")) \
-        else stored_model(spark, data_dir)
-    return _score_test(spark, data_dir, model)
+    return _score_test(spark, data_dir, stored_model(spark, data_dir))
 
 
 def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:

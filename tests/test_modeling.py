@@ -1,7 +1,5 @@
 import pytest
-from pyspark.sql import functions as F
 
-from clickwell.operators import evaluation as ev
 from clickwell.operators.boosting import BoostedClickModel, best_round
 from clickwell.plans import modeling
 from tests.helpers import compare_with_sql
