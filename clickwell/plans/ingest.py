@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from clickwell.functions.hashing import utc_day
 from clickwell.layout import DEFAULT_ROLES, MISSING_TOKEN
 from clickwell.operators import profiling, sampling
 from clickwell.session import job_dir, path_has_data, read_table
@@ -54,7 +55,7 @@ def malformed_line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_days(log: DataFrame, arrival: str = "logged_at") -> list:
     """The calendar days of arrival, oldest first (one value per day: bounded by the calendar)."""
-    return [r[0] for r in log.select(F.to_date(arrival).alias("d")).distinct().orderBy("d").collect()]
+    return [r[0] for r in log.select(utc_day(arrival).alias("d")).distinct().orderBy("d").collect()]
 
 
 def merge_impressions(spark: SparkSession, store: str, batch: DataFrame, delivery: str, key: str = "imp_id") -> dict:
@@ -86,7 +87,7 @@ def upsert_impressions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = f"{out}/curated"
     reports = []
     for day in delivery_days(log):
-        batch = log.filter(F.to_date("logged_at") == F.lit(day))
+        batch = log.filter(utc_day("logged_at") == F.lit(day))
         rep = merge_impressions(spark, store, batch, str(day))
         reports.append((str(day), rep["rows"], rep["distinct_keys"], rep["new_keys"], rep["repeated"]))
     spark.createDataFrame(reports, "delivery string, rows bigint, distinct_keys bigint, new_keys bigint, "
@@ -166,7 +167,7 @@ def refresh_category_statistics_job(spark: SparkSession, data_dir: str) -> DataF
     log = read_table(spark, data_dir, "impression_log")
     state = job_dir(spark, "refresh_category_statistics", data_dir)
     for day in delivery_days(log):
-        refresh_category_statistics(spark, state, log.filter(F.to_date("logged_at") == F.lit(day)),
+        refresh_category_statistics(spark, state, log.filter(utc_day("logged_at") == F.lit(day)),
                                     DEFAULT_ROLES.categorical)
     return read_category_statistics(spark, state)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from clickwell.functions.hashing import utc_hour_start
 from clickwell.layout import DEFAULT_ROLES, roles_from_table
 from clickwell.operators import profiling
 from clickwell.plans.sql_fragments import CATEGORICAL_COLS, NUMERIC_COLS
@@ -84,7 +85,7 @@ def approx_frequent_categories_job(spark: SparkSession, data_dir: str) -> DataFr
 def ctr_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly impressions, labelled rows, clicks and click rate by event time."""
     log = _log(spark, data_dir)
-    agg = log.groupBy(F.date_trunc("hour", "ts").alias("hour_start")).agg(
+    agg = log.groupBy(utc_hour_start("ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("impressions"), F.count("click").alias("labelled"),
         F.count_if(F.col("click") == 1).alias("clicks"),
     )

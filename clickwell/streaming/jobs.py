@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from clickwell.functions.hashing import utc_hour_start
 from clickwell.operators import evaluation as ev
 from clickwell.operators import profiling
 from clickwell.sources import raw_log
@@ -126,7 +127,7 @@ def ctr_by_hour_stream(spark: SparkSession, landing: str, schema: StructType, ou
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = append_new_keys(batch.select("imp_id", "ts", "logged_at", "click"), batch_id, f"{out}/seen", ["imp_id"])
-        start = F.date_trunc("hour", "ts")
+        start = utc_hour_start("ts")
         deadline = start + F.expr(f"INTERVAL {1 + allowance_hours} HOURS")
         rows = new.select(start.alias("window_start"), (F.col("logged_at") >= deadline).alias("late"), "click")
         part = rows.groupBy("window_start").agg(

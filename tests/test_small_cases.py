@@ -112,3 +112,19 @@ def test_batch_mean_fallback(spark, five):
                                  (8, 1, 1, 1, 1, "yyy", "cat2", "q", "q", "q")], SCHEMA)
     rows = model.add_target_stats(new, ["C1"], fallback="batch_mean").collect()
     assert all(r["C1_mean_ctr"] == 1.0 for r in rows)
+
+
+def test_hours_are_utc_in_any_session_zone(spark):
+    import datetime as dt
+
+    from clickwell.functions.hashing import utc_day, utc_hour_start
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([(1,)], "x int").select(
+            F.timestamp_seconds(F.lit(1762054200)).alias("ts"))  # 2025-11-02 03:30:00 UTC
+        row = df.select(F.unix_seconds(utc_hour_start("ts")).alias("h"), utc_day("ts").alias("d")).first()
+        assert row["h"] == 1762052400
+        assert row["d"] == dt.date(2025, 11, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
