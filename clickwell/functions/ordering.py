@@ -24,7 +24,8 @@ def _bucketize(df: DataFrame, order_col: str, buckets: int, cut_groups: list[str
         raise ValueError("at least one group column is needed to cut buckets")
     fractions = [i / buckets for i in range(1, buckets)]
     with_key = df.withColumn("_okey", key.cast("double"))
-    cuts = with_key.groupBy(*cut_groups).agg(F.percentile_approx("_okey", fractions, 10000).alias("_cuts"))
+    # Cut points only balance the buckets; a coarse sketch is enough and cheap.
+    cuts = with_key.groupBy(*cut_groups).agg(F.percentile_approx("_okey", fractions, 1000).alias("_cuts"))
     # One row of cut points per cut group; Spark broadcasts it when small.
     tagged = with_key.join(cuts, cut_groups, "left")
     bucket = F.when(F.col("_okey").isNull(), F.lit(-1)).otherwise(
