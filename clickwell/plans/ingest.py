@@ -126,23 +126,22 @@ def refresh_category_statistics(spark: SparkSession, state: str, batch: DataFram
                                 categorical: list[str], key: str = "imp_id", label: str = "click") -> int:
     """Fold one delivery into the stored statistics; impressions already counted are skipped.
 
-    State is versioned: version k+1 writes the batch's new keys, then the
-    merged statistics. A version counts only once its statistics are
-    complete, so a failed or repeated run recomputes the same version.
+    State is versioned: version k+1 writes the batch's rows whose key no
+    earlier version holds, then the merged statistics. A version counts only
+    once its statistics are complete, so a failed or repeated run recomputes
+    the same version.
     """
-    ids_root, stats_root = f"{state}/ids", f"{state}/stats"
+    rows_root, stats_root = f"{state}/rows", f"{state}/stats"
     done = _versions(spark, stats_root)
     current = done[-1] if done else 0
     nxt = current + 1
-    unique = batch.dropDuplicates([key])
+    unique = batch.select(key, label, *categorical).dropDuplicates([key])
     if current:
-        seen = spark.read.parquet(ids_root).filter(F.col("version") <= current).select(key)
-        new = unique.join(seen, key, "left_anti")
-    else:
-        new = unique
-    new.select(key).write.mode("overwrite").parquet(f"{ids_root}/version={nxt}")
-    new = unique.join(spark.read.parquet(f"{ids_root}/version={nxt}"), key, "left_semi")
-    delta = category_deltas(new, categorical, label)
+        seen = spark.read.parquet(rows_root).filter(F.col("version") <= current).select(key)
+        unique = unique.join(seen, key, "left_anti")
+    # The version's new rows are stored once; its statistics are computed from the stored copy.
+    unique.write.mode("overwrite").parquet(f"{rows_root}/version={nxt}")
+    delta = category_deltas(spark.read.parquet(f"{rows_root}/version={nxt}"), categorical, label)
     if current:
         old = spark.read.parquet(f"{stats_root}/version={current}")
         merged = old.unionByName(delta).groupBy("column_name", "value").agg(
