@@ -248,12 +248,13 @@ def approx_categorical_cardinality(df: DataFrame, categorical: list[str], rsd: f
     values are then counted exactly, which is cheap because they are small.
     """
     spark = df.sparkSession
-    aggs = []
-    for i, c in enumerate(categorical):
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"_e{i}"))
-        aggs.append(F.max(F.col(c).isNull().cast("int")).alias(f"_z{i}"))
-    row = df.agg(*aggs).first()
-    estimates = {c: int(row[f"_e{i}"]) + int(row[f"_z{i}"] or 0) for i, c in enumerate(categorical)}
+    # One sketch per column group in long form: a wide aggregate of 26 sketches
+    # would carry tens of thousands of buffer fields.
+    long = df.select(*categorical).unpivot([], categorical, "column_name", "value")
+    rows = long.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).alias("e"), F.max(F.col("value").isNull().cast("int")).alias("z")).collect()
+    found = {r["column_name"]: int(r["e"]) + int(r["z"] or 0) for r in rows}
+    estimates = {c: found.get(c, 0) for c in categorical}
     small = [c for c, e in estimates.items() if e <= exact_below * (1 + 10 * rsd)]
     exact = {}
     if small:

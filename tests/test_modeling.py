@@ -75,3 +75,21 @@ def test_serving_scores_one_row_per_request(spark, sf001, trained):
     rows = df.collect()
     assert len(rows) == len({r["request_id"] for r in rows})
     assert all((r["prediction"] == 1) == (r["score"] >= 0.5) for r in rows)
+
+
+def test_baseline_job_writes_its_outputs(spark, sf001, trained):
+    import glob
+    import json as _json
+
+    from clickwell.session import job_dir
+    metrics = {r["dataset"]: r for r in modeling.train_baseline_model_job(spark, sf001).collect()}
+    assert set(metrics) == {"val", "test"}
+    out = job_dir(spark, "train_baseline_model", sf001).replace("file:", "")
+    csv = glob.glob(f"{out}/feature_importance/*.csv")[0]
+    with open(csv) as fh:
+        assert fh.readline().strip() == "feature,importance"
+    rec = _json.loads(open(glob.glob(f"{out}/run_record/*.json")[0]).readline())
+    assert {"phase", "model", "num_features", "metrics"} <= set(rec)
+    assert rec["num_features"] == 62
+    assert set(rec["metrics"]) == {"accuracy", "precision", "recall", "f1", "auc_roc", "auc_pr", "log_loss"}
+    assert spark.read.parquet(f"{out}/scores").filter("dataset = 'test' AND click IS NOT NULL").count() == metrics["test"]["n"]
