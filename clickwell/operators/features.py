@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from clickwell.layout import DEFAULT_ROLES, MISSING_TOKEN, NUMERIC_FILL, ColumnRoles
 
+# The stored lookup; declaring the partition column as text keeps column names
+# such as "01" from being read back as numbers.
+LOOKUP_SCHEMA = "value string, count bigint, target_count bigint, click_sum bigint, column_name string"
+
 # Fitted lookups with at most this many values are broadcast to the scoring
 # side; larger ones are joined by key with a shuffle (AQE splits hot keys).
 BROADCAST_MAX_VALUES = 200_000
@@ -82,10 +86,20 @@ class EncoderModel:
     # -- fitting -------------------------------------------------------------------------------
     @classmethod
     def fit(cls, train: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> "EncoderModel":
-        """Fit on training rows; the lookup is checkpointed so its size is known and lineage is cut."""
-        from clickwell.session import reliable_checkpoint
+        """Fit on training rows.
+
+        The lookup is written once as Parquet partitioned by column name in the
+        session's shared checkpoint folder: lineage is cut, its size is known,
+        and each per-column join reads only its own partition.
+        """
+        import uuid
 
-        lookup = reliable_checkpoint(category_statistics(train, roles.categorical, roles.label))
+        from clickwell.session import checkpoint_dir
+
+        spark = train.sparkSession
+        path = f"{checkpoint_dir(spark).rstrip('/')}/clickwell-lookups/{uuid.uuid4().hex}"
+        category_statistics(train, roles.categorical, roles.label).write.partitionBy("column_name").parquet(path)
+        lookup = spark.read.schema(LOOKUP_SCHEMA).parquet(path)
         # Bounded results only: one row per column. Each column's lookup partitions
         # the training rows, so any one column's totals give the training prior.
         per_column = lookup.groupBy("column_name").agg(
@@ -102,7 +116,7 @@ class EncoderModel:
     def save(self, path: str) -> None:
         """Write the lookup as Parquet and the prior, roles and sizes as JSON."""
         spark = self.lookup.sparkSession
-        self.lookup.write.mode("overwrite").parquet(f"{path}/lookup")
+        self.lookup.write.mode("overwrite").partitionBy("column_name").parquet(f"{path}/lookup")
         meta = {
             "prior": self.prior,
             "sizes": self.sizes,
@@ -121,7 +135,7 @@ class EncoderModel:
     def load(cls, spark: SparkSession, path: str) -> "EncoderModel":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         roles = ColumnRoles(**meta["roles"])
-        return cls(spark.read.parquet(f"{path}/lookup"), meta["prior"], roles, meta["sizes"])
+        return cls(spark.read.schema(LOOKUP_SCHEMA).parquet(f"{path}/lookup"), meta["prior"], roles, meta["sizes"])
 
     # -- applying ------------------------------------------------------------------------------
     def _lookup_for(self, c: str, cols: list[str]) -> DataFrame:
@@ -130,35 +144,46 @@ class EncoderModel:
             part = F.broadcast(part)
         return part
 
-    def add_counts(self, df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-        """Add ``<c>_count`` (training rows with the value; 0 when unseen). ``df`` is already imputed."""
-        out = df
-        for c in columns if columns is not None else self.roles.categorical:
-            lk = self._lookup_for(c, [F.col("count").alias(f"{c}_count")])
-            out = out.join(lk, c, "left").withColumn(f"{c}_count", F.coalesce(f"{c}_count", F.lit(0).cast("long")))
-        return out
+    def add_encodings(self, df: DataFrame, count_columns: list[str], target_columns: list[str],
+                      fallback: float | str | None = None) -> DataFrame:
+        """Add ``<c>_count`` for ``count_columns`` and ``<c>_mean_ctr``, ``<c>_target_count`` for
+        ``target_columns``, with one lookup join per column. ``df`` is already imputed.
 
-    def add_target_stats(self, df: DataFrame, columns: list[str] | None = None,
-                         fallback: float | str | None = None) -> DataFrame:
-        """Add ``<c>_mean_ctr`` and ``<c>_target_count``; unseen or unlabelled values get the prior and 0.
-
-        ``fallback`` replaces the stored training prior: a number, or
-        ``"batch_mean"`` for the mean label of the rows being scored (which
-        needs a label column and lets scored labels leak into features).
+        Unseen values get count 0; unseen or unlabelled values get the prior and
+        target count 0. ``fallback`` replaces the stored training prior: a
+        number, or ``"batch_mean"`` for the mean label of the rows being scored
+        (which needs a label column and lets scored labels leak into features).
         """
         if fallback == "batch_mean":
             prior = df.agg(F.avg(F.col(self.roles.label).cast("double"))).scalar()
         else:
             prior = F.lit(self.prior if fallback is None else fallback).cast("double")
         out = df
-        for c in columns if columns is not None else self.roles.target_encoded:
-            lk = self._lookup_for(c, [F.col("target_count").alias("_tc"), F.col("click_sum").alias("_cs")])
-            out = out.join(lk, c, "left")
-            tc = F.coalesce(F.col("_tc"), F.lit(0).cast("long"))
-            mean = F.when(tc > 0, F.col("_cs") / tc).otherwise(prior)
-            out = out.withColumns({f"{c}_mean_ctr": mean, f"{c}_target_count": tc}).drop("_tc", "_cs")
+        ordered = list(dict.fromkeys([*count_columns, *target_columns]))
+        for c in ordered:
+            want_count, want_target = c in count_columns, c in target_columns
+            cols = ([F.col("count").alias("_n")] if want_count else []) + (
+                [F.col("target_count").alias("_tc"), F.col("click_sum").alias("_cs")] if want_target else [])
+            out = out.join(self._lookup_for(c, cols), c, "left")
+            new_cols = {}
+            if want_count:
+                new_cols[f"{c}_count"] = F.coalesce(F.col("_n"), F.lit(0).cast("long"))
+            if want_target:
+                tc = F.coalesce(F.col("_tc"), F.lit(0).cast("long"))
+                new_cols[f"{c}_mean_ctr"] = F.when(tc > 0, F.col("_cs") / tc).otherwise(prior)
+                new_cols[f"{c}_target_count"] = tc
+            out = out.withColumns(new_cols).drop("_n", "_tc", "_cs")
         return out
 
+    def add_counts(self, df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+        """Add ``<c>_count`` (training rows with the value; 0 when unseen). ``df`` is already imputed."""
+        return self.add_encodings(df, columns if columns is not None else self.roles.categorical, [])
+
+    def add_target_stats(self, df: DataFrame, columns: list[str] | None = None,
+                         fallback: float | str | None = None) -> DataFrame:
+        """Add ``<c>_mean_ctr`` and ``<c>_target_count``; unseen or unlabelled values get the prior and 0."""
+        return self.add_encodings(df, [], columns if columns is not None else self.roles.target_encoded, fallback)
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Flags, imputation, counts and target statistics; input columns keep their places."""
         r = self.roles
@@ -166,8 +191,7 @@ class EncoderModel:
         out = missing_indicators(df, r.numeric)
         out = impute_numeric(out, r.numeric)
         out = impute_categorical(out, r.categorical)
-        out = self.add_counts(out)
-        out = self.add_target_stats(out)
+        out = self.add_encodings(out, r.categorical, r.target_encoded)
         extra = [f"{c}_missing" for c in r.numeric] + [f"{c}_count" for c in r.categorical]
         for c in r.target_encoded:
             extra += [f"{c}_mean_ctr", f"{c}_target_count"]

@@ -37,8 +37,7 @@ def heldout_category_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "impression_log")
     test = with_split(log).filter(F.col("split") == "test").select("imp_id", *roles.target_encoded)
     test = features.impute_categorical(test, roles.target_encoded)
-    out = model.add_counts(test, roles.target_encoded)
-    out = model.add_target_stats(out, roles.target_encoded)
+    out = model.add_encodings(test, roles.target_encoded, roles.target_encoded)
     cols = ["imp_id"]
     for c in roles.target_encoded:
         cols += [c, f"{c}_count", f"{c}_mean_ctr", f"{c}_target_count"]
