@@ -170,15 +170,60 @@ def value_counts(df: DataFrame, categorical: list[str]) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def categorical_cardinality(df: DataFrame, categorical: list[str]) -> DataFrame:
-    """Exact distinct values per column, null counting as a value, most first (ties by position)."""
-    spark = df.sparkSession
-    distinct = value_counts(df, categorical).groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+def cardinality_from_counts(counts: DataFrame, categorical: list[str]) -> DataFrame:
+    """Distinct values per column from a (column_name, value, count) table, most first (ties by position)."""
+    spark = counts.sparkSession
+    distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
     out = _positions(spark, categorical).join(distinct, "column_name", "left").fillna(0, ["distinct_values"])
     w = Window.orderBy(F.desc("distinct_values"), "_pos")
     return out.select("column_name", F.col("distinct_values").cast("long"), F.row_number().over(w).cast("int").alias("rank"))
 
 
+def categorical_cardinality(df: DataFrame, categorical: list[str]) -> DataFrame:
+    """Exact distinct values per column, null counting as a value, most first (ties by position)."""
+    return cardinality_from_counts(value_counts(df, categorical), categorical)
+
+
+def null_counts_from_parts(columns: list[str], label: str, labels: DataFrame, summary: DataFrame,
+                           counts: DataFrame, others: DataFrame) -> DataFrame:
+    """The null-count table assembled from profiles already computed, without another scan.
+
+    ``labels`` is the label distribution, ``summary`` the numeric summary,
+    ``counts`` the categorical value counts and ``others`` one row of null
+    counts for the remaining columns. All inputs are small.
+    """
+    spark = labels.sparkSession
+    rows = labels.agg(F.sum("count")).scalar()
+    clicks = labels.agg(F.coalesce(F.sum(F.when(F.col(label) == 1, F.col("count"))), F.lit(0))).scalar()
+    parts = [
+        labels.agg(F.coalesce(F.sum(F.when(F.col(label).isNull(), F.col("count"))), F.lit(0)).alias("null_count"))
+        .select(F.lit(label).alias("column_name"), "null_count"),
+        summary.select("column_name", (rows - F.col("count")).alias("null_count")),
+        counts.groupBy("column_name").agg(
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("count"))), F.lit(0)).alias("null_count")),
+    ]
+    other_cols = [c for c in others.columns]
+    if other_cols:
+        parts.append(others.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("null_count")) for c in other_cols
+        ])).alias("s")).select("s.column_name", "s.null_count"))
+    allp = parts[0]
+    for p in parts[1:]:
+        allp = allp.unionByName(p)
+    return _positions(spark, columns).join(allp, "column_name", "left").select(
+        "column_name", "_pos", rows.alias("rows"), clicks.alias("clicks"),
+        F.coalesce(F.col("null_count").cast("long"), rows).alias("null_count"))
+
+
+def missing_from_nulls(nulls: DataFrame, top: int = 20) -> DataFrame:
+    """Missing profile from a null-count table (at most one row per column)."""
+    w = Window.orderBy(F.desc("null_count"), "_pos")
+    ranked = nulls.filter(F.col("null_count") > 0).select(
+        F.row_number().over(w).cast("int").alias("rank"), "column_name", "null_count",
+        (F.col("null_count") * 100.0 / F.col("rows")).alias("null_pct"))
+    return ranked.filter(F.col("rank") <= top)
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns`` over rows where both are non-null.
 

@@ -97,17 +97,24 @@ def profile_impressions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     roles = roles_from_table(read_table(spark, data_dir, "column_roles"))
     out = job_dir(spark, "profile_impressions", data_dir)
-    profiles = {
-        "label_distribution": profiling.label_distribution(log, roles.label),
-        "missing_profile": profiling.missing_profile(log, 20),
-        "numeric_summary": profiling.numeric_summary(log, roles.numeric),
-        "numeric_histogram": profiling.numeric_histogram(log, roles.numeric),
-        "categorical_cardinality": profiling.categorical_cardinality(log, roles.categorical),
-        "correlation_matrix": profiling.correlation_matrix(log, [roles.label, *roles.numeric]),
-        "null_counts": profiling.null_counts(log, roles.label),
-    }
-    for name, frame in profiles.items():
+
+    def keep(name: str, frame: DataFrame) -> DataFrame:
         frame.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    # Each column is read by as few profiles as possible; null counts and the
+    # missing profile are assembled from the written profiles, not rescanned.
+    labels = keep("label_distribution", profiling.label_distribution(log, roles.label))
+    summary = keep("numeric_summary", profiling.numeric_summary(log, roles.numeric))
+    keep("numeric_histogram", profiling.numeric_histogram(log, roles.numeric))
+    counts = keep("categorical_value_counts", profiling.value_counts(log, roles.categorical))
+    keep("categorical_cardinality", profiling.cardinality_from_counts(counts, roles.categorical))
+    keep("correlation_matrix", profiling.correlation_matrix(log, [roles.label, *roles.numeric]))
+    rest = [c for c in log.columns if c not in {roles.label, *roles.numeric, *roles.categorical}]
+    others = log.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in rest]) if rest else log.limit(0).select()
+    nulls = keep("null_counts", profiling.null_counts_from_parts(log.columns, roles.label, labels, summary, counts,
+                                                                 others))
+    keep("missing_profile", profiling.missing_from_nulls(nulls, 20))
     # The summary reads the small written profiles back instead of rescanning the log.
     nulls = spark.read.parquet(f"{out}/null_counts")
     card = spark.read.parquet(f"{out}/categorical_cardinality")

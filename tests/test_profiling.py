@@ -59,3 +59,15 @@ def test_frequent_categories_bounds(spark, sf001):
                 assert abs(got[(c, value)] - n) <= 0.001 * rows
             if n < 0.005 * rows:
                 assert (c, value) not in got
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_profile_job_writes_the_same_profiles(spark, which, request):
+    from clickwell.session import job_dir
+    data_dir = request.getfixturevalue(which)
+    profiling.profile_impressions_job(spark, data_dir).collect()
+    out = job_dir(spark, "profile_impressions", data_dir)
+    compare_with_sql(spark.read.parquet(f"{out}/missing_profile"), profiling.MISSING_PROFILE_SQL, data_dir)
+    compare_with_sql(spark.read.parquet(f"{out}/categorical_cardinality"), profiling.CATEGORICAL_CARDINALITY_SQL,
+                     data_dir)
+    compare_with_sql(spark.read.parquet(f"{out}/label_distribution"), profiling.LABEL_DISTRIBUTION_SQL, data_dir)
