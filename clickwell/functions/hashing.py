@@ -33,14 +33,3 @@ def split_label(u: Column, test_size: float = 0.2, val_size: float = 0.1) -> Col
     t, v = split_cuts(test_size, val_size)
     return F.when(u < F.lit(t), "test").when(u < F.lit(v), "val").otherwise("train")
 
-
-def utc_hour_start(ts: Column | str) -> Column:
-    """The UTC hour that contains ``ts``, whatever the session time zone."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts.cast("timestamp")) / 3600) * 3600)
-
-
-def utc_day(ts: Column | str) -> Column:
-    """The UTC calendar day of ``ts``, whatever the session time zone."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts.cast("timestamp")) / 86400).cast("int"))

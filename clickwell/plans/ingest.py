@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickwell.functions.hashing import utc_day
+from clickwell.functions.timecols import utc_day
 from clickwell.layout import DEFAULT_ROLES, MISSING_TOKEN
 from clickwell.operators import profiling, sampling
 from clickwell.session import job_dir, path_has_data, read_table

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickwell.functions.hashing import utc_hour_start
+from clickwell.functions.timecols import utc_hour_start
 from clickwell.layout import DEFAULT_ROLES, roles_from_table
 from clickwell.operators import profiling
 from clickwell.plans.sql_fragments import CATEGORICAL_COLS, NUMERIC_COLS

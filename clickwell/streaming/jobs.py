@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from clickwell.functions.hashing import utc_hour_start
+from clickwell.functions.timecols import utc_hour_start
 from clickwell.operators import evaluation as ev
 from clickwell.operators import profiling
 from clickwell.sources import raw_log

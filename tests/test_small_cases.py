@@ -117,7 +117,7 @@ def test_batch_mean_fallback(spark, five):
 def test_hours_are_utc_in_any_session_zone(spark):
     import datetime as dt
 
-    from clickwell.functions.hashing import utc_day, utc_hour_start
+    from clickwell.functions.timecols import utc_day, utc_hour_start
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
