@@ -48,3 +48,10 @@ def test_no_python_and_no_single_partition_rows(spark, sf0001, job):
 def test_scoring_filters_reach_the_scan(spark, sf0001):
     text = plan_text(evaluation.evaluate_job(spark, sf0001))
     assert "PushedFilters: [IsNotNull(score)" in text or "IsNotNull(score)" in text
+
+
+def test_encoder_joins_read_one_lookup_partition_each(spark, sf0001):
+    text = plan_text(encoding.heldout_category_stats_job(spark, sf0001))
+    assert text.count("BroadcastHashJoin") >= 5
+    assert "SortMergeJoin" not in text
+    assert sum(1 for ln in text.splitlines() if ln.startswith("PartitionFilters:") and "column_name" in ln) == 5
