@@ -8,7 +8,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["impression_log", "raw_log_lines", "serving_requests", "model_scores", "model_runs", "model_trees",
           "column_roles"]
@@ -50,13 +49,6 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
-
-
 def _key(row):
     return tuple((0, "") if v is None else (1, repr(v) if not isinstance(v, (int, float)) else round(float(v), 6)) for v in row)
 
