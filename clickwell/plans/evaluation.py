@@ -8,7 +8,7 @@ from clickwell.layout import roles_from_table
 from clickwell.operators import evaluation as ev
 from clickwell.operators import importance as imp
 from clickwell.operators.features import impute_categorical
-from clickwell.session import job_dir, read_table
+from clickwell.session import job_dir, read_table, reliable_checkpoint
 
 GROUP = ["model_id", "dataset"]
 
@@ -55,12 +55,15 @@ def log_loss_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC curve points per model and dataset."""
-    return ev.roc_curve(ev.threshold_table(scores(spark, data_dir), GROUP), GROUP)
+    # The threshold table feeds several branches of the curve; write it once.
+    tt = reliable_checkpoint(ev.threshold_table(scores(spark, data_dir), GROUP))
+    return ev.roc_curve(tt, GROUP)
 
 
 def pr_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision-recall curve points per model and dataset."""
-    return ev.pr_curve(ev.threshold_table(scores(spark, data_dir), GROUP), GROUP)
+    tt = reliable_checkpoint(ev.threshold_table(scores(spark, data_dir), GROUP))
+    return ev.pr_curve(tt, GROUP)
 
 
 def score_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
