@@ -11,8 +11,7 @@ the corpus. Suffixes need sorting to that depth only, and most need none:
 3. Only those suffixes go to buckets, one task sorting one bucket at a time,
    and every suffix but the earliest of a tie is a repeat.
 
-A batch sends each bucket a string once, so a passage that a third of all
-documents share adds one entry per batch. Strings are compared by 64-bit hash.
+Strings are compared by 64-bit hash.
 """
 
 from __future__ import annotations
@@ -22,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from clickwell.llm import bytetext as bt
 from clickwell.llm.stored import stored
+from clickwell.llm.ties import ENTRIES, KEYS, dealt, tied_places
 
 WINDOW = 100
 PERIOD = 73
@@ -36,10 +36,6 @@ ANCHOR = 8
 BUCKET_BYTES = 16 << 20
 BATCH_BYTES = 8 << 20
 
-KEYS = ["doc", "twin"]
-ENTRIES = "bucket int, known boolean, docs array<long>, twins array<long>, row binary, place binary, key binary"
-MARKS = "doc long, twin long, places array<int>"
-
 
 def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``size`` positions lie in any of the intervals."""
@@ -73,34 +69,9 @@ class _Batch:
         return places.flatten().to_numpy() + self.bounds[_rows(places)]
 
     def entries(self, places: np.ndarray, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-        """The strings of ``width`` bytes at the places, dealt to buckets; each distinct one once, at its earliest place.
-
-        Places whose string stands earlier in the batch follow as ``known``.
-        """
-        key = bt.span_hash(self.running, places, places + width)
+        """The strings of ``width`` bytes at the places, dealt to buckets."""
         row = np.searchsorted(self.bounds, places, side="right") - 1
-        rank = np.empty(len(self.doc), np.int64)
-        rank[np.lexsort((self.twin, self.doc))] = np.arange(len(self.doc))
-        order = np.lexsort((places, rank[row], key)) if (np.diff(rank) < 0).any() else np.argsort(key, kind="stable")
-        key, row, places = key[order], row[order], places[order]
-        later = np.zeros(len(key), bool)
-        later[1:] = key[1:] == key[:-1]
-        shared = later.copy()
-        shared[:-1] |= later[1:]
-        bucket = (key >> np.uint64(33)).astype(np.int64) % buckets * 2 + later
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1)).tolist()
-        rows = []
-        for a, b in zip(cuts, [*cuts[1:], len(order)]):
-            own = order[a:b]
-            docs, inner = np.unique(row[own], return_inverse=True)
-            place = (places[own] - self.bounds[row[own]]).astype(np.uint32) << np.uint32(1) | shared[own]
-            rows.append((int(bucket[own[0]]) // 2, bool(later[own[0]]), self.doc[docs], self.twin[docs], inner.astype(np.uint32).tobytes(),
-                         place.tobytes(), b"" if later[own[0]] else key[own].tobytes()))
-        if rows:
-            kinds = [pa.int32(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
-            names = [x.split()[0] for x in ENTRIES.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        return dealt(bt.span_hash(self.running, places, places + width), row, places - self.bounds[row], self.doc, self.twin, buckets)
 
 
 def _rows(lists: pa.Array) -> np.ndarray:
@@ -109,49 +80,14 @@ def _rows(lists: pa.Array) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), sizes)
 
 
-def _ties(bucket: pa.Table, all_of_a_tie: bool) -> pa.Table:
-    """Places, by document, of strings that another entry equals: every one, or all but the earliest."""
-    docs, twins, places, keys, ids = [], [], [], [], []
-    for i in range(bucket.num_rows):
-        known, doc, twin, row, place, key = (bucket.column(c)[i] for c in range(1, 7))
-        row = np.frombuffer(row.as_py(), np.uint32)
-        docs.append(doc.values.to_numpy()[row])
-        twins.append(twin.values.to_numpy()[row])
-        places.append(np.frombuffer(place.as_py(), np.uint32))
-        ids.append(np.full(len(row), known.as_py()))
-        keys.append(np.zeros(len(row), np.uint64) if known.as_py() else np.frombuffer(key.as_py(), np.uint64))
-    doc, twin, place, key, hit = map(np.concatenate, (docs, twins, places, keys, ids))
-    place, shared = (place >> np.uint32(1)).astype(np.int64), place & 1 > 0
-    new = np.flatnonzero(~hit)
-    new = new[np.argsort(key[new], kind="stable")]
-    same = key[new[1:]] == key[new[:-1]]
-    tied = np.zeros(len(new), bool)
-    tied[1:] = same
-    tied[:-1] |= same
-    if all_of_a_tie:
-        hit[new[tied]] = True
-        hit |= shared
-    else:
-        new = new[tied]
-        new = new[np.lexsort((place[new], twin[new], doc[new], key[new]))]
-        hit[new[1:][key[new[1:]] == key[new[:-1]]]] = True
-    doc, twin, place = doc[hit], twin[hit], place[hit]
-    order = np.lexsort((place, twin, doc))
-    doc, twin, place = doc[order], twin[order], place[order]
-    first = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (twin[1:] != twin[:-1])))[: len(doc)])
-    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(doc)), pa.int32()), pa.array(place, pa.int32()))
-    return pa.table([pa.array(doc[first]), pa.array(twin[first]), lists], [x.split()[0] for x in MARKS.split(", ")])
-
-
-def _found(texts: DataFrame, places, width: int, buckets: int, all_of_a_tie: bool) -> DataFrame:
+def _found(texts: DataFrame, places, width: int, buckets: int, later_only: bool) -> DataFrame:
     """Places of tied strings per document, from the strings at ``places(batch)`` of every batch."""
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in bt.pieces(batches, "text", BATCH_BYTES):
             batch = _Batch(piece)
             yield from batch.entries(places(batch), width, buckets)
 
-    ties = texts.mapInArrow(sent, ENTRIES).groupBy("bucket").applyInArrow(lambda t: _ties(t, all_of_a_tie), MARKS)
-    return stored(ties.groupBy(*KEYS).agg(F.flatten(F.collect_list("places")).alias("places")))
+    return tied_places(texts.mapInArrow(sent, ENTRIES), later_only)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,15 +137,16 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     under one id are ordered by hash. A column named ``repeats`` is replaced.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    keyed = docs.drop("repeats").withColumns({"_doc": F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))), "_twin": F.xxhash64(text)})
-    texts = keyed.select(F.col("_doc").alias("doc"), F.col("_twin").alias("twin"), text.alias("text"))
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns if c != "repeats"]).alias("row"), text.alias("text"),
+                        F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64(text).alias("twin"))
+    texts = keyed.select(*KEYS, "text")
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = int(total) // BUCKET_BYTES + 1
     first = texts.mapInArrow(_pieces, "key long, doc long, twin long, start int, stop int").groupBy("key").agg(
         F.min(F.struct("doc", "twin", "start", "stop")).alias("p"))
     firsts = stored(first.groupBy("p.doc", "p.twin").agg(F.collect_list(F.struct("p.start", "p.stop")).alias("firsts")))
-    sampled = _found(texts.join(firsts, KEYS), _unique_places, WINDOW - PERIOD + 1, buckets, True)
-    tied = _found(texts.join(firsts.join(sampled, KEYS), KEYS), _tying_places, WINDOW, buckets, False)
+    sampled = _found(texts.join(firsts, KEYS), _unique_places, WINDOW - PERIOD + 1, buckets, False)
+    tied = _found(texts.join(firsts.join(sampled, KEYS), KEYS), _tying_places, WINDOW, buckets, True)
 
     fields = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
@@ -235,6 +172,14 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str
             parts.append(pa.StructArray.from_arrays(columns, [x.split()[0] for x in fields.split(", ")]))
         return pa.concat_arrays(parts)
 
-    marks = firsts.join(tied, KEYS, "full").withColumnsRenamed({"doc": "_doc", "twin": "_twin", "firsts": "_firsts", "places": "_places"})
-    return keyed.join(marks, ["_doc", "_twin"], "left").withColumn("repeats", cut(text, F.col("_firsts"), F.col("_places"))).drop(
-        "_doc", "_twin", "_firsts", "_places")
+    found = keyed.join(firsts.join(tied, KEYS, "left"), KEYS, "left")
+    return found.select("row.*", cut(F.col("text"), F.col("firsts"), F.col("places")).alias("repeats"))
+
+
+def whole_characters(data: Column) -> Column:
+    """The bytes as text, without characters of which only a part is left."""
+    @F.arrow_udf("string")
+    def decoded(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else v.decode(errors="ignore") for v in values.to_pylist()], pa.string())
+
+    return decoded(data)
