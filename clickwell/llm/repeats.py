@@ -24,17 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clickwell.llm import bytetext as bt
-from clickwell.llm.stored import stored
 from clickwell.llm.ties import ENTRIES, KEYS, dealt, tied_places
 
 WINDOW = 100
-PERIOD = 73
-#: Every difference modulo 73 is one of two members of this set.
-COVER = (1, 2, 4, 8, 16, 32, 37, 55, 64)
+PERIOD = 57
+#: Every difference modulo 57 is one of two members of this set.
+COVER = (1, 2, 4, 14, 33, 37, 44, 53)
 PIECE_BITS = 7
 ANCHOR = 8
 BUCKET_BYTES = 16 << 20
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 3 << 20
 
 
 def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -57,21 +56,30 @@ class _Batch:
         """Whether a whole window starts at each position."""
         return _covered(len(self.data), self.bounds[:-1], self.last)
 
+    def pieces(self) -> tuple[np.ndarray, np.ndarray]:
+        """Content-defined pieces of each text's window starts: the first of each piece, and the end after its last."""
+        at = np.flatnonzero(self.starts())
+        low = (self.running[at + ANCHOR] - self.running[at]) * bt.powers(len(self.running))[1][at] >> np.uint64(64 - PIECE_BITS)
+        first = np.union1d(at[low == 0], self.bounds[:-1][self.last > self.bounds[:-1]])
+        row = np.searchsorted(self.bounds, first, side="right") - 1
+        return first, np.minimum(np.append(first[1:], len(self.data)), self.last[row])
+
     def unsettled(self) -> np.ndarray:
         """Window starts in pieces that no earlier piece equals."""
-        firsts = self.batch.column(3)
-        row, flat = _rows(firsts), firsts.flatten()
-        return _covered(len(self.data), *(flat.field(i).to_numpy() + self.bounds[row] for i in (0, 1)))
-
-    def marked(self) -> np.ndarray:
-        """Positions in the list that a later step added."""
-        places = self.batch.column(4)
+        first, end = self.pieces()
+        left = np.ones(len(first), bool)
+        left[np.searchsorted(first, self.listed(3))] = False
+        return _covered(len(self.data), first[left], end[left])
+
+    def listed(self, column: int) -> np.ndarray:
+        """Positions in the lists that an earlier step made."""
+        places = self.batch.column(column)
         return places.flatten().to_numpy() + self.bounds[_rows(places)]
 
-    def entries(self, places: np.ndarray, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-        """The strings of ``width`` bytes at the places, dealt to buckets."""
+    def entries(self, places: np.ndarray, ends: np.ndarray, buckets: int, exact: bool) -> Iterator[pa.RecordBatch]:
+        """The strings from the places to the ends, dealt to buckets."""
         row = np.searchsorted(self.bounds, places, side="right") - 1
-        return dealt(bt.span_hash(self.running, places, places + width), row, places - self.bounds[row], self.doc, self.twin, buckets)
+        return dealt(bt.span_hash(self.running, places, ends), row, places - self.bounds[row], self.doc, self.twin, buckets, exact)
 
 
 def _rows(lists: pa.Array) -> np.ndarray:
@@ -80,35 +88,24 @@ def _rows(lists: pa.Array) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), sizes)
 
 
-def _found(texts: DataFrame, places, width: int, buckets: int, later_only: bool) -> DataFrame:
-    """Places of tied strings per document, from the strings at ``places(batch)`` of every batch."""
+def _found(texts: DataFrame, strings, buckets: int, later_only: bool) -> DataFrame:
+    """Places of tied strings per document, from the starts and ends that ``strings(batch)`` gives of every batch."""
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in bt.pieces(batches, "text", BATCH_BYTES):
             batch = _Batch(piece)
-            yield from batch.entries(places(batch), width, buckets)
-
-    return tied_places(texts.mapInArrow(sent, ENTRIES), later_only)
-
-
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Content-defined pieces: hash with the bytes their windows reach into, and the window starts they hold."""
-    for piece in bt.pieces(batches, "text", BATCH_BYTES):
-        b = _Batch(piece)
-        starts = b.starts()
-        at = np.flatnonzero(starts)
-        cut = np.zeros(len(starts), bool)
-        cut[at] = bt.span_hash(b.running, at, at + ANCHOR) >> np.uint64(64 - PIECE_BITS) == 0
-        cut[b.bounds[:-1][b.last > b.bounds[:-1]]] = True
-        first = np.flatnonzero(cut)
-        row = np.searchsorted(b.bounds, first, side="right") - 1
-        end = np.minimum(np.append(first[1:], len(starts)), b.last[row])
-        key = bt.span_hash(b.running, first, end + WINDOW - 1).view(np.int64)
-        columns = [key, b.doc[row], b.twin[row], (first - b.bounds[row]).astype(np.int32), (end - b.bounds[row]).astype(np.int32)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc", "twin", "start", "stop"])
-
-
-def _unique_places(batch: _Batch) -> np.ndarray:
-    """Sampled positions within reach of an unsettled window start."""
+            yield from batch.entries(*strings(batch), buckets, later_only)
+
+    return tied_places(texts.mapInArrow(sent, ENTRIES), buckets, later_only)
+
+
+def _whole_pieces(batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
+    """Every piece with the bytes that its windows reach into."""
+    first, end = batch.pieces()
+    return first, end + WINDOW - 1
+
+
+def _cover_sample(batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
+    """Short strings at the sampled positions within reach of an unsettled window start."""
     size = PERIOD - 1
     open_ = np.flatnonzero(np.diff(batch.unsettled().astype(np.int8), prepend=0, append=0))
     reach = _covered(len(batch.data), open_[::2], open_[1::2] + size)
@@ -116,14 +113,16 @@ def _unique_places(batch: _Batch) -> np.ndarray:
     row = np.searchsorted(batch.bounds, place, side="right") - 1
     wanted = np.zeros(PERIOD, bool)
     wanted[list(COVER)] = True
-    return place[wanted[(place - batch.bounds[row]) % PERIOD] & (place + WINDOW - size <= batch.bounds[row + 1])]
+    place = place[wanted[(place - batch.bounds[row]) % PERIOD] & (place + WINDOW - size <= batch.bounds[row + 1])]
+    return place, place + WINDOW - size
 
 
-def _tying_places(batch: _Batch) -> np.ndarray:
-    """Unsettled window starts that have a sampled position with a tie in reach."""
-    marked = batch.marked()
-    near = _covered(len(batch.data), np.maximum(marked - PERIOD + 1, 0), marked + 1)
-    return np.flatnonzero(near & batch.unsettled())
+def _tying_windows(batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
+    """Unsettled windows that have a sampled position with a tie in reach."""
+    sampled = batch.listed(4)
+    first = np.maximum(sampled - PERIOD + 1, batch.bounds[np.searchsorted(batch.bounds, sampled, side="right") - 1])
+    place = np.flatnonzero(_covered(len(batch.data), first, sampled + 1) & batch.unsettled())
+    return place, place + WINDOW
 
 
 def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -142,22 +141,20 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = keyed.select(*KEYS, "text")
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = int(total) // BUCKET_BYTES + 1
-    first = texts.mapInArrow(_pieces, "key long, doc long, twin long, start int, stop int").groupBy("key").agg(
-        F.min(F.struct("doc", "twin", "start", "stop")).alias("p"))
-    firsts = stored(first.groupBy("p.doc", "p.twin").agg(F.collect_list(F.struct("p.start", "p.stop")).alias("firsts")))
-    sampled = _found(texts.join(firsts, KEYS), _unique_places, WINDOW - PERIOD + 1, buckets, False)
-    tied = _found(texts.join(firsts.join(sampled, KEYS), KEYS), _tying_places, WINDOW, buckets, True)
+    settled = _found(texts, _whole_pieces, buckets, True).withColumnRenamed("places", "settled")
+    sampled = _found(texts.join(settled, KEYS, "left"), _cover_sample, buckets, False)
+    tied = _found(texts.join(settled.join(sampled, KEYS, "right"), KEYS), _tying_windows, buckets, True)
 
     fields = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
     @F.arrow_udf(fields)
-    def cut(column: pa.Array, first_pieces: pa.Array, places: pa.Array) -> pa.Array:
+    def cut(column: pa.Array, settled_pieces: pa.Array, places: pa.Array) -> pa.Array:
         parts = []
         nothing = pa.array(np.zeros(len(column), np.int64))
-        for piece in bt.pieces(iter([pa.record_batch([nothing, nothing, column, first_pieces, places], [*KEYS, "text", "firsts", "places"])]), "text", BATCH_BYTES):
+        for piece in bt.pieces(iter([pa.record_batch([nothing, nothing, column, settled_pieces, places], [*KEYS, "text", "settled", "places"])]), "text", BATCH_BYTES):
             b = _Batch(piece)
             repeat = b.starts() & ~b.unsettled()
-            repeat[b.marked()] = True
+            repeat[b.listed(4)] = True
             at = np.flatnonzero(np.diff(repeat.astype(np.int8), prepend=0, append=0))
             gone = _covered(len(b.data), at[::2], at[1::2] + WINDOW - 1)
             opens = gone.copy()
@@ -172,8 +169,8 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str
             parts.append(pa.StructArray.from_arrays(columns, [x.split()[0] for x in fields.split(", ")]))
         return pa.concat_arrays(parts)
 
-    found = keyed.join(firsts.join(tied, KEYS, "left"), KEYS, "left")
-    return found.select("row.*", cut(F.col("text"), F.col("firsts"), F.col("places")).alias("repeats"))
+    found = keyed.join(settled.join(tied, KEYS, "full"), KEYS, "left")
+    return found.select("row.*", cut(F.col("text"), F.col("settled"), F.col("places")).alias("repeats"))
 
 
 def whole_characters(data: Column) -> Column:

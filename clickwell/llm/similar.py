@@ -73,7 +73,7 @@ def _probes(batches: Iterator[pa.RecordBatch], words: int, percent: int, buckets
         take = np.minimum(sizes, 2 * _spare(sizes, percent) + 2)
         row = np.repeat(np.arange(len(sets)), take)
         place = np.arange(len(row)) - np.repeat(np.cumsum(take) - take, take)
-        yield from dealt(key[bounds[:-1][first][row] + place], row, place, sets, np.zeros(len(sets), np.int64), buckets)
+        yield from dealt(key[bounds[:-1][first][row] + place], row, place, sets, np.zeros(len(sets), np.int64), buckets, False)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -157,7 +157,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     described = stored(rows.mapInArrow(lambda b: _described(b, words), f"doc_id {kind}, n_shingles long, set long"))
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text_column)), F.lit(0))).first()[0]
     buckets = int(total) // BUCKET_BYTES + 1
-    probed = tied_places(rows.select("text").mapInArrow(lambda b: _probes(b, words, percent, buckets), ENTRIES), apart=True)
+    probed = tied_places(rows.select("text").mapInArrow(lambda b: _probes(b, words, percent, buckets), ENTRIES), buckets, apart=True)
     firsts = described.where("set != 0").groupBy("set", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     taken = F.least(F.col("n_shingles"), 2 * _spare(F.col("n_shingles"), percent) + 2)
     likely = firsts.join(probed.select(F.col("doc").alias("set"), F.size("places").alias("hits")), "set").where(

@@ -11,8 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
+from clickwell.llm.bytetext import mix
 from clickwell.llm.stored import stored
 
 KEYS = ["doc", "twin"]
@@ -20,47 +21,81 @@ ENTRIES = "bucket int, known boolean, docs array<long>, twins array<long>, row b
 MARKS = "doc long, twin long, places array<int>"
 
 
-def dealt(key: np.ndarray, row: np.ndarray, place: np.ndarray, doc: np.ndarray, twin: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+def dealt(key: np.ndarray, row: np.ndarray, place: np.ndarray, doc: np.ndarray, twin: np.ndarray, buckets: int, exact: bool = True) -> Iterator[pa.RecordBatch]:
     """The keys of a batch dealt to buckets: each distinct one at its earliest place, the other places as ``known``.
 
-    ``row`` tells which of the documents ``(doc, twin)`` a key is in, ``place`` where.
+    ``row``, in rising order, tells which of the documents ``(doc, twin)`` a key
+    is in, ``place`` where. Without ``exact`` half of each key is sent: of a
+    thousand keys, less than one then ties by chance, at any number of buckets
+    that follows the data.
     """
     rank = np.empty(len(doc), np.int64)
     rank[np.lexsort((twin, doc))] = np.arange(len(doc))
-    order = np.lexsort((place, rank[row], key)) if (np.diff(rank) < 0).any() else np.argsort(key, kind="stable")
-    key, row, place = key[order], row[order], place[order]
-    later = np.zeros(len(key), bool)
-    later[1:] = key[1:] == key[:-1]
-    shared = later.copy()
-    shared[:-1] |= later[1:]
+    order = np.lexsort((rank[row], key)) if (np.diff(rank) < 0).any() else np.argsort(key, kind="stable")
+    same = key[order[1:]] == key[order[:-1]]
+    later, shared = np.zeros(len(key), bool), np.zeros(len(key), bool)
+    later[order[1:]] = shared[order[1:]] = same
+    shared[order[:-1]] |= same
     bucket = (key >> np.uint64(33)).astype(np.int64) % buckets * 2 + later
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(bucket.astype(np.uint16) if buckets < 1 << 15 else bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1)).tolist()
     rows = []
     for a, b in zip(cuts, [*cuts[1:], len(order)]):
         own = order[a:b]
-        docs, inner = np.unique(row[own], return_inverse=True)
-        packed = place[own].astype(np.uint32) << np.uint32(1) | shared[own]
-        rows.append((int(bucket[own[0]]) // 2, bool(later[own[0]]), doc[docs], twin[docs], inner.astype(np.uint32).tobytes(), packed.tobytes(),
-                     b"" if later[own[0]] else key[own].tobytes()))
+        hit = bool(later[own[0]])
+        keys = b"" if hit else key[own].tobytes() if exact else key[own].astype(np.uint32).tobytes()
+        rows.append(_entry(int(bucket[own[0]]) // 2, hit, doc, twin, row[own], place[own].astype(np.uint32) << np.uint32(1) | shared[own], keys))
     if rows:
-        kinds = [pa.int32(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
-        names = [x.split()[0] for x in ENTRIES.split(", ")]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        yield from _entries(rows).to_batches()
 
 
-def _ties(bucket: pa.Table, later_only: bool, apart: bool) -> pa.Table:
-    docs, twins, places, keys, hits = [], [], [], [], []
-    for i in range(bucket.num_rows):
-        known, doc, twin, row, place, key = (bucket.column(c)[i] for c in range(1, 7))
-        row = np.frombuffer(row.as_py(), np.uint32)
+def _entry(bucket: int, known: bool, doc: np.ndarray, twin: np.ndarray, row: np.ndarray, place: np.ndarray, keys: bytes = b"") -> tuple:
+    docs, inner = np.unique(row, return_inverse=True)
+    return bucket, known, doc[docs], twin[docs], np.diff(inner, prepend=0).astype(np.uint8).tobytes(), _packed(place), keys
+
+
+def _entries(rows: list[tuple]) -> pa.Table:
+    kinds = [pa.int32(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
+    columns = zip(*rows) if rows else [[]] * len(kinds)
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], [x.split()[0] for x in ENTRIES.split(", ")])
+
+
+def _packed(places: np.ndarray) -> bytes:
+    """Steps between the places, byte by byte of all steps: mostly zeros, which the shuffle compresses."""
+    return np.diff(places, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
+def _opened(entries: pa.Table) -> tuple[np.ndarray, ...]:
+    """Document, twin, place with its mark, key, and whether it is known, of everything in the entries."""
+    docs, twins, places, keys, hits = ([np.zeros(0, t)] for t in (np.int64, np.int64, np.uint32, np.uint32, bool))
+    for i in range(entries.num_rows):
+        known, doc, twin, row, place, key = (entries.column(c)[i] for c in range(1, 7))
+        row = np.cumsum(np.frombuffer(row.as_py(), np.uint8), dtype=np.int64)
         docs.append(doc.values.to_numpy()[row])
         twins.append(twin.values.to_numpy()[row])
-        places.append(np.frombuffer(place.as_py(), np.uint32))
+        places.append(_unpacked(place.as_py()))
         hits.append(np.full(len(row), known.as_py()))
-        keys.append(np.zeros(len(row), np.uint64) if known.as_py() else np.frombuffer(key.as_py(), np.uint64))
-    doc, twin, place, key, hit = map(np.concatenate, (docs, twins, places, keys, hits))
-    place, shared = (place >> np.uint32(1)).astype(np.int64), (place & 1).astype(bool)
+        key = key.as_py()
+        keys.append(np.frombuffer(key, np.uint64 if len(key) == 8 * len(row) else np.uint32) if key else np.zeros(len(row), np.uint32))
+    return tuple(map(np.concatenate, (docs, twins, places, keys, hits)))
+
+
+def _by_document(doc: np.ndarray, twin: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All three in order, and where each document begins."""
+    order = np.lexsort((place, twin, doc))
+    doc, twin, place = doc[order], twin[order], place[order]
+    return doc, twin, place, np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (twin[1:] != twin[:-1])))[: len(doc)])
+
+
+def _ties(bucket: pa.Table, later_only: bool, apart: bool, buckets: int) -> pa.Table:
+    """The tied places of a bucket, dealt to buckets by document."""
+    doc, twin, place, key, hit = _opened(bucket)
+    place, shared = place >> np.uint32(1), (place & 1).astype(bool)
     new = np.flatnonzero(~hit)
     new = new[np.argsort(key[new], kind="stable")]
     first = np.flatnonzero(np.concatenate(([True], key[new[1:]] != key[new[:-1]]))[: len(new)])
@@ -74,19 +109,27 @@ def _ties(bucket: pa.Table, later_only: bool, apart: bool) -> pa.Table:
             tie = np.maximum.reduceat(shared[new], first)
             tie |= np.minimum.reduceat(doc[new], first) != np.maximum.reduceat(doc[new], first) if apart else sizes > 1
             hit[new] = np.repeat(tie, sizes)
-    doc, twin, place = doc[hit], twin[hit], place[hit]
-    order = np.lexsort((place, twin, doc))
-    doc, twin, place = doc[order], twin[order], place[order]
-    first = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (twin[1:] != twin[:-1])))[: len(doc)])
-    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(doc)), pa.int32()), pa.array(place, pa.int32()))
+    doc, twin, place, first = _by_document(doc[hit], twin[hit], place[hit])
+    row = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(doc))))
+    home = (mix(doc[first].view(np.uint64) ^ twin[first].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)[row]
+    order = np.argsort(home, kind="stable")
+    cuts = np.flatnonzero(np.diff(home[order], prepend=-1)).tolist()
+    slices = [order[a:b] for a, b in zip(cuts, [*cuts[1:], len(order)])]
+    return _entries([_entry(int(home[own[0]]), True, doc[first], twin[first], row[own], place[own]) for own in slices])
+
+
+def _gathered(bucket: pa.Table) -> pa.Table:
+    """One row with all its places for each document of a bucket."""
+    doc, twin, place, first = _by_document(*_opened(bucket)[:3])
+    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(doc)), pa.int32()), pa.array(place.astype(np.int32)))
     return pa.table([pa.array(doc[first]), pa.array(twin[first]), lists], [x.split()[0] for x in MARKS.split(", ")])
 
 
-def tied_places(entries: DataFrame, later_only: bool = False, apart: bool = False) -> DataFrame:
+def tied_places(entries: DataFrame, buckets: int, later_only: bool = False, apart: bool = False) -> DataFrame:
     """Per document, the places of keys that stand at another place too.
 
     ``later_only``: the earliest place of each key, by document and place, is
     left out. ``apart``: only keys that two different documents hold count.
     """
-    ties = entries.groupBy("bucket").applyInArrow(lambda t: _ties(t, later_only, apart), MARKS)
-    return stored(ties.groupBy(*KEYS).agg(F.flatten(F.collect_list("places")).alias("places")))
+    ties = entries.groupBy("bucket").applyInArrow(lambda t: _ties(t, later_only, apart, buckets), ENTRIES)
+    return stored(ties.groupBy("bucket").applyInArrow(_gathered, MARKS))
