@@ -117,7 +117,6 @@ def local_file(name: str) -> str:
     return SparkFiles.get(name)
 
 
-@lru_cache(1)
 def rank_file(path: str) -> tuple[dict[bytes, int], Merges]:
     """Token ranks from a file with a token in base 64 and its rank on each line, and the merges they imply."""
     with open(path, "rb") as lines:
@@ -135,7 +134,6 @@ def byte_characters() -> str:
     return "".join(chr(b if b in plain else next(spare)) for b in range(256))
 
 
-@lru_cache(1)
 def merge_file(path: str) -> tuple[dict, dict[str, int], Merges]:
     """A tokenizer's settings, vocabulary and merges from its JSON file."""
     with open(path, encoding="utf-8") as file:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import islice
 
 import numpy as np
@@ -27,8 +27,8 @@ from clickwell.session import reliable_checkpoint
 END_ID = 1
 #: Words that lower-casing and Unicode normalisation treat letter by letter: printable ASCII and accented Latin letters.
 PLAIN = re.compile(rb"(?:[!-~]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
-KNOWN_WORDS = 600_000
-BATCH_BYTES = 12 << 20
+KNOWN_WORDS = 250_000
+BATCH_BYTES = 5 << 20
 
 
 class WordEncoder:
@@ -39,10 +39,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
+        self.path = path
         settings, vocabulary, self.merges = merge_file(path)
         split = next(x for x in settings["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")
         self.split = regex.compile(split["pattern"]["Regex"])
@@ -51,6 +48,14 @@ class WordEncoder:
         self.last = np.array([vocabulary[c + suffix] for c in byte_characters()])
         self._forget()
 
+    @cached_property
+    def library(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        return tokenizer
+
     def _forget(self) -> None:
         self.known, self.ids, self.ends = Numbers(), np.zeros(0, np.int64), np.zeros(1, np.int64)
 

@@ -33,7 +33,7 @@ COVER = (1, 2, 4, 14, 33, 37, 44, 53)
 PIECE_BITS = 7
 ANCHOR = 8
 BUCKET_BYTES = 16 << 20
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 2 << 20
 
 
 def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
