@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from clickwell.llm import bytetext as bt
 from clickwell.llm.merges import Numbers, gather, local_file, rank_file, shared_file
+from clickwell.llm.stored import small_batches
 
 #: How the public rank files split a text before any merge.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -91,6 +92,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id"
     little-endian unsigned 32-bit ids and ``decoded_sha256``. A null or empty
     text has no ids. Repeated rows each get their own row.
     """
+    small_batches(docs.sparkSession)
     name = shared_file(docs.sparkSession, vocabulary)
     fields = [("doc_id", docs.schema[id_column].dataType.simpleString()), ("n_tokens", "bigint"), *[("ids", "array<int>")] * with_ids,
               ("ids_sha256", "string"), ("decoded_sha256", "string")]

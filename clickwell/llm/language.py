@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clickwell.llm import bytetext as bt
+from clickwell.llm.stored import small_batches
 
 ORDER = 3
 DOCUMENTS_PER_LANGUAGE = 100
@@ -179,6 +180,7 @@ def train_on(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUA
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` of every document; repeated rows each get their own."""
+    small_batches(docs.sparkSession)
     model = model or train_on(docs, id_column=id_column, text_column=text_column)
     found = docs.select(F.col(id_column).alias("doc_id"), held_out(id_column).alias("held_out"),
                         predicted_language(F.col(text_column), model).alias("p"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clickwell.llm import bytetext as bt
+from clickwell.llm.stored import small_batches
 
 #: Notices that name a license, by SPDX identifier.
 TEMPLATES = {
@@ -145,6 +146,7 @@ def license_notices(text: Column, templates: dict[str, str] | None = None, cover
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, the best covered notice's fields (null without one) and all ``notices`` of every document."""
+    small_batches(docs.sparkSession)
     found = docs.select(F.col(id_column).alias("doc_id"), license_notices(F.col(text_column)).alias("notices"))
     best = F.get("notices", F.lit(0))
     return found.select("doc_id", *[best[f].alias(f) for f in ("license", "coverage", "start", "end")], "notices")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from clickwell.llm import bytetext as bt
 from clickwell.llm.merges import Numbers, byte_characters, gather, local_file, merge_file, shared_file
+from clickwell.llm.stored import small_batches
 from clickwell.session import reliable_checkpoint
 
 END_ID = 1
@@ -102,6 +103,7 @@ def _encoder(path: str) -> WordEncoder:
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_column: str = "doc_id", text_column: str = "text",
                  with_ids: bool = False) -> DataFrame:
     """Each document's token ids and its end id, cut into pieces of ``capacity`` ids only where there are more."""
+    small_batches(docs.sparkSession)
     name = shared_file(docs.sparkSession, tokenizer)
     kind = docs.schema[id_column].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clickwell.llm import bytetext as bt
+from clickwell.llm.stored import small_batches
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -124,6 +125,7 @@ def train_field(docs: DataFrame, text_column: str = "text", sample_documents: in
             used = np.flatnonzero(flat)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(flat[used])], ["cell", "n"])
 
+    small_batches(docs.sparkSession)
     share = min(1.0, sample_documents / max(1, docs.count()))
     rows = docs.select(text_column).sample(share, 11).mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect()
     flat = np.zeros(320 * 5 + 25 + 4)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clickwell.llm import bytetext as bt
+from clickwell.llm.stored import small_batches
 
 SYMBOLS = b"#*$%&|<>"
 SAMPLE_DOCUMENTS = 2000
@@ -133,6 +134,7 @@ def ordered_rules(docs: DataFrame, text_column: str = "text", rules: tuple[Rule,
                 rows.append({"rule": i, "seconds": time.perf_counter() - began, "rejected": rejected})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("rule", pa.int32()), ("seconds", pa.float64()), ("rejected", pa.int64())]))
 
+    small_batches(docs.sparkSession)
     share = min(1.0, sample_documents / max(1, docs.count()))
     sample = docs.select(F.col(text_column).alias("text")).sample(share, 7)
     found = sample.mapInArrow(measured, "rule int, seconds double, rejected long").groupBy("rule").agg(

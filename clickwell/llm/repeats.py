@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clickwell.llm import bytetext as bt
+from clickwell.llm.stored import small_batches
 from clickwell.llm.ties import ENTRIES, KEYS, dealt, tied_places
 
 WINDOW = 100
@@ -135,6 +136,7 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     and text count as one document, and each gets its result; different texts
     under one id are ordered by hash. A column named ``repeats`` is replaced.
     """
+    small_batches(docs.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
     keyed = docs.select(F.struct(*[docs[c] for c in docs.columns if c != "repeats"]).alias("row"), text.alias("text"),
                         F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64(text).alias("twin"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clickwell.llm import bytetext as bt
 from clickwell.llm.graph import components
-from clickwell.llm.stored import stored
+from clickwell.llm.stored import small_batches, stored
 from clickwell.llm.ties import ENTRIES, dealt, tied_places
 
 WORDS = 4
@@ -83,7 +83,7 @@ def _tokens(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
 
 
 def _linked(task: pa.Table, percent: int) -> pa.Table:
-    """The links between the sets of each pair of groups in the task."""
+    """Edges that join the same sets as all links between each pair of groups in the task."""
     frame = task.select(["cluster", "left", "right", "own", "set", "size"]).to_pandas()
     lists = task.column("tokens").combine_chunks()
     offsets, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
@@ -109,7 +109,16 @@ def _linked(task: pa.Table, percent: int) -> pa.Table:
             common += matrix[queries] @ matrix[group].T
         hit = 100 * common >= percent * (size[queries][:, None] + size[group] - common)
         x, y = np.nonzero(hit)
-        edges.append(np.stack((sets[queries[x]], sets[group[y]])))
+        x, y, lowest = queries[x], group[y], np.arange(len(rows))
+        while True:  # one edge to the lowest set in reach says as much as all links
+            new = lowest.copy()
+            np.minimum.at(new, x, lowest[y])
+            np.minimum.at(new, y, new[x])
+            if (new == lowest).all():
+                break
+            lowest = new
+        reached = np.flatnonzero(lowest != np.arange(len(rows)))
+        edges.append(np.stack((sets[reached], sets[lowest[reached]])))
     found = np.concatenate(edges, axis=1) if edges else np.zeros((2, 0), np.int64)
     return pa.table([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
 
@@ -152,6 +161,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     empty set and is linked with nothing. Repeated rows each get their own row;
     a component whose documents have no id has none either.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = docs.schema[id_column].dataType.simpleString()
     described = stored(rows.mapInArrow(lambda b: _described(b, words), f"doc_id {kind}, n_shingles long, set long"))

@@ -1,4 +1,4 @@
-"""Storing results between steps without keeping the shuffle files they came from."""
+"""Session settings that bound memory and disk: small Arrow batches, and results stored without their shuffle files."""
 
 from __future__ import annotations
 
@@ -10,6 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clickwell.session import reliable_checkpoint
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 1500
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of some megabytes: Spark's default counts rows as if they were short."""
+    if int(spark.conf.get(BATCH_ROWS)) > TEXTS_PER_BATCH:
+        spark.conf.set(BATCH_ROWS, str(TEXTS_PER_BATCH))
 
 
 @contextmanager
