@@ -10,6 +10,8 @@ bucketed windows, so no group is ordered inside one task.
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clickwell.functions.ordering import add_next_values, add_sums_before
@@ -34,6 +36,17 @@ def predict_label(score: Column, threshold: float = DEFAULT_THRESHOLD) -> Column
     return F.when(score >= F.lit(threshold), F.lit(1)).when(score.isNotNull(), F.lit(0)).cast("int")
 
 
+def ungrouped(metric):
+    """Let a metric of (table, group columns, ...) take an empty list of group columns: the table is then one group."""
+    @wraps(metric)
+    def measured(table: DataFrame, group_cols: list[str], *args, **kw) -> DataFrame:
+        if group_cols:
+            return metric(table, group_cols, *args, **kw)
+        return metric(table.withColumn("_all", F.lit(0)), ["_all"], *args, **kw).drop("_all")
+
+    return measured
+
+
 def confusion_counts(scored: DataFrame, group_cols: list[str], label: str = "click", score: str = "score",
                      threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """tn, fp, fn, tp and n per group in one aggregate."""
@@ -53,6 +66,7 @@ def confusion_matrix(scored: DataFrame, group_cols: list[str], **kw) -> DataFram
     return cc.select(*group_cols, F.explode(cells).alias("c")).select(*group_cols, "c.label", "c.predicted", "c.n")
 
 
+@ungrouped
 def confusion_normalized(scored: DataFrame, group_cols: list[str], **kw) -> DataFrame:
     """Each cell over its true class total; null when the class has no rows."""
     cm = confusion_matrix(scored, group_cols, **kw)
@@ -82,6 +96,7 @@ def classification_metrics(scored: DataFrame, group_cols: list[str], **kw) -> Da
     return cc.select(*group_cols, "n", *metric_columns())
 
 
+@ungrouped
 def threshold_table(scored: DataFrame, group_cols: list[str], label: str = "click", score: str = "score",
                     cut_group_cols: list[str] | None = None) -> DataFrame:
     """Per group and distinct score: pos, neg, tp, fp (score >= s) and the group totals."""
@@ -98,6 +113,7 @@ def threshold_table(scored: DataFrame, group_cols: list[str], label: str = "clic
     )
 
 
+@ungrouped
 def auc_from_thresholds(tt: DataFrame, group_cols: list[str]) -> DataFrame:
     """Exact ROC area per group (ties count half); null without both classes."""
     agg = tt.groupBy(*group_cols).agg(
@@ -109,6 +125,7 @@ def auc_from_thresholds(tt: DataFrame, group_cols: list[str]) -> DataFrame:
     return agg.select(*group_cols, "positives", "negatives", auc.alias("auc_roc"))
 
 
+@ungrouped
 def ap_from_thresholds(tt: DataFrame, group_cols: list[str]) -> DataFrame:
     """Step-wise average precision per group: sum of recall steps times precision; null without positives."""
     agg = tt.groupBy(*group_cols).agg(
@@ -128,6 +145,7 @@ def log_loss(scored: DataFrame, group_cols: list[str], label: str = "click", sco
     return scored.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), log_loss_agg(label, score))
 
 
+@ungrouped
 def roc_curve(tt: DataFrame, group_cols: list[str], score: str = "score") -> DataFrame:
     """(threshold, fpr, tpr) per group with collinear interior points dropped, plus the origin.
 
@@ -156,6 +174,7 @@ def roc_curve(tt: DataFrame, group_cols: list[str], score: str = "score") -> Dat
     return curve.unionByName(origin)
 
 
+@ungrouped
 def pr_curve(tt: DataFrame, group_cols: list[str], score: str = "score") -> DataFrame:
     """(threshold, precision, recall) per distinct score plus the end point (null, 1, 0)."""
     recall = F.when(F.col("total_pos") > 0, F.col("tp") / F.col("total_pos")).otherwise(F.lit(1.0))
@@ -167,6 +186,7 @@ def pr_curve(tt: DataFrame, group_cols: list[str], score: str = "score") -> Data
     return pts.unionByName(end)
 
 
+@ungrouped
 def score_histogram(scored: DataFrame, group_cols: list[str], label: str = "click", score: str = "score",
                     bins: int = 50) -> DataFrame:
     """Equal-width score bins per group and true class, each class over its own range."""
@@ -174,15 +194,20 @@ def score_histogram(scored: DataFrame, group_cols: list[str], label: str = "clic
     return histogram_long(long, [*group_cols, "label"], bins)
 
 
+@ungrouped
 def evaluate(scored: DataFrame, group_cols: list[str], label: str = "click", score: str = "score",
-             threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """One record per group: confusion counts, the four rates, ROC area, average precision, log loss."""
+             threshold: float = DEFAULT_THRESHOLD, predicted: str | None = None) -> DataFrame:
+    """One record per group: confusion counts, the four rates, ROC area, average precision, log loss.
+
+    ``predicted`` names a column of 0/1 predictions; without one, scores are cut at ``threshold``.
+    """
+    hard = F.col(predicted) if predicted else (F.col(score) >= threshold).cast("int")
     base = scored.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if((F.col(label) == 0) & (F.col(score) < threshold)).alias("tn"),
-        F.count_if((F.col(label) == 0) & (F.col(score) >= threshold)).alias("fp"),
-        F.count_if((F.col(label) == 1) & (F.col(score) < threshold)).alias("fn"),
-        F.count_if((F.col(label) == 1) & (F.col(score) >= threshold)).alias("tp"),
+        F.count_if((F.col(label) == 0) & (hard == 0)).alias("tn"),
+        F.count_if((F.col(label) == 0) & (hard == 1)).alias("fp"),
+        F.count_if((F.col(label) == 1) & (hard == 0)).alias("fn"),
+        F.count_if((F.col(label) == 1) & (hard == 1)).alias("tp"),
         log_loss_agg(label, score),
     )
     tt = threshold_table(scored, group_cols, label, score)
@@ -192,19 +217,25 @@ def evaluate(scored: DataFrame, group_cols: list[str], label: str = "click", sco
     return out.select(*group_cols, "n", "tn", "fp", "fn", "tp", *metric_columns(), "auc_roc", "auc_pr", "log_loss")
 
 
-APPROX_AUC_BUCKETS = 1 << 20
+APPROX_AUC_BUCKETS = 256
 
 
+@ungrouped
 def approx_auc_roc(scored: DataFrame, group_cols: list[str], label: str = "click", score: str = "score",
                    buckets: int = APPROX_AUC_BUCKETS) -> DataFrame:
-    """ROC area from score buckets of width 1/``buckets`` on [0, 1].
+    """ROC area from buckets between each group's approximate score quantiles.
 
-    The per-group state is bounded by ``buckets`` rows whatever the data
-    size; pairs inside one bucket count half, so the error is at most half
-    the share of (positive, negative) pairs that share a bucket but differ.
+    A score that equals a quantile is a bucket of its own, so heavy ties cost
+    nothing. Other pairs inside one bucket count half: the error is at most half
+    the largest share of a class in one bucket, wherever the scores lie.
     """
-    b = F.least(F.greatest(F.floor(F.col(score) * F.lit(float(buckets))), F.lit(0)), F.lit(buckets - 1))
-    binned = scored.select(*group_cols, F.col(label), b.cast("double").alias("_b"))
+    steps = [i / buckets for i in range(buckets + 1)]
+    cuts = scored.groupBy(*group_cols).agg(F.percentile_approx(score, steps, 10000).alias("_cuts"))
+    own = scored.select(*group_cols, F.col(label), F.col(score).alias("_s"))
+    joined = own.join(cuts, group_cols)
+    below = F.size(F.filter("_cuts", lambda c: c < F.col("_s")))
+    b = 2 * below + F.array_contains("_cuts", F.col("_s")).cast("int")
+    binned = joined.select(*group_cols, F.col(label), b.cast("double").alias("_b"))
     tt = threshold_table(binned, group_cols, label, "_b")
     auc = auc_from_thresholds(tt, group_cols)
     return auc.select(*group_cols, (F.col("positives") + F.col("negatives")).alias("n"), "auc_roc")

@@ -68,8 +68,11 @@ def label_distribution(df: DataFrame, label: str = "click") -> DataFrame:
     """Count and percent per label value (null included), percent rounded half to even."""
     rows = df.agg(F.count(F.lit(1))).scalar()
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
-    exact = F.col("count").cast("decimal(38,0)") * F.lit(100) / rows.cast("decimal(38,0)")
-    return counts.select(label, "count", F.bround(exact, 2).cast("double").alias("pct")).orderBy(label)
+    # Hundredths of a percent by integer division, so that nothing is rounded twice.
+    whole = counts.withColumns({"_rows": rows, "_n": F.col("count") * 10000}).withColumn("_q", F.expr("_n div _rows"))
+    twice = 2 * (F.col("_n") % F.col("_rows"))
+    up = (twice > F.col("_rows")) | ((twice == F.col("_rows")) & (F.col("_q") % 2 == 1))
+    return whole.select(label, "count", ((F.col("_q") + up.cast("int")) / 100).alias("pct")).orderBy(label)
 
 
 def missing_profile(df: DataFrame, top: int = 20) -> DataFrame:

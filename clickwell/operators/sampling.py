@@ -16,14 +16,19 @@ from clickwell.functions.ordering import add_sums_before
 SPLITS = ("train", "val", "test")
 
 
-def sample_uniform(df: DataFrame, n: int, key: str = "imp_id", seed: int = 42, purpose: str = "sample") -> DataFrame:
+def row_draw(df: DataFrame, purpose: str, key: str | None, seed: int) -> Column:
+    """The draw of each row by its key or, for a table without one, by all its values: equal rows then share a draw."""
+    return uniform_draw(purpose, F.xxhash64(*[df[c] for c in df.columns]) if key is None else key, seed)
+
+
+def sample_uniform(df: DataFrame, n: int, key: str | None = "imp_id", seed: int = 42, purpose: str = "sample") -> DataFrame:
     """Keep a row when u(purpose) < min(1, n/N); about ``n`` rows, all columns unchanged."""
     total = df.agg(F.count(F.lit(1)).alias("N"))
     frac = total.select(
         F.when(F.col("N") > 0, F.least(F.lit(1.0), F.lit(float(n)) / F.col("N"))).otherwise(F.lit(0.0))
     )
     # A scalar subquery: one value computed once, then a plain filter on the scan.
-    return df.filter(uniform_draw(purpose, key, seed) < frac.scalar())
+    return df.filter(row_draw(df, purpose, key, seed) < frac.scalar())
 
 
 def stratified_fractions(df: DataFrame, n: int, label: str = "click") -> DataFrame:
@@ -40,23 +45,23 @@ def stratified_fractions(df: DataFrame, n: int, label: str = "click") -> DataFra
     return agg.select("N", "pos", "neg", "k", f1.alias("frac_pos"), f0.alias("frac_neg"))
 
 
-def sample_stratified(df: DataFrame, n: int, label: str = "click", key: str = "imp_id", seed: int = 42,
+def sample_stratified(df: DataFrame, n: int, label: str = "click", key: str | None = "imp_id", seed: int = 42,
                       purpose: str = "sample") -> DataFrame:
     """About ``n`` rows keeping the click rate; rows with a null or other label are never kept."""
     fr = stratified_fractions(df, n, label)
-    u = uniform_draw(purpose, key, seed)
+    u = row_draw(df, purpose, key, seed)
     keep = (F.when(F.col(label) == 1, u < fr.select("frac_pos").scalar())
             .when(F.col(label) == 0, u < fr.select("frac_neg").scalar()).otherwise(False))
     return df.filter(keep)
 
 
-def split_random(df: DataFrame, key: str = "imp_id", test_size: float = 0.2, val_size: float = 0.1,
+def split_random(df: DataFrame, key: str | None = "imp_id", test_size: float = 0.2, val_size: float = 0.1,
                  seed: int = 42, col: str = "split") -> DataFrame:
     """Add ``split``: test first, then validation from the remainder (72/8/20 in expectation)."""
-    return df.withColumn(col, split_label(uniform_draw("split", key, seed), test_size, val_size))
+    return df.withColumn(col, split_label(row_draw(df, "split", key, seed), test_size, val_size))
 
 
-def split_stratified(df: DataFrame, label: str = "click", key: str = "imp_id", test_size: float = 0.2,
+def split_stratified(df: DataFrame, label: str = "click", key: str | None = "imp_id", test_size: float = 0.2,
                      val_size: float = 0.1, seed: int = 42, col: str = "split") -> DataFrame:
     """The random split's cuts applied inside every label class, null being a class.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickwell.functions.timecols import utc_day
+from clickwell.functions.timecols import on_utc_day, utc_day
 from clickwell.layout import DEFAULT_ROLES, MISSING_TOKEN
 from clickwell.operators import profiling, sampling
 from clickwell.session import job_dir, path_has_data, read_table
@@ -87,7 +87,7 @@ def upsert_impressions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = f"{out}/curated"
     reports = []
     for day in delivery_days(log):
-        batch = log.filter(utc_day("logged_at") == F.lit(day))
+        batch = log.filter(on_utc_day("logged_at", day))
         rep = merge_impressions(spark, store, batch, str(day))
         reports.append((str(day), rep["rows"], rep["distinct_keys"], rep["new_keys"], rep["repeated"]))
     spark.createDataFrame(reports, "delivery string, rows bigint, distinct_keys bigint, new_keys bigint, "
@@ -166,7 +166,7 @@ def refresh_category_statistics_job(spark: SparkSession, data_dir: str) -> DataF
     log = read_table(spark, data_dir, "impression_log")
     state = job_dir(spark, "refresh_category_statistics", data_dir)
     for day in delivery_days(log):
-        refresh_category_statistics(spark, state, log.filter(utc_day("logged_at") == F.lit(day)),
+        refresh_category_statistics(spark, state, log.filter(on_utc_day("logged_at", day)),
                                     DEFAULT_ROLES.categorical)
     return read_category_statistics(spark, state)
 

@@ -1,11 +1,17 @@
 """Small exact cases built in the test: the five-row encoder table and degenerate samples and splits."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from clickwell.functions.timecols import on_utc_day
 from clickwell.layout import ColumnRoles
 from clickwell.operators import sampling
+from clickwell.operators.evaluation import approx_auc_roc, evaluate
 from clickwell.operators.features import EncoderModel, missing_indicators
+from clickwell.operators.profiling import label_distribution
+from clickwell.operators.sampling import sample_stratified, sample_uniform, split_random
 
 ROLES = ColumnRoles(label="click", numeric=["I1", "I2", "I3"], categorical=["C1", "C2", "C3", "C4", "C5"],
                     target_encoded=["C1", "C2"], key="row", time=None)
@@ -128,3 +134,36 @@ def test_hours_are_utc_in_any_session_zone(spark):
         assert row["d"] == dt.date(2025, 11, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_percents_are_rounded_once(spark):
+    df = spark.range(100_003).select((F.col("id") < 66_667).cast("int").alias("click"))
+    assert {r.click: r.pct for r in label_distribution(df).collect()} == {1: 66.67, 0: 33.33}
+
+
+def test_tiny_and_tied_scores_keep_their_order(spark):
+    rows = spark.range(4000).select((F.col("id") % 7 == 0).cast("int").alias("click"),
+                                    F.when(F.col("id") % 3 == 0, 1e-9).otherwise((F.hash("id") % 1000 + 1000 + 500 * (F.col("id") % 7 == 0).cast("int")) * 1e-10).alias("score"))
+    exact = evaluate(rows, []).first()
+    near = approx_auc_roc(rows, []).first()
+    assert exact.n == 4000 and "_all" not in exact.asDict() and abs(near.auc_roc - exact.auc_roc) < 0.005 and exact.auc_roc > 0.55
+
+
+def test_given_predictions_replace_the_threshold(spark):
+    rows = spark.createDataFrame([(1, 0.9, 0), (1, 0.2, 1), (0, 0.1, 0)], "click int, score double, guess int")
+    r = evaluate(rows, [], predicted="guess").first()
+    assert (r.tp, r.fn, r.tn, r.fp) == (1, 1, 1, 0)
+
+
+def test_tables_without_a_key_can_be_sampled_and_split(spark):
+    df = spark.range(4000).select((F.col("id") % 4 == 0).cast("int").alias("click"), F.col("id").alias("I1"))
+    assert 800 < sample_uniform(df, 1000, key=None).count() < 1200
+    assert 800 < sample_stratified(df, 1000, key=None).count() < 1200
+    parts = {r[0]: r[1] for r in split_random(df, key=None).groupBy("split").count().collect()}
+    assert sum(parts.values()) == 4000 and 700 < parts["test"] < 900
+
+
+def test_a_delivery_day_is_a_range_the_scan_can_use(spark, sf0001):
+    log = spark.read.parquet(f"{sf0001}/impression_log.parquet")
+    plan = log.where(on_utc_day("logged_at", datetime.date(2026, 11, 3)))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(logged_at" in plan and "LessThan(logged_at" in plan
