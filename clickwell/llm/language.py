@@ -22,7 +22,7 @@ from clickwell.llm.stored import small_batches
 
 ORDER = 3
 DOCUMENTS_PER_LANGUAGE = 100
-RANKED_PARTS = 256
+RANKED_PARTS = (256, 16, 1)
 UNKNOWN = "und"
 
 
@@ -168,9 +168,8 @@ def train_on(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUA
     """A model from at most ``documents_per_language`` whole labelled documents of each language, held-out ones excepted."""
     ids = docs.where(~held_out(id_column) & F.col(language_column).isNotNull() & F.col(id_column).isNotNull())
     chosen = ids.select(F.col(id_column).alias("_id"), F.col(language_column).alias("_lang")).distinct()
-    # First among a part of each language's documents, so that no task ranks all of a frequent language.
-    for group in (["_lang", F.pmod(F.xxhash64("_lang", "_id"), F.lit(RANKED_PARTS))], ["_lang"]):
-        ranked = Window.partitionBy(*group).orderBy(F.xxhash64("_id"), "_id")
+    for parts in RANKED_PARTS:  # no task ranks all documents of a frequent language
+        ranked = Window.partitionBy("_lang", F.pmod(F.xxhash64("_lang", "_id"), F.lit(parts))).orderBy(F.xxhash64("_id"), "_id")
         chosen = chosen.withColumn("_rank", F.row_number().over(ranked)).where(F.col("_rank") <= documents_per_language)
     labels = {(r["_id"], r["_lang"]) for r in chosen.collect()}
     rows = docs.where(F.col(id_column).isin([i for i, _ in labels])).select(id_column, language_column, text_column).collect() if labels else []

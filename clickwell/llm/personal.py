@@ -189,6 +189,13 @@ def added_spans(texts: list[str], matches: list[list[tuple[int, int, int]]], fie
     return out
 
 
+def _all_spans(texts: list[str], field: Field) -> list[list[tuple[int, int, int, bool]]]:
+    """Start, kind, end and whether a pattern matches, of all spans of each text in order."""
+    matches = [pattern_spans(t) for t in texts]
+    return [sorted([(s, k, e, True) for s, e, k in base] + [(s, k, e, False) for s, e, k in more])
+            for base, more in zip(matches, added_spans(texts, matches, field))]
+
+
 def personal_spans(text: Column, field: Field) -> Column:
     """All spans of personal data in a text, by start and kind: code points, end exclusive, ``base`` for pattern matches.
 
@@ -200,10 +207,7 @@ def personal_spans(text: Column, field: Field) -> Column:
     def spans(column: pa.Array) -> pa.Array:
         lists = []
         for piece in bt.pieces(iter([pa.record_batch([column], ["text"])])):
-            texts = [t or "" for t in piece.column(0).to_pylist()]
-            matches = [pattern_spans(t) for t in texts]
-            for base, more in zip(matches, added_spans(texts, matches, field)):
-                rows = sorted([(s, k, e, True) for s, e, k in base] + [(s, k, e, False) for s, e, k in more])
+            for rows in _all_spans([t or "" for t in piece.column(0).to_pylist()], field):
                 lists.append([dict(zip(parts, (KINDS[k], s, e, b))) for s, k, e, b in rows])
         kinds = [pa.string(), pa.int32(), pa.int32(), pa.bool_()]
         return pa.array(lists, pa.list_(pa.struct(list(zip(parts, kinds)))))
@@ -217,21 +221,20 @@ def find_personal_data(docs: DataFrame, field: Field | None = None, id_column: s
     return docs.select(F.col(id_column).alias("doc_id"), personal_spans(F.col(text_column), field).alias("spans"))
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of spans that overlap, by the first one's kind."""
+def redacted(text: Column, field: Field) -> Column:
+    """The text with each span of personal data replaced by its kind in brackets; of spans that overlap, by the first one's kind."""
     @F.arrow_udf("string")
-    def replaced(texts: pa.Array, found: pa.Array) -> pa.Array:
+    def replaced(column: pa.Array) -> pa.Array:
         out = []
-        for value, own in zip(texts, found):
-            if not own.is_valid or not len(own):
-                out.append(value.as_py())
-                continue
-            whole, parts, done = value.as_py(), [], 0
-            for span in own.as_py():
-                if span["start"] >= done:
-                    parts += [whole[done : span["start"]], f"[{span['kind']}]"]
-                done = max(done, span["end"])
-            out.append("".join(parts) + whole[done:])
+        for piece in bt.pieces(iter([pa.record_batch([column], ["text"])])):
+            texts = piece.column(0).to_pylist()
+            for whole, spans in zip(texts, _all_spans([t or "" for t in texts], field)):
+                parts, done = [], 0
+                for start, kind, end, _ in spans:
+                    if start >= done:
+                        parts += [whole[done:start], f"[{KINDS[kind]}]"]
+                    done = max(done, end)
+                out.append("".join([*parts, whole[done:]]) if spans else whole)
         return pa.array(out, pa.string())
 
-    return replaced(text, spans)
+    return replaced(text)

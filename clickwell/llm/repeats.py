@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from clickwell.llm import bytetext as bt
 from clickwell.llm.stored import small_batches
@@ -126,7 +126,7 @@ def _tying_windows(batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
     return place, place + WINDOW
 
 
-def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", whole_characters: bool = False) -> DataFrame:
     """``docs`` with a struct ``repeats``: ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and the ``kept`` bytes.
 
     A byte is removed when a string of ``WINDOW`` bytes over it also starts
@@ -135,6 +135,8 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     text counts as empty. Documents without an id come first. Rows equal in id
     and text count as one document, and each gets its result; different texts
     under one id are ordered by hash. A column named ``repeats`` is replaced.
+    With ``whole_characters``, ``kept`` also lacks characters of which only a
+    part is left, so that it is valid text; the other fields stay as they are.
     """
     small_batches(docs.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -167,18 +169,10 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str
             left = b.data[~gone].tobytes()
             kept = [left[x:y] for x, y in zip(ends, ends[1:])]
             columns = [pa.array(np.diff(b.bounds)), pa.array(removed), pa.array(bt.sums(opens, b.bounds)),
-                       pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()), pa.array(kept, pa.binary())]
+                       pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()),
+                       pa.array([k.decode(errors="ignore").encode() for k in kept] if whole_characters else kept, pa.binary())]
             parts.append(pa.StructArray.from_arrays(columns, [x.split()[0] for x in fields.split(", ")]))
         return pa.concat_arrays(parts)
 
     found = keyed.join(settled.join(tied, KEYS, "full"), KEYS, "left")
     return found.select("row.*", cut(F.col("text"), F.col("settled"), F.col("places")).alias("repeats"))
-
-
-def whole_characters(data: Column) -> Column:
-    """The bytes as text, without characters of which only a part is left."""
-    @F.arrow_udf("string")
-    def decoded(values: pa.Array) -> pa.Array:
-        return pa.array([None if v is None else v.decode(errors="ignore") for v in values.to_pylist()], pa.string())
-
-    return decoded(data)

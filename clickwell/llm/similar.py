@@ -84,12 +84,16 @@ def _tokens(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
 
 def _linked(task: pa.Table, percent: int) -> pa.Table:
     """Edges that join the same sets as all links between each pair of groups in the task."""
-    frame = task.select(["cluster", "left", "right", "own", "set", "size"]).to_pandas()
+    columns = {c: task.column(c).to_numpy() for c in ("cluster", "left", "right", "own", "set", "size")}
+    pair = [columns[c] for c in ("right", "left", "cluster")]
+    order = np.lexsort(pair)
+    new = np.logical_or.reduce([np.diff(c[order]) != 0 for c in pair])
     lists = task.column("tokens").combine_chunks()
     offsets, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
     edges = []
-    for (_, left, right), rows in frame.groupby(["cluster", "left", "right"]).indices.items():
-        own, sets, size = (frame[c].to_numpy()[rows] for c in ("own", "set", "size"))
+    for rows in np.split(order, np.flatnonzero(new) + 1):
+        own, sets, size = (columns[c][rows] for c in ("own", "set", "size"))
+        left, right = columns["left"][rows[0]], columns["right"][rows[0]]
         token, inner = np.unique(np.concatenate([flat[offsets[r] : offsets[r + 1]] for r in rows]), return_inverse=True)
         row = np.repeat(np.arange(len(rows)), offsets[rows + 1] - offsets[rows])
         queries = np.flatnonzero(own == left)

@@ -30,15 +30,14 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that stand earlier in the corpus; characters cut in two go whole."""
-    found = repeats.repeated_bytes(docs)
-    text = F.when(F.col("repeats.n_removed") == 0, F.col("text")).otherwise(repeats.whole_characters(F.col("repeats.kept")))
+    found = repeats.repeated_bytes(docs, whole_characters=True)
+    text = F.when(F.col("repeats.n_removed") == 0, F.col("text")).otherwise(F.col("repeats.kept").cast("string"))
     return _with_text(docs, found, text)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    spans = personal.personal_spans(F.col("text"), personal.train_field(docs))
-    return _with_text(docs, docs, personal.redacted(F.col("text"), spans))
+    return _with_text(docs, docs, personal.redacted(F.col("text"), personal.train_field(docs)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

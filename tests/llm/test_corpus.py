@@ -210,7 +210,7 @@ def test_later_mentions_get_the_label_of_the_first(spark):
     more = [s for s in found[7] if not s.base]
     assert [(s.kind, rows[7][1][s.start : s.end]) for s in more] == [("phone", "(974) 555-0007")]
     assert not found[99] and all(len(found[i]) == 1 for i in range(60) if i != 7)
-    clean = docs.where("doc_id = 7").select(personal.redacted(F.col("text"), personal.personal_spans(F.col("text"), personal.train_field(docs)))).first()[0]
+    clean = docs.where("doc_id = 7").select(personal.redacted(F.col("text"), personal.train_field(docs))).first()[0]
     assert clean == "Call [phone] today. Then call [phone] again."
 
 
@@ -251,6 +251,8 @@ def test_repeated_bytes(docs, texts):
     found = repeats.repeated_bytes(docs)
     assert found.columns == [*docs.columns, "repeats"]
     assert {r.doc_id: (r.repeats.n_bytes, r.repeats.n_removed, r.repeats.n_spans, bytes(r.repeats.kept)) for r in found.collect()} == want
+    characters = repeats.repeated_bytes(docs, whole_characters=True).select("doc_id", "repeats.kept").collect()
+    assert {r.doc_id: bytes(r.kept) for r in characters} == {i: w[3].decode(errors="ignore").encode() for i, w in want.items()}
 
 
 def test_cover_holds_every_difference():
