@@ -1,94 +1,59 @@
 """Running totals and neighbours over an ordered key without a single-task window.
 
 A window ordered over a whole group runs as one task per group, which
-fails at scale when a group holds most of the rows. Here each group's key
-range is cut into buckets at approximate quantiles of the ordering key;
-running totals (or neighbours) are computed inside each (group, bucket)
-and stitched together across buckets with a small per-bucket table (at
-most ``buckets`` rows per group). Results are exact; only the bucket cuts
-are approximate, which affects balance, never values.
+fails at scale when a group holds most of the rows. Here rows are sorted into
+partitions by group and full ordering key, so that a large group spans many
+of them. Totals (or neighbours) are computed inside each partition and
+stitched together with a table of at most one row per partition and one per
+group. The number of partitions follows the shuffle settings and the data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-DEFAULT_BUCKETS = 64
+from clickwell.session import reliable_checkpoint
 
 
-def _bucketize(df: DataFrame, order_col: str, buckets: int, cut_groups: list[str]) -> DataFrame:
-    key = F.col(order_col)
-    if dict(df.dtypes)[order_col] in ("timestamp", "timestamp_ntz"):
-        key = F.unix_micros(F.col(order_col).cast("timestamp"))
-    if not cut_groups:
-        raise ValueError("at least one group column is needed to cut buckets")
-    fractions = [i / buckets for i in range(1, buckets)]
-    with_key = df.withColumn("_okey", key.cast("double"))
-    # Cut points only balance the buckets; a coarse sketch is enough and cheap.
-    cuts = with_key.groupBy(*cut_groups).agg(F.percentile_approx("_okey", fractions, 1000).alias("_cuts"))
-    # One row of cut points per cut group; Spark broadcasts it when small.
-    tagged = with_key.join(cuts, cut_groups, "left")
-    bucket = F.when(F.col("_okey").isNull(), F.lit(-1)).otherwise(
-        F.size(F.filter(F.coalesce("_cuts", F.array().cast("array<double>")), lambda c: c < F.col("_okey"))))
-    return tagged.withColumn("_bucket", bucket).drop("_cuts", "_okey")
+def _in_ranges(df: DataFrame, group_cols: list[str], order_cols: list[str]) -> DataFrame:
+    """``df`` with its partition as ``_part``; written once, since a range partitioning computed again may cut elsewhere."""
+    keys = [F.col(c).asc_nulls_first() for c in (*group_cols, *order_cols)]
+    return reliable_checkpoint(df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()))
 
 
-def add_sums_before(
-    df: DataFrame,
-    group_cols: list[str],
-    order_cols: list[str],
-    value_cols: list[str],
-    buckets: int = DEFAULT_BUCKETS,
-    cut_group_cols: list[str] | None = None,
-) -> DataFrame:
-    """Add ``<v>_before``: the sum of ``v`` over rows of the same group ordered before this row.
+def add_sums_before(df: DataFrame, group_cols: list[str], order_cols: list[str], value_cols: list[str]) -> DataFrame:
+    """Add ``<v>_before``, the sum of ``v`` over rows of the same group ordered before this row, and the group's ``<v>_total``.
 
-    Rows are ordered by ``order_cols`` ascending, nulls first; the first order
-    column must be numeric or a timestamp. Rows with equal ``order_cols``
-    should be unique per group (aggregate them first), otherwise ties are
-    ordered arbitrarily. Group columns must not be null.
+    Rows are ordered by ``order_cols`` ascending, nulls first. Rows with equal
+    ``order_cols`` should be unique per group (aggregate them first), otherwise
+    ties are ordered arbitrarily. Group columns must not be null.
     """
-    cut_groups = group_cols if cut_group_cols is None else cut_group_cols
-    tagged = _bucketize(df, order_cols[0], buckets, cut_groups)
-    inner = Window.partitionBy(*group_cols, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    rows = _in_ranges(df, group_cols, order_cols)
+    sums = rows.groupBy(*group_cols, "_part").agg(*[F.sum(v).alias(f"_sum_{v}") for v in value_cols])
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        *group_cols, "_part", *[F.coalesce(F.sum(f"_sum_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
+        *[F.sum(f"_sum_{v}").over(group).alias(f"{v}_total") for v in value_cols])
+    inner = Window.partitionBy(*group_cols, "_part").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     inner = inner.rowsBetween(Window.unboundedPreceding, -1)
-    tagged = tagged.withColumns({f"_in_{v}": F.coalesce(F.sum(v).over(inner), F.lit(0)) for v in value_cols})
-    per_bucket = tagged.groupBy(*group_cols, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in value_cols])
-    # At most `buckets` rows per group, so this window is bounded per task.
-    wb = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *group_cols, "_bucket", *[F.coalesce(F.sum(f"_bt_{v}").over(wb), F.lit(0)).alias(f"_off_{v}") for v in value_cols]
-    )
-    out = tagged.join(offsets, [*group_cols, "_bucket"])
-    out = out.withColumns({f"{v}_before": F.col(f"_off_{v}") + F.col(f"_in_{v}") for v in value_cols})
-    return out.drop("_bucket", *[f"_in_{v}" for v in value_cols], *[f"_off_{v}" for v in value_cols])
+    within = rows.withColumns({f"{v}_before": F.coalesce(F.sum(v).over(inner), F.lit(0)) for v in value_cols})
+    out = within.join(offsets, [*group_cols, "_part"])
+    out = out.withColumns({f"{v}_before": F.col(f"{v}_before") + F.col(f"_off_{v}") for v in value_cols})
+    return out.drop("_part", *[f"_off_{v}" for v in value_cols])
 
 
-def add_next_values(
-    df: DataFrame,
-    group_cols: list[str],
-    order_col: str,
-    value_cols: list[str],
-    buckets: int = DEFAULT_BUCKETS,
-    cut_group_cols: list[str] | None = None,
-) -> DataFrame:
+def add_next_values(df: DataFrame, group_cols: list[str], order_col: str, value_cols: list[str]) -> DataFrame:
     """Add ``<v>_next``: the value of ``v`` on the next row of the group in ascending order (null on the last).
 
     ``order_col`` must be unique within a group.
     """
-    cut_groups = group_cols if cut_group_cols is None else cut_group_cols
-    tagged = _bucketize(df, order_col, buckets, cut_groups)
-    inner = Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(order_col).asc_nulls_first())
-    tagged = tagged.withColumns({f"_ln_{v}": F.lead(v).over(inner) for v in value_cols})
-    tagged = tagged.withColumn("_has_next", F.lead(F.lit(True)).over(inner))
-    # The first row of each bucket, to hand to the previous non-empty bucket.
-    firsts = tagged.groupBy(*group_cols, "_bucket").agg(
-        F.min_by(F.struct(*[F.col(v) for v in value_cols]), F.col(order_col)).alias("_first"))
-    wb = Window.partitionBy(*group_cols).orderBy("_bucket")
-    handoff = firsts.select(*group_cols, "_bucket", F.lead("_first").over(wb).alias("_nb"))
-    out = tagged.join(handoff, [*group_cols, "_bucket"])
-    # Only the last row of a bucket has no in-bucket successor; it takes the next bucket's first row.
-    out = out.withColumns({
-        f"{v}_next": F.when(F.col("_has_next").isNotNull(), F.col(f"_ln_{v}")).otherwise(F.col("_nb")[v])
-        for v in value_cols})
-    return out.drop("_bucket", "_nb", "_has_next", *[f"_ln_{v}" for v in value_cols])
+    rows = _in_ranges(df, group_cols, [order_col])
+    # The first row of each partition follows the last row of the group's partition before it.
+    firsts = rows.groupBy(*group_cols, "_part").agg(F.min_by(F.struct(*value_cols), F.col(order_col)).alias("_first"))
+    handoff = firsts.select(*group_cols, "_part", F.lead("_first").over(Window.partitionBy(*group_cols).orderBy("_part")).alias("_following"))
+    inner = Window.partitionBy(*group_cols, "_part").orderBy(F.col(order_col).asc_nulls_first())
+    within = rows.withColumns({f"{v}_next": F.lead(v).over(inner) for v in value_cols} | {"_inside": F.lead(F.lit(True)).over(inner)})
+    out = within.join(handoff, [*group_cols, "_part"])
+    out = out.withColumns({f"{v}_next": F.when(F.col("_inside"), F.col(f"{v}_next")).otherwise(F.col("_following")[v]) for v in value_cols})
+    return out.drop("_part", "_inside", "_following")

@@ -5,7 +5,7 @@ row per group and distinct score with its positive and negative counts,
 running totals ``tp``/``fp`` from the highest score down, and the group's
 totals. Scores are first aggregated per distinct value (partial
 aggregation absorbs ties and hot values) and running totals come from
-bucketed windows, so no group is ordered inside one task.
+range partitions, so no group is ordered inside one task.
 """
 
 from __future__ import annotations
@@ -97,19 +97,16 @@ def classification_metrics(scored: DataFrame, group_cols: list[str], **kw) -> Da
 
 
 @ungrouped
-def threshold_table(scored: DataFrame, group_cols: list[str], label: str = "click", score: str = "score",
-                    cut_group_cols: list[str] | None = None) -> DataFrame:
+def threshold_table(scored: DataFrame, group_cols: list[str], label: str = "click", score: str = "score") -> DataFrame:
     """Per group and distinct score: pos, neg, tp, fp (score >= s) and the group totals."""
     per_score = scored.groupBy(*group_cols, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    totals = per_score.groupBy(*group_cols).agg(F.sum("pos").alias("total_pos"), F.sum("neg").alias("total_neg"))
-    ranked = add_sums_before(per_score, group_cols, [score], ["pos", "neg"], cut_group_cols=cut_group_cols)
-    out = ranked.join(totals, group_cols)
-    return out.select(
+    ranked = add_sums_before(per_score, group_cols, [score], ["pos", "neg"])
+    return ranked.select(
         *group_cols, score, "pos", "neg",
-        (F.col("total_pos") - F.col("pos_before")).alias("tp"),
-        (F.col("total_neg") - F.col("neg_before")).alias("fp"),
-        "total_pos", "total_neg",
+        (F.col("pos_total") - F.col("pos_before")).alias("tp"),
+        (F.col("neg_total") - F.col("neg_before")).alias("fp"),
+        F.col("pos_total").alias("total_pos"), F.col("neg_total").alias("total_neg"),
     )
 
 
@@ -156,12 +153,10 @@ def roc_curve(tt: DataFrame, group_cols: list[str], score: str = "score") -> Dat
     """
     # The next point in descending order is the next one when ordering by the negated score.
     down = add_next_values(tt.withColumn("_desc", -F.col(score)), group_cols, "_desc", ["pos", "neg"])
-    top = tt.groupBy(*group_cols).agg(F.max(score).alias("_top"))
-    pts = down.join(top, group_cols)
-    is_first = F.col(score) == F.col("_top")
+    is_first = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
     is_last = F.col("pos_next").isNull()
     changes = (F.col("pos_next") != F.col("pos")) | (F.col("neg_next") != F.col("neg"))
-    kept = pts.filter(is_first | is_last | changes)
+    kept = down.filter(is_first | is_last | changes)
     fpr = F.when(F.col("total_neg") > 0, F.col("fp") / F.col("total_neg"))
     tpr = F.when(F.col("total_pos") > 0, F.col("tp") / F.col("total_pos"))
     curve = kept.select(*group_cols, F.col(score).alias("threshold"), fpr.alias("fpr"), tpr.alias("tpr"))
@@ -232,10 +227,31 @@ def approx_auc_roc(scored: DataFrame, group_cols: list[str], label: str = "click
     steps = [i / buckets for i in range(buckets + 1)]
     cuts = scored.groupBy(*group_cols).agg(F.percentile_approx(score, steps, 10000).alias("_cuts"))
     own = scored.select(*group_cols, F.col(label), F.col(score).alias("_s"))
-    joined = own.join(cuts, group_cols)
+    joined = own.join(F.broadcast(cuts), group_cols)  # one row of cuts per group; groups are models
     below = F.size(F.filter("_cuts", lambda c: c < F.col("_s")))
     b = 2 * below + F.array_contains("_cuts", F.col("_s")).cast("int")
     binned = joined.select(*group_cols, F.col(label), b.cast("double").alias("_b"))
     tt = threshold_table(binned, group_cols, label, "_b")
     auc = auc_from_thresholds(tt, group_cols)
     return auc.select(*group_cols, (F.col("positives") + F.col("negatives")).alias("n"), "auc_roc")
+
+
+def calibration_table(tt: DataFrame, group_cols: list[str], score: str = "score", bins: int = 10) -> DataFrame:
+    """Mean score beside observed click rate in equal-count score bins of each group, from its threshold table.
+
+    Equal scores share a bin, so bins can differ in size and one may be missing.
+    """
+    here = F.col("pos") + F.col("neg")
+    ranked = tt.withColumns({"_all": F.col("total_pos") + F.col("total_neg"), "_here": here}).withColumn(
+        "_lower", F.col("_all") - F.col("tp") - F.col("fp"))
+    binned = ranked.withColumn("decile", F.expr(f"int(1 + {int(bins)} * _lower div _all)"))
+    out = binned.groupBy(*group_cols, "decile").agg(
+        F.sum("_here").alias("n"), F.sum("pos").alias("clicks"), (F.sum(F.col(score) * F.col("_here")) / F.sum("_here")).alias("mean_score"))
+    return out.withColumn("ctr", F.col("clicks") / F.col("n"))
+
+
+def best_thresholds(tt: DataFrame, group_cols: list[str], score: str = "score") -> DataFrame:
+    """The score with the highest F1-score as a threshold in each group, the largest on ties, and that ``val_f1``."""
+    f1 = _ratio0(2 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("total_pos"))
+    best = tt.groupBy(*group_cols).agg(F.max(F.struct(f1.alias("f1"), F.col(score).alias("threshold"))).alias("_best"))
+    return best.select(*group_cols, "_best.threshold", F.col("_best.f1").alias("val_f1"))

@@ -11,20 +11,17 @@ absorbs hot categories before the shuffle).
 from __future__ import annotations
 
 import json
-import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from clickwell.layout import DEFAULT_ROLES, MISSING_TOKEN, NUMERIC_FILL, ColumnRoles
+from clickwell.session import checkpoint_dir, reliable_checkpoint
 
 # The stored lookup; declaring the partition column as text keeps column names
 # such as "01" from being read back as numbers.
 LOOKUP_SCHEMA = "value string, count bigint, target_count bigint, click_sum bigint, column_name string"
 
-# Fitted lookups with at most this many values are broadcast to the scoring
-# side; larger ones are joined by key with a shuffle (AQE splits hot keys).
-BROADCAST_MAX_VALUES = 200_000
-
 
 def _is_missing(c: str, dtype: str) -> Column:
     col = F.col(c)
@@ -77,49 +74,38 @@ def category_statistics(df: DataFrame, categorical: list[str], label: str | None
 class EncoderModel:
     """Fitted count and target encodings with the training click prior."""
 
-    def __init__(self, lookup: DataFrame, prior: float | None, roles: ColumnRoles, sizes: dict[str, int]):
+    def __init__(self, lookup: DataFrame, prior: float | None, roles: ColumnRoles):
         self.lookup = lookup
         self.prior = prior
         self.roles = roles
-        self.sizes = sizes
 
     # -- fitting -------------------------------------------------------------------------------
     @classmethod
-    def fit(cls, train: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> "EncoderModel":
-        """Fit on training rows.
+    def fit(cls, train: DataFrame, roles: ColumnRoles = DEFAULT_ROLES, columns: list[str] | None = None) -> "EncoderModel":
+        """Fit on training rows, for ``columns`` or all categorical ones.
 
         The lookup is written once as Parquet partitioned by column name in the
-        session's shared checkpoint folder: lineage is cut, its size is known,
-        and each per-column join reads only its own partition.
+        session's shared checkpoint folder: lineage is cut, each per-column join
+        reads only its own partition, and Spark picks the join by its bytes.
         """
-        import uuid
-
-        from clickwell.session import checkpoint_dir
-
         spark = train.sparkSession
         path = f"{checkpoint_dir(spark).rstrip('/')}/clickwell-lookups/{uuid.uuid4().hex}"
-        category_statistics(train, roles.categorical, roles.label).write.partitionBy("column_name").parquet(path)
+        columns = roles.categorical if columns is None else columns
+        category_statistics(train, columns, roles.label).write.partitionBy("column_name").parquet(path)
         lookup = spark.read.schema(LOOKUP_SCHEMA).parquet(path)
-        # Bounded results only: one row per column. Each column's lookup partitions
-        # the training rows, so any one column's totals give the training prior.
-        per_column = lookup.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("target_count").alias("tc"), F.sum("click_sum").alias("cs")).collect()
-        sizes = {r["column_name"]: r["n"] for r in per_column}
-        first = [r for r in per_column if r["column_name"] == roles.categorical[0]] if roles.categorical else []
-        if first:
-            prior = first[0]["cs"] / first[0]["tc"] if first[0]["tc"] else None
+        if columns:  # any one column's values partition the training rows
+            prior = lookup.filter(F.col("column_name") == columns[0]).agg(F.try_divide(F.sum("click_sum"), F.sum("target_count"))).first()[0]
         else:
             prior = train.agg(F.avg(F.col(roles.label).cast("double"))).first()[0]
-        return cls(lookup, prior, roles, sizes)
+        return cls(lookup, prior, roles)
 
     # -- persistence ---------------------------------------------------------------------------
     def save(self, path: str) -> None:
-        """Write the lookup as Parquet and the prior, roles and sizes as JSON."""
+        """Write the lookup as Parquet and the prior and roles as JSON."""
         spark = self.lookup.sparkSession
         self.lookup.write.mode("overwrite").partitionBy("column_name").parquet(f"{path}/lookup")
         meta = {
             "prior": self.prior,
-            "sizes": self.sizes,
             "roles": {
                 "label": self.roles.label,
                 "numeric": self.roles.numeric,
@@ -135,14 +121,11 @@ class EncoderModel:
     def load(cls, spark: SparkSession, path: str) -> "EncoderModel":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         roles = ColumnRoles(**meta["roles"])
-        return cls(spark.read.schema(LOOKUP_SCHEMA).parquet(f"{path}/lookup"), meta["prior"], roles, meta["sizes"])
+        return cls(spark.read.schema(LOOKUP_SCHEMA).parquet(f"{path}/lookup"), meta["prior"], roles)
 
     # -- applying ------------------------------------------------------------------------------
     def _lookup_for(self, c: str, cols: list[str]) -> DataFrame:
-        part = self.lookup.filter(F.col("column_name") == c).select(F.col("value").alias(c), *cols)
-        if self.sizes.get(c, math.inf) <= BROADCAST_MAX_VALUES:
-            part = F.broadcast(part)
-        return part
+        return self.lookup.filter(F.col("column_name") == c).select(F.col("value").alias(c), *cols)
 
     def add_encodings(self, df: DataFrame, count_columns: list[str], target_columns: list[str],
                       fallback: float | str | None = None) -> DataFrame:
@@ -216,31 +199,26 @@ def fit_lookup_frame(model: EncoderModel, columns: list[str], with_target: bool)
     )
 
 
-def out_of_fold_target_stats(encoded: DataFrame, model: EncoderModel, fold: Column, folds: int) -> DataFrame:
-    """Replace the target statistics of training rows with out-of-fold values.
+def out_of_fold_means(encoded: DataFrame, model: EncoderModel, fold: Column) -> DataFrame:
+    """Replace the mean click of each category on training rows with its out-of-fold value.
 
     A training row that carries a rare category would otherwise see its own
     label in ``<c>_mean_ctr``; a booster learns that leak and fails on new
-    rows. Each row here gets the statistics of the other ``folds - 1`` folds
-    (training prior when they hold no labelled row). Only the training
-    matrix uses this; the fitted lookup that scores new rows is unchanged.
+    rows. Each row here gets the mean over the other folds (the training prior
+    when they hold no labelled row). Counts stay those that new rows are
+    scored with, and so does the fitted lookup.
     """
     r = model.roles
     tagged = encoded.withColumn("_fold", fold)
-    raw = tagged.select("_fold", r.label, *r.target_encoded)
-    long = raw.unpivot(["_fold", r.label], r.target_encoded, "column_name", "value")
-    per_fold = long.groupBy("column_name", "value", "_fold").agg(
-        F.count(r.label).alias("_ftc"), F.sum(F.col(r.label).cast("long")).alias("_fcs"))
+    long = tagged.select("_fold", r.label, *r.target_encoded).unpivot(["_fold", r.label], r.target_encoded, "column_name", "value")
+    per_fold = reliable_checkpoint(long.groupBy("column_name", "value", "_fold").agg(
+        F.count(r.label).alias("_ftc"), F.sum(F.col(r.label).cast("long")).alias("_fcs")))
     out = tagged
     for c in r.target_encoded:
         part = per_fold.filter(F.col("column_name") == c).select(F.col("value").alias(c), "_fold", "_ftc", "_fcs")
-        if model.sizes.get(c, math.inf) * folds <= BROADCAST_MAX_VALUES:
-            part = F.broadcast(part)
-        full = model._lookup_for(c, [F.col("target_count").alias("_tc"), F.col("click_sum").alias("_cs")])
-        out = out.join(part, [c, "_fold"], "left").join(full, c, "left")
-        tc = F.coalesce("_tc", F.lit(0)) - F.coalesce("_ftc", F.lit(0))
-        cs = F.coalesce("_cs", F.lit(0)) - F.coalesce("_fcs", F.lit(0))
-        mean = F.when(tc > 0, cs / tc).otherwise(F.lit(model.prior).cast("double"))
-        out = out.withColumns({f"{c}_mean_ctr": mean, f"{c}_target_count": tc.cast("long")}).drop(
-            "_ftc", "_fcs", "_tc", "_cs")
+        out = out.join(part, [c, "_fold"], "left")
+        clicks = F.when(F.col(f"{c}_target_count") > 0, F.round(F.col(f"{c}_mean_ctr") * F.col(f"{c}_target_count"))).otherwise(0)
+        others = F.col(f"{c}_target_count") - F.coalesce("_ftc", F.lit(0))
+        mean = F.when(others > 0, (clicks - F.coalesce("_fcs", F.lit(0))) / others).otherwise(F.lit(model.prior).cast("double"))
+        out = out.withColumn(f"{c}_mean_ctr", mean).drop("_ftc", "_fcs")
     return out.drop("_fold")

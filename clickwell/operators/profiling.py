@@ -106,13 +106,12 @@ def numeric_summary(df: DataFrame, numeric: list[str], quantiles=(0.25, 0.5, 0.7
         F.min("value").alias("min"), F.max("value").alias("max"),
     )
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = add_sums_before(per_value, ["column_name"], ["value"], ["_c"]).join(
-        moments.select("column_name", "count"), "column_name")
+    ranked = add_sums_before(per_value, ["column_name"], ["value"], ["_c"])
     picks = []
     for i, q in enumerate(quantiles):
-        pos = (F.col("count") - 1) * F.lit(float(q))
+        pos = (F.col("_c_total") - 1) * F.lit(float(q))
         lo = F.floor(pos)
-        hi = F.least(lo + 1, F.col("count") - 1)
+        hi = F.least(lo + 1, F.col("_c_total") - 1)
         covers = lambda p: (F.col("_c_before") <= p) & (p < F.col("_c_before") + F.col("_c"))
         picks.append(F.max(F.when(covers(lo), F.col("value"))).alias(f"_lo{i}"))
         picks.append(F.max(F.when(covers(hi), F.col("value"))).alias(f"_hi{i}"))
@@ -141,7 +140,8 @@ def histogram_long(long: DataFrame, group_cols: list[str], bins: int = HISTOGRAM
     """Histogram of ``value`` per group: ``bins`` equal-width bins over each group's own range.
 
     Edges are e_b = lo + b*(hi-lo)/bins; bin b holds e_b <= x < e_(b+1) and the
-    last bin also holds hi. A constant group uses lo-0.5 and hi+0.5.
+    last bin also holds hi. A constant group uses lo-0.5 and hi+0.5. Groups are
+    columns or models: few enough for a row of each to be sent to every task.
     """
     ranges = long.groupBy(*group_cols).agg(F.min(value).alias("_mn"), F.max(value).alias("_mx"))
     lo = F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn"))
@@ -156,8 +156,7 @@ def histogram_long(long: DataFrame, group_cols: list[str], bins: int = HISTOGRAM
                     F.lit(bins - 1))
     # Correct the arithmetic guess against the stated edges, so edge values land exactly.
     b = F.when(x < edge(guess), guess - 1).when((x >= edge(guess + 1)) & (guess < bins - 1), guess + 1).otherwise(guess)
-    # The ranges table has one row per group; Spark broadcasts it when small.
-    counts = long.join(ranges, group_cols).select(*group_cols, b.cast("int").alias("bin")).groupBy(
+    counts = long.join(F.broadcast(ranges), group_cols).select(*group_cols, b.cast("int").alias("bin")).groupBy(
         *group_cols, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = ranges.select(*group_cols, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = grid.join(counts, [*group_cols, "bin"], "left")
@@ -227,10 +226,10 @@ def missing_from_nulls(nulls: DataFrame, top: int = 20) -> DataFrame:
     return ranked.filter(F.col("rank") <= top)
 
 
-def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: list[str], against: str | None = None) -> DataFrame:
     """Pearson r for every ordered pair of ``columns`` over rows where both are non-null.
 
-    Each row is exploded to its unordered column pairs and aggregated per
+    With ``against``, only pairs with that column are computed. Each row is exploded to its unordered column pairs and aggregated per
     pair; the aggregation buffer stays small, so whole-stage code generation
     applies, and partial aggregation leaves one row per pair and task before
     the shuffle. r is null when fewer than two rows or either side is
@@ -238,7 +237,8 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """
     spark = df.sparkSession
     typed = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    pairs = [(a, columns[j]) for i, a in enumerate(columns) for j in range(i, len(columns))]
+    pairs = [(a, columns[j]) for i, a in enumerate(columns) for j in range(i, len(columns))
+             if against in (None, a, columns[j])]
     structs = [F.struct(F.lit(k).alias("k"), F.col(a).alias("x"), F.col(b).alias("y")) for k, (a, b) in enumerate(pairs)]
     long = typed.select(F.explode(F.array(*structs)).alias("p")).select("p.k", "p.x", "p.y")
     agg = long.groupBy("k").agg(
@@ -258,7 +258,7 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def target_correlation(df: DataFrame, numeric: list[str], label: str = "click", top: int = 3) -> DataFrame:
     """The numeric columns most correlated with the label (signed, descending, null last)."""
-    corr = correlation_matrix(df.select(label, *numeric), [label, *numeric])
+    corr = correlation_matrix(df.select(label, *numeric), [label, *numeric], against=label)
     with_label = corr.filter((F.col("col_a") == label) & (F.col("col_b") != label))
     w = Window.orderBy(F.desc_nulls_last("r"), F.col("col_b").cast("binary"))
     ranked = with_label.select(F.row_number().over(w).cast("int").alias("rank"), F.col("col_b").alias("column_name"), "r")

@@ -89,12 +89,10 @@ def split_stratified_exact(df: DataFrame, label: str = "click", key: str = "imp_
     distinct = keyed.groupBy("_cls", *cols).agg(F.count(F.lit(1)).alias("_c"))
     distinct = distinct.withColumn("_u", uniform_draw("split", key, seed))
     ranked = add_sums_before(distinct, ["_cls"], ["_u", key], ["_c"])
-    sizes = distinct.groupBy("_cls").agg(F.sum("_c").alias("_m"))
-    ranked = ranked.join(sizes, "_cls")
     r0 = F.explode(F.sequence(F.col("_c_before"), F.col("_c_before") + F.col("_c") - 1)).alias("_r0")
-    out = ranked.select(*cols, "_m", r0)
-    q = F.col("_r0") / F.col("_m")
-    return out.withColumn(col, F.when(q < t, "test").when(q < v, "val").otherwise("train")).drop("_m", "_r0")
+    out = ranked.select(*cols, "_c_total", r0)
+    q = F.col("_r0") / F.col("_c_total")
+    return out.withColumn(col, F.when(q < t, "test").when(q < v, "val").otherwise("train")).drop("_c_total", "_r0")
 
 
 def split_time(df: DataFrame, time_col: str = "ts", key: str = "imp_id", test_size: float = 0.2,
@@ -106,9 +104,8 @@ def split_time(df: DataFrame, time_col: str = "ts", key: str = "imp_id", test_si
     cols = df.columns
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c")).withColumn("_g", F.lit(0))
     ranked = add_sums_before(distinct, ["_g"], [time_col, key], ["_c"])
-    n_all = distinct.agg(F.sum("_c")).scalar()
     r0 = F.explode(F.sequence(F.col("_c_before"), F.col("_c_before") + F.col("_c") - 1)).alias("_r0")
-    out = ranked.select(*cols, n_all.alias("_N"), r0)
+    out = ranked.select(*cols, F.col("_c_total").alias("_N"), r0)
     n_test = F.floor(F.col("_N") * F.lit(float(test_size)))
     n_val = F.floor(F.col("_N") * F.lit(float(val_size)))
     label = (F.when(F.col("_r0") >= F.col("_N") - n_test, "test")

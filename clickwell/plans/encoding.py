@@ -26,14 +26,14 @@ def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(log).filter(F.col("split") == "train").drop("split")
 
 
-def fit_encoders(spark: SparkSession, data_dir: str, roles: ColumnRoles = DEFAULT_ROLES) -> EncoderModel:
-    return EncoderModel.fit(train_rows(spark, data_dir), roles)
+def fit_encoders(spark: SparkSession, data_dir: str, roles: ColumnRoles = DEFAULT_ROLES, columns: list[str] | None = None) -> EncoderModel:
+    return EncoderModel.fit(train_rows(spark, data_dir), roles, columns)
 
 
 def heldout_category_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test impression, the training count and click rate of each target-encoded category."""
     roles = DEFAULT_ROLES
-    model = fit_encoders(spark, data_dir, roles)
+    model = fit_encoders(spark, data_dir, roles, roles.target_encoded)
     log = read_table(spark, data_dir, "impression_log")
     test = with_split(log).filter(F.col("split") == "test").select("imp_id", *roles.target_encoded)
     test = features.impute_categorical(test, roles.target_encoded)
@@ -99,7 +99,7 @@ def count_encode_apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_encode_apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving requests with the training click statistics of C1-C5 (prior when unseen)."""
     roles = DEFAULT_ROLES
-    model = fit_encoders(spark, data_dir, roles)
+    model = fit_encoders(spark, data_dir, roles, roles.target_encoded)
     req = features.impute_categorical(_serving(spark, data_dir).select("request_id", *roles.target_encoded),
                                       roles.target_encoded)
     out = model.add_target_stats(req)
@@ -109,27 +109,30 @@ def target_encode_apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*cols)
 
 
+def _serving_support(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+    """Serving requests per categorical column, and those whose value has no or fewer than ``k`` training rows."""
+    cats = DEFAULT_ROLES.categorical
+    support = features.category_statistics(train_rows(spark, data_dir), cats, None).select("column_name", "value", F.col("count").alias("_support"))
+    # Requests are counted per value first, so hot values are one row before the join.
+    per_value = features.category_statistics(_serving(spark, data_dir), cats, None).select("column_name", "value", F.col("count").alias("n"))
+    known = F.coalesce("_support", F.lit(0))
+    out = per_value.join(support, ["column_name", "value"], "left").groupBy("column_name").agg(
+        F.sum("n").alias("requests"), F.sum(F.when(known == 0, F.col("n")).otherwise(0)).alias("unseen"),
+        F.sum(F.when(known < k, F.col("n")).otherwise(0)).alias("rare"))
+    names = spark.createDataFrame([(c, i) for i, c in enumerate(cats)], "column_name string, _pos int")
+    out = names.join(out, "column_name", "left").fillna(0).orderBy("_pos")
+    shares = {f"{c}_share": F.when(F.col("requests") > 0, F.col(c) / F.col("requests")).otherwise(F.lit(0.0)) for c in ("unseen", "rare")}
+    return out.withColumns(shares)
+
+
 def serving_unseen_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per categorical column, how many serving requests carry a value never seen in training."""
-    roles = DEFAULT_ROLES
-    cats = roles.categorical
-    train_vals = features.impute_categorical(train_rows(spark, data_dir).select(*cats), cats)
-    seen = train_vals.unpivot([], cats, "column_name", "value").distinct()
-    req = features.impute_categorical(_serving(spark, data_dir).select(*cats), cats)
-    long = req.unpivot([], cats, "column_name", "value")
-    # Aggregate requests per value first so hot values are one row before the join.
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    flagged = per_value.join(seen.withColumn("_seen", F.lit(True)), ["column_name", "value"], "left")
-    out = flagged.groupBy("column_name").agg(
-        F.sum("n").alias("requests"), F.sum(F.when(F.col("_seen").isNull(), F.col("n")).otherwise(0)).alias("unseen")
-    )
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(cats)], "column_name string, _pos int")
-    out = names.join(out, "column_name", "left").orderBy("_pos")
-    req_total = F.coalesce("requests", F.lit(0)).cast("long")
-    return out.select(
-        "column_name", req_total.alias("requests"), F.coalesce("unseen", F.lit(0)).cast("long").alias("unseen"),
-        F.when(req_total > 0, F.coalesce("unseen", F.lit(0)) / req_total).otherwise(F.lit(0.0)).alias("unseen_share"),
-    )
+    return _serving_support(spark, data_dir, 1).select("column_name", "requests", "unseen", "unseen_share")
+
+
+def encoder_drift_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per categorical column, the serving requests whose value has fewer than ``k`` training rows, beside the unseen ones."""
+    return _serving_support(spark, data_dir, k).select("column_name", "requests", "unseen", "unseen_share", "rare", "rare_share")
 
 
 def _duck_train() -> str:
@@ -211,3 +214,13 @@ SERVING_UNSEEN_CATEGORIES_SQL = (
     "SELECT column_name, requests, unseen, CASE WHEN requests = 0 THEN 0.0 ELSE unseen / requests END AS unseen_share "
     "FROM agg"
 )
+
+ENCODER_DRIFT_SQL = (
+    f"WITH tr AS {_duck_train()}, "
+    f"seen AS (SELECT column_name, value, count(*) AS support FROM ({_duck_unpivot('tr', CATEGORICAL_COLS)}) GROUP BY ALL), "
+    f"req AS ({_duck_unpivot('serving_requests', CATEGORICAL_COLS)}), "
+    "agg AS (SELECT req.column_name, count(*) AS requests, count(*) FILTER (WHERE support IS NULL) AS unseen, "
+    "count(*) FILTER (WHERE coalesce(support, 0) < 10) AS rare FROM req LEFT JOIN seen "
+    "ON req.column_name = seen.column_name AND req.value = seen.value GROUP BY req.column_name) "
+    "SELECT column_name, requests, unseen, unseen / requests AS unseen_share, rare, rare / requests AS rare_share FROM agg"
+)

@@ -98,7 +98,7 @@ def evaluate_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("click") == 1).alias("positives"),
         F.avg("score").alias("mean_score"), ev.log_loss_agg(),
     )
-    tt = ev.threshold_table(joined, groups, cut_group_cols=GROUP)
+    tt = ev.threshold_table(joined, groups)
     auc = ev.auc_from_thresholds(tt, groups).select(*groups, "auc_roc")
     out = base.join(auc, groups)
     return out.select(*groups, "n", "positives", "mean_score", (F.col("positives") / F.col("n")).alias("ctr"),
@@ -116,6 +116,24 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def calibration_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score against observed click rate in score deciles, per model and dataset."""
+    return ev.calibration_table(ev.threshold_table(scores(spark, data_dir), GROUP), GROUP)
+
+
+def tune_decision_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's threshold with the best validation F1-score, and its predictions on test beside those at 0.5."""
+    sc = scores(spark, data_dir)
+    best = ev.best_thresholds(ev.threshold_table(sc.filter(F.col("dataset") == "val"), ["model_id"]), ["model_id"])
+    best = reliable_checkpoint(best)  # one row per model
+    test = sc.filter(F.col("dataset") == "test").join(F.broadcast(best), "model_id")
+    tuned = ev.confusion_counts(test.withColumn("_hit", (F.col("score") >= F.col("threshold")).cast("int")), ["model_id"], score="_hit")
+    default = ev.classification_metrics(test, ["model_id"]).select("model_id", F.col("f1").alias("default_f1"))
+    both = tuned.select("model_id", "tn", "fp", "fn", "tp", *ev.metric_columns()).join(default, "model_id")
+    filled = best.join(both, "model_id", "left").fillna(0)
+    return filled.select("model_id", "threshold", "val_f1", "tn", "fp", "fn", "tp", "precision", "recall", "f1", "default_f1")
+
+
 def _declared_features(spark: SparkSession, data_dir: str) -> list[str]:
     roles = roles_from_table(read_table(spark, data_dir, "column_roles"))
     return [name for name, _ in roles.feature_names()]
@@ -185,6 +203,30 @@ tt AS (SELECT model_id, dataset, score, pos, neg,
 
 THRESHOLD_TABLE_SQL = f"WITH {_THRESHOLDS} SELECT * FROM tt"
 
+CALIBRATION_TABLE_SQL = f"""
+WITH s AS {_CLEAN},
+r AS (SELECT *, rank() OVER (PARTITION BY model_id, dataset ORDER BY score) - 1 AS b,
+             count(*) OVER (PARTITION BY model_id, dataset) AS g FROM s)
+SELECT model_id, dataset, CAST(1 + 10 * b // g AS INTEGER) AS decile, count(*) AS n, CAST(sum(click) AS BIGINT) AS clicks,
+       avg(score) AS mean_score, avg(click) AS ctr FROM r GROUP BY ALL
+"""
+
+TUNE_DECISION_THRESHOLD_SQL = f"""
+WITH {_THRESHOLDS},
+v AS (SELECT model_id, score, 2 * tp / (tp + fp + total_pos) AS f1 FROM tt WHERE dataset = 'val'),
+best AS (SELECT model_id, score AS threshold, coalesce(f1, 0) AS val_f1 FROM v
+         QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY f1 DESC, score DESC) = 1),
+t AS (SELECT best.model_id, threshold, val_f1, count(*) FILTER (WHERE click = 0 AND score < threshold) AS tn,
+        count(*) FILTER (WHERE click = 0 AND score >= threshold) AS fp, count(*) FILTER (WHERE click = 1 AND score < threshold) AS fn,
+        count(*) FILTER (WHERE click = 1 AND score >= threshold) AS tp, count(*) FILTER (WHERE click = 1 AND score >= 0.5) AS tp5,
+        count(*) FILTER (WHERE click = 1) + count(*) FILTER (WHERE score >= 0.5) AS d5
+      FROM best LEFT JOIN {_CLEAN} s ON s.model_id = best.model_id AND s.dataset = 'test' GROUP BY ALL)
+SELECT model_id, threshold, val_f1, tn, fp, fn, tp, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+  CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall,
+  CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1,
+  CASE WHEN d5 > 0 THEN 2 * tp5 / d5 ELSE 0 END AS default_f1 FROM t
+"""
+
 _COUNTS = f"""
 c AS (SELECT model_id, dataset, count(*) AS n,
   count(*) FILTER (WHERE click = 0 AND score < 0.5) AS tn, count(*) FILTER (WHERE click = 0 AND score >= 0.5) AS fp,

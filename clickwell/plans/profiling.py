@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickwell.functions.timecols import utc_hour_start
-from clickwell.layout import DEFAULT_ROLES, roles_from_table
+from clickwell.functions.timecols import utc_day, utc_hour_start
+from clickwell.layout import DEFAULT_ROLES, MISSING_TOKEN, roles_from_table
 from clickwell.operators import profiling
 from clickwell.plans.sql_fragments import CATEGORICAL_COLS, NUMERIC_COLS
 from clickwell.session import job_dir, read_table
@@ -92,6 +92,14 @@ def ctr_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("ctr", F.when(F.col("labelled") > 0, F.col("clicks") / F.col("labelled"))).orderBy("hour_start")
 
 
+def ctr_by_publisher_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily impressions, clicks and click rate of every publisher (C1); each impression counts once."""
+    log = _log(spark, data_dir).select("imp_id", "ts", "click", "C1").dropDuplicates(["imp_id"])
+    agg = log.groupBy(F.coalesce("C1", F.lit(MISSING_TOKEN)).alias("publisher"), utc_day("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("impressions"), F.count("click").alias("labelled"), F.count_if(F.col("click") == 1).alias("clicks"))
+    return agg.withColumn("ctr", F.when(F.col("labelled") > 0, F.col("clicks") / F.col("labelled")))
+
+
 def profile_impressions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the log end to end: write every profile, return the one-row dataset summary."""
     log = _log(spark, data_dir)
@@ -241,6 +249,13 @@ SELECT CAST(date_trunc('hour', ts) AS TIMESTAMP) AS hour_start, count(*) AS impr
 FROM impression_log GROUP BY 1
 """
 
+CTR_BY_PUBLISHER_DAY_SQL = """
+SELECT coalesce(C1, 'MISSING') AS publisher, CAST(ts AS DATE) AS day, count(*) AS impressions, count(click) AS labelled,
+  count(*) FILTER (WHERE click = 1) AS clicks,
+  CASE WHEN count(click) > 0 THEN (count(*) FILTER (WHERE click = 1)) / count(click) END AS ctr
+FROM (SELECT DISTINCT imp_id, ts, click, C1 FROM impression_log) GROUP BY 1, 2
+"""
+
 PROFILE_IMPRESSIONS_SQL = (
     "WITH n AS (" + " UNION ALL ".join(
         f"SELECT '{c}' AS column_name, {i} AS pos, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM impression_log"

@@ -20,6 +20,8 @@ CASES = [
     (evaluation.evaluate_job, evaluation.EVALUATE_SQL),
     (evaluation.evaluate_by_segment_job, evaluation.EVALUATE_BY_SEGMENT_SQL),
     (evaluation.compare_models_job, evaluation.COMPARE_MODELS_SQL),
+    (evaluation.calibration_table_job, evaluation.CALIBRATION_TABLE_SQL),
+    (evaluation.tune_decision_threshold_job, evaluation.TUNE_DECISION_THRESHOLD_SQL),
     (evaluation.predict_label_job, evaluation.PREDICT_LABEL_SQL),
     (evaluation.feature_importance_job, evaluation.FEATURE_IMPORTANCE_SQL),
     (evaluation.top_features_job, evaluation.TOP_FEATURES_SQL),

@@ -55,3 +55,16 @@ def test_encoder_joins_read_one_lookup_partition_each(spark, sf0001):
     assert text.count("BroadcastHashJoin") >= 5
     assert "SortMergeJoin" not in text
     assert sum(1 for ln in text.splitlines() if ln.startswith("PartitionFilters:") and "column_name" in ln) == 5
+
+
+def test_ordered_totals_shuffle_no_rows_by_group_alone(spark, sf0001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (evaluation.threshold_table_job(spark, sf0001), splitting.split_stratified_exact_job(spark, sf0001)):
+            lines = [ln.lstrip(" :+-") for ln in df._jdf.queryExecution().executedPlan().toString().splitlines()]
+            for line, child in zip(lines, lines[1:]):
+                if "Exchange hashpartitioning(" in line and "_part#" not in line:
+                    assert "HashAggregate" in child, (line, child)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -15,6 +15,7 @@ CASES = [
     (profiling.target_correlation_job, profiling.TARGET_CORRELATION_SQL),
     (profiling.top_categories_job, profiling.TOP_CATEGORIES_SQL),
     (profiling.ctr_by_hour_job, profiling.CTR_BY_HOUR_SQL),
+    (profiling.ctr_by_publisher_day_job, profiling.CTR_BY_PUBLISHER_DAY_SQL),
     (profiling.profile_impressions_job, profiling.PROFILE_IMPRESSIONS_SQL),
 ]
 

@@ -19,6 +19,7 @@ CASES = [
     (encoding.count_encode_apply_job, encoding.COUNT_ENCODE_APPLY_SQL),
     (encoding.target_encode_apply_job, encoding.TARGET_ENCODE_APPLY_SQL),
     (encoding.serving_unseen_categories_job, encoding.SERVING_UNSEEN_CATEGORIES_SQL),
+    (encoding.encoder_drift_job, encoding.ENCODER_DRIFT_SQL),
 ]
 
 
