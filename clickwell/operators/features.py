@@ -199,18 +199,20 @@ def fit_lookup_frame(model: EncoderModel, columns: list[str], with_target: bool)
     )
 
 
-def out_of_fold_means(encoded: DataFrame, model: EncoderModel, fold: Column) -> DataFrame:
+def out_of_fold_means(encoded: DataFrame, model: EncoderModel, fold: Column, train: DataFrame) -> DataFrame:
     """Replace the mean click of each category on training rows with its out-of-fold value.
 
     A training row that carries a rare category would otherwise see its own
     label in ``<c>_mean_ctr``; a booster learns that leak and fails on new
     rows. Each row here gets the mean over the other folds (the training prior
-    when they hold no labelled row). Counts stay those that new rows are
+    when they hold no labelled row). ``encoded`` may be a sample of ``train``, the
+    labelled rows that the encoders were fitted on. Counts stay those that new rows are
     scored with, and so does the fitted lookup.
     """
     r = model.roles
     tagged = encoded.withColumn("_fold", fold)
-    long = tagged.select("_fold", r.label, *r.target_encoded).unpivot(["_fold", r.label], r.target_encoded, "column_name", "value")
+    known = impute_categorical(train, r.target_encoded).withColumn("_fold", fold)
+    long = known.select("_fold", r.label, *r.target_encoded).unpivot(["_fold", r.label], r.target_encoded, "column_name", "value")
     per_fold = reliable_checkpoint(long.groupBy("column_name", "value", "_fold").agg(
         F.count(r.label).alias("_ftc"), F.sum(F.col(r.label).cast("long")).alias("_fcs")))
     out = tagged

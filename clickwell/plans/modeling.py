@@ -37,14 +37,14 @@ def fit_and_store(spark: SparkSession, data_dir: str, recipe: Recipe = boosting.
     model = boosting.train_click_model(train, val, roles, recipe)
     path = model_path(spark, data_dir, recipe.name)
     model.save(path)
-    return BoostedClickModel.load(spark, path)
+    return model
 
 
 def stored_model(spark: SparkSession, data_dir: str, recipe: Recipe = boosting.BOOSTED_TREES) -> BoostedClickModel:
     """The saved model for this input, fitted and saved first when none is stored yet."""
     path = model_path(spark, data_dir, recipe.name)
     if not BoostedClickModel.exists(spark, path):
-        fit_and_store(spark, data_dir, recipe)
+        return fit_and_store(spark, data_dir, recipe)
     return BoostedClickModel.load(spark, path)
 
 
@@ -103,15 +103,14 @@ def predict_proba_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the model with its encoders, reload it in a new session and score with both."""
-    model = stored_model(spark, data_dir)
+    """Fit and save the model with its encoders, reload it in a new session and score with both."""
+    model = fit_and_store(spark, data_dir)
     out = job_dir(spark, "model_roundtrip", data_dir)
-    model.save(f"{out}/model")
     # The test rows are written once with a row id so both sessions score the same rows.
     _test_rows(spark, data_dir).withColumn("_row", F.monotonically_increasing_id()).write.mode(
         "overwrite").parquet(f"{out}/rows")
     fresh = spark.newSession()
-    reloaded = BoostedClickModel.load(fresh, f"{out}/model")
+    reloaded = BoostedClickModel.load(fresh, model_path(spark, data_dir, model.recipe))
     reloaded.score(fresh.read.parquet(f"{out}/rows")).select("_row", F.col("score").alias("score_after")).write.mode(
         "overwrite").parquet(f"{out}/after")
     before = model.score(spark.read.parquet(f"{out}/rows")).select("_row", "imp_id", F.col("score").alias("score_before"))
