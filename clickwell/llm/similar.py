@@ -174,8 +174,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     probed = tied_places(rows.select("text").mapInArrow(lambda b: _probes(b, words, percent, buckets), ENTRIES), buckets, apart=True)
     firsts = described.where("set != 0").groupBy("set", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     taken = F.least(F.col("n_shingles"), 2 * _spare(F.col("n_shingles"), percent) + 2)
+    # One hit fewer than the set itself would need: a smaller set that it is linked with may send fewer probes.
     likely = firsts.join(probed.select(F.col("doc").alias("set"), F.size("places").alias("hits")), "set").where(
-        F.col("hits") >= taken - _spare(F.col("n_shingles"), percent))
+        F.col("hits") >= taken - _spare(F.col("n_shingles"), percent) - 1)
     texts = rows.join(likely.select("doc_id"), "doc_id", "left_semi")
     sets = stored(texts.select("text").mapInArrow(lambda b: _tokens(b, words), "set long, tokens array<long>").where("set != 0").dropDuplicates(["set"]))
     linked = linked_sets(sets, percent).select(F.col("node").alias("set"), "component")

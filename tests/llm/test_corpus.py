@@ -40,6 +40,9 @@ def texts():
                 copy[rnd.randrange(200)] = rnd.choice(words)
             out.append(" ".join(copy))
     out += [prose(50) + "\n" + shared + "\n" + prose(50) for _ in range(8)] + [out[12]] * 5
+    for n in (8, 9):  # short texts and their copies with a word more, which share words with no other text
+        own = [f"only{n}{k}" for k in range(n + 1)]
+        out += [" ".join(own[:n]), " ".join(own)]
     return out
 
 
