@@ -27,10 +27,15 @@ def dealt(key: np.ndarray, row: np.ndarray, place: np.ndarray, doc: np.ndarray,
     ``row``, in rising order, tells which of the documents ``(doc, twin)`` a key
     is in, ``place`` where. Without ``exact`` half of each key is sent: of a
     thousand keys, less than one then ties by chance, at any number of buckets
-    that follows the data.
+    that follows the data. Of documents that a batch holds twice, one is sent.
     """
+    by_document = np.lexsort((twin, doc))
     rank = np.empty(len(doc), np.int64)
-    rank[np.lexsort((twin, doc))] = np.arange(len(doc))
+    rank[by_document] = np.arange(len(doc))
+    copy = by_document[1:][(np.diff(doc[by_document]) == 0) & (np.diff(twin[by_document]) == 0)]
+    if len(copy):
+        sent = ~np.isin(row, copy)
+        key, row, place = key[sent], row[sent], place[sent]
     order = np.lexsort((rank[row], key)) if (np.diff(rank) < 0).any() else np.argsort(key, kind="stable")
     same = key[order[1:]] == key[order[:-1]]
     later, shared = np.zeros(len(key), bool), np.zeros(len(key), bool)
@@ -104,7 +109,10 @@ def _ties(bucket: pa.Table, later_only: bool, apart: bool, buckets: int) -> pa.T
         if later_only:
             tied = new[np.repeat(sizes > 1, sizes)]
             tied = tied[np.lexsort((place[tied], twin[tied], doc[tied], key[tied]))]
-            hit[tied[1:][key[tied[1:]] == key[tied[:-1]]]] = True
+            same = key[tied[1:]] == key[tied[:-1]]
+            # Another batch can hold the same document; its places are no later ones.
+            same &= np.logical_or.reduce([x[tied[1:]] != x[tied[:-1]] for x in (doc, twin, place)])
+            hit[tied[1:][same]] = True
         else:
             tie = np.maximum.reduceat(shared[new], first)
             tie |= np.minimum.reduceat(doc[new], first) != np.maximum.reduceat(doc[new], first) if apart else sizes > 1
@@ -126,7 +134,7 @@ def _gathered(bucket: pa.Table) -> pa.Table:
 
 
 def tied_places(entries: DataFrame, buckets: int, later_only: bool = False, apart: bool = False) -> DataFrame:
-    """Per document, the places of keys that stand at another place too.
+    """Per document, the places of keys that stand at another place too. Rows of the same document count once.
 
     ``later_only``: the earliest place of each key, by document and place, is
     left out. ``apart``: only keys that two different documents hold count.

@@ -258,6 +258,15 @@ def test_repeated_bytes(docs, texts):
     assert {r.doc_id: bytes(r.kept) for r in characters} == {i: w[3].decode(errors="ignore").encode() for i, w in want.items()}
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_a_row_that_is_repeated_whole_keeps_its_text(spark, parts):
+    once, inside = " ".join(map(str, range(90))), " ".join(map(str, range(500, 550)))
+    rows = [(5, once), (5, once), (7, once), (8, inside + inside), (8, inside + inside), (None, once[::-1]), (None, once[::-1])]
+    found = repeats.repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)).collect()
+    kept = sorted((r.doc_id or 0, bytes(r.repeats.kept).decode()) for r in found)
+    assert kept == [(0, once[::-1])] * 2 + [(5, once)] * 2 + [(7, "")] + [(8, inside)] * 2
+
+
 def test_cover_holds_every_difference():
     assert {(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.PERIOD))
 
