@@ -163,7 +163,7 @@ def inferred(labels: np.ndarray, shapes: np.ndarray, edges: np.ndarray, similar:
 
 def added_spans(texts: list[str], matches: list[list[tuple[int, int, int]]], field: Field) -> list[list[tuple[int, int, int]]]:
     """Spans that the field labels beside the pattern matches of each text; labelled neighbours make one span."""
-    groups = [nodes_of(t, m) if m else None for t, m in zip(texts, matches)]
+    groups = [nodes_of(t, m) if MARKED.search(t) else None for t, m in zip(texts, matches)]
     edges, similar, labels, shapes, starts = [], [], [], [], []
     for n in groups:
         starts.append(len(labels))
@@ -199,7 +199,7 @@ def _all_spans(texts: list[str], field: Field) -> list[list[tuple[int, int, int,
 def personal_spans(text: Column, field: Field) -> Column:
     """All spans of personal data in a text, by start and kind: code points, end exclusive, ``base`` for pattern matches.
 
-    A null or empty text has none. Only texts with a pattern match can get further spans.
+    A null or empty text has none. The field judges every word with a digit or an at sign, also in texts without a match.
     """
     parts = ["kind", "start", "end", "base"]
 

@@ -217,6 +217,14 @@ def test_later_mentions_get_the_label_of_the_first(spark):
     assert clean == "Call [phone] today. Then call [phone] again."
 
 
+def test_mentions_without_any_match_are_judged_by_their_shape(spark):
+    rows = [(i, f"Call +1 (974) 555-{i:04} today, in room {i % 10} of 12.") for i in range(300)]
+    docs = spark.createDataFrame([*rows, (900, "Then call (974) 555-0007 again."), (901, "Room 7 of 12 is free.")], "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end, s.base) for s in r.spans] for r in personal.find_personal_data(docs).collect()}
+    assert found[900] == [("phone", 10, 24, False)] and not found[901]
+    assert all(len(found[i]) == 1 for i in range(300))
+
+
 def test_byte_level_ids_match_the_library_and_decode(docs, texts):
     import tiktoken
 
