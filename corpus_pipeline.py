@@ -23,9 +23,16 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every group linked by 80 % common five-word shingles."""
-    groups = similar.similar_documents(docs, percent=80, words=5)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The first document of every group linked by 80 % common five-word shingles.
+
+    Ids can be missing or repeated, so each row is told by its place in the
+    files too. Documents with an id come before those without one.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
+    keyed = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", place))
+    groups = similar.similar_documents(keyed, percent=80, words=5, id_column="_row")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return keyed.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -279,6 +279,17 @@ def test_cover_holds_every_difference():
     assert {(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.PERIOD))
 
 
+def test_near_duplicates_are_told_by_row_not_by_id(spark, tmp_path):
+    import corpus_pipeline
+
+    own = [" ".join(f"{name}{k}" for k in range(40)) for name in "abcde"]
+    rows = [(None, own[0]), (None, own[1]), (None, own[1] + " more"), (3, own[2]), (None, own[2]), (4, own[3]), (4, own[3]), (4, own[4]), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "documents"))
+    kept = corpus_pipeline.without_near_duplicates(spark, spark.read.parquet(str(tmp_path / "documents")), str(tmp_path)).collect()
+    found = sorted((r.doc_id or 0, (r.text or "").removesuffix(" more")) for r in kept)
+    assert found == [(0, ""), (0, own[0]), (0, own[1]), (3, own[2]), (4, own[3]), (4, own[4])]
+
+
 def test_pipeline_keeps_columns_and_applies_its_decisions(spark, docs, tmp_path):
     import corpus_pipeline
 
