@@ -78,8 +78,32 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def _place(words: list[str], template: list[str], start: int, coverage: float) -> tuple[float, int, int, int] | None:
+    """Worth, aligned words, first and last word of the notice that begins near ``start``, if enough of the template aligns.
+
+    A word between the aligned ones costs a quarter of what they are worth, so
+    two notices in a row are not taken for one. Windows begin narrow: template
+    words that stand twice in a window cannot anchor the alignment.
+    """
+    size, best = len(template), None
+    for slack in (0, size // 5 + 1, size, 2 * size):
+        low, high = max(0, start - slack), max(0, start + size + slack)
+        pairs = aligned(words[low:high], template)
+        if not pairs or len(pairs) / size < coverage:
+            continue
+        first, last = low + pairs[0][0], low + pairs[-1][0]
+        for cut in ((1, 0), (0, 1)):  # a stray word before or after the notice can stand in for its own
+            while (less := aligned(words[first + cut[0] : last + 1 - cut[1]], template)) and len(less) >= len(pairs):
+                first, last, pairs = first + cut[0] + less[0][0], first + cut[0] + less[-1][0], less
+        found = (len(pairs) - (last + 1 - first - len(pairs)) / 4, len(pairs), first, last)
+        best = max(best or found, found, key=lambda f: f[0])
+        if best[0] == size:
+            break
+    return best
+
+
 def notices(text: str, templates: dict[str, list[str]], coverage: float) -> list[tuple[str, float, int, int]]:
-    """Name, coverage, start and end of each template's best alignment in the text that reaches ``coverage``."""
+    """Name, coverage, start and end of every place where a template aligns with the text and reaches ``coverage``."""
     matches = list(WORD.finditer(text))
     words = [m[0].lower() for m in matches]
     places: dict[str, list[int]] = {}
@@ -87,21 +111,25 @@ def notices(text: str, templates: dict[str, list[str]], coverage: float) -> list
         places.setdefault(word, []).append(i)
     out = []
     for name, template in templates.items():
-        best = (0.0, 0, 0)
         # Enough of the template can align only near one of its rarest words here, as so many may be missing.
         missing = int(len(template) * (1 - coverage)) + 1
-        near = sorted({p for w in sorted(set(template), key=lambda w: len(places.get(w, ())))[:missing] for p in places.get(w, ())})
-        reach, done = 2 * len(template), -1
-        for place in near:
-            if place <= done:
+        rare = set(sorted(sorted(set(template)), key=lambda w: len(places.get(w, ())))[:missing])
+        near = sorted((p, p - j) for j, w in enumerate(template) if w in rare for p in places.get(w, ()))
+        found, tried, done = set(), set(), -1
+        for place, start in near:
+            if place <= done or start in tried:
                 continue
-            start, done = max(0, place - reach), place + reach // 2
-            pairs = aligned(words[start : place + 2 * reach], template)
-            if pairs and len(pairs) / len(template) > best[0]:
-                best = (len(pairs) / len(template), start + pairs[0][0], start + pairs[-1][0])
-        if best[0] >= coverage:
-            out.append((name, best[0], matches[best[1]].start(), matches[best[2]].end()))
-    return sorted(out, key=lambda f: (-f[1], -len(templates[f[0]]), f[0]))
+            tried.add(start)
+            if best := _place(words, template, start, coverage):
+                found.add(best)
+                done = best[3] if best[0] == len(template) else done
+        taken: list[tuple[int, int]] = []
+        for _, n, first, last in sorted(found, key=lambda f: (-f[0], f[2])):
+            at = bisect_left(taken, (first, last))
+            if (at == 0 or taken[at - 1][1] < first) and (at == len(taken) or last < taken[at][0]):
+                taken.insert(at, (first, last))
+                out.append((name, n / len(template), matches[first].start(), matches[last].end()))
+    return sorted(out, key=lambda f: (-f[1], -len(templates[f[0]]), f[0], f[2]))
 
 
 def license_notices(text: Column, templates: dict[str, str] | None = None, coverage: float = COVERAGE) -> Column:

@@ -247,6 +247,19 @@ def test_license_notices(spark):
     assert (found[2].license, found[2].coverage) == ("MIT", 1) and found[3].license is None and found[4].license is None
 
 
+def test_every_license_notice_is_listed():
+    templates = {name: [w.lower() for w in licenses.WORD.findall(t)] for name, t in licenses.TEMPLATES.items()}
+    mit, line = licenses.TEMPLATES["MIT-text"], licenses.TEMPLATES["MIT"]
+    reworded = mit.replace("free of charge, ", "").replace("copies of", "any copies of")
+    for notice, name in ((line, "MIT"), (mit, "MIT-text"), (reworded, "MIT-text")):
+        for between in (" ", " Then other words follow. " * 40):
+            text = f"Note. {notice}{between}{notice}{between}{notice} Thanks."
+            found = [text[a:b] for n, _, a, b in licenses.notices(text, {name: templates[name]}, licenses.COVERAGE)]
+            assert found == [notice.rstrip(".")] * 3
+    spread = mit.replace("without restriction", "as the holder of all rights in it has said in the letter of last year " * 2 + "without restriction")
+    assert len(licenses.notices(f"Note. {spread} Thanks.", {"MIT-text": templates["MIT-text"]}, licenses.COVERAGE)) == 1
+
+
 def test_repeated_bytes(docs, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
