@@ -1,7 +1,11 @@
+from dataclasses import replace
+
 import pytest
 
+from clickwell.operators import boosting
 from clickwell.operators.boosting import BoostedClickModel, best_round
 from clickwell.plans import modeling
+from clickwell.session import read_table
 from tests.helpers import compare_with_sql
 
 CASES = [
@@ -31,6 +35,23 @@ def test_patience_rule():
     assert best_round([(1, 0.5), (2, 0.5)], 10) == (1, 2)
 
 
+def test_roc_areas_use_all_labelled_rows(spark, sf0001, monkeypatch):
+    counted = []
+    exact = boosting.round_auc
+
+    def counting(gbt, rows, rounds):
+        counted.append(rows.count())
+        return exact(gbt, rows, rounds)
+
+    monkeypatch.setattr(boosting, "round_auc", counting)
+    rows = read_table(spark, sf0001, "impression_log")
+    train, val = rows.filter("pmod(hash(imp_id), 3) > 0"), rows.filter("pmod(hash(imp_id), 3) = 0")
+    recipe = replace(boosting.BOOSTED_TREES, max_iter=2)
+    model = boosting.train_click_model(train, val, recipe=recipe, fit_rows=100)
+    assert counted == [part.filter("click IN (0, 1)").count() for part in (val, train)]
+    assert model.rounds.count() == 2
+
+
 def test_predict_fails_without_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         BoostedClickModel.load(spark, str(tmp_path / "nothing"))
