@@ -53,8 +53,8 @@ def few_letters(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def odd_word_length(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Words shorter than 2 or longer than 20 bytes on average."""
-    n, size = _word_counts(data, bounds), np.diff(bounds) - _count(data, bounds, bt.SPACES)
+    """Words shorter than 2 or longer than 20 characters on average."""
+    n, size = _word_counts(data, bounds), bt.sums((data & 0xC0) != 0x80, bounds) - _count(data, bounds, bt.SPACES)
     return (size < 2 * n) | (size > 20 * n)
 
 

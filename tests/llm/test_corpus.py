@@ -167,6 +167,13 @@ def test_rule_order_does_not_change_the_verdict(docs):
     assert not both[0].exceptAll(both[1]).count()
 
 
+def test_word_length_is_judged_in_characters(spark):
+    rnd = random.Random(5)
+    rows = [(n, " ".join("".join(rnd.choice("कखगघचछजझटठडढ") for _ in range(n)) for _ in range(80))) for n in (1, 2, 8, 20, 21)]
+    found = quality.rate_documents(spark.createDataFrame(rows, "doc_id long, text string")).where("NOT base_failed").collect()
+    assert {r.doc_id: r.kept for r in found} == {2: True, 8: True, 20: True, 21: False} | {r.doc_id: False for r in found if r.doc_id == 1}
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark):
     rnd = random.Random(2)
     parts = {"aa": ["the", "ing", "tion", "wh"], "bb": ["sch", "ung", "über", "ei"]}
