@@ -254,6 +254,12 @@ def test_license_notices(spark):
     assert (found[2].license, found[2].coverage) == ("MIT", 1) and found[3].license is None and found[4].license is None
 
 
+def test_each_license_is_told_from_the_others(spark):
+    rows = [(name, f"Some words before. {notice} Some words after.") for name, notice in licenses.TEMPLATES.items()]
+    found = {r.doc_id: (r.license, r.coverage) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert found == {name: (name, 1) for name in licenses.TEMPLATES} and {"MPL-2.0", "ISC-text", "LGPL-text"} <= set(found)
+
+
 def test_every_license_notice_is_listed():
     templates = {name: [w.lower() for w in licenses.WORD.findall(t)] for name, t in licenses.TEMPLATES.items()}
     mit, line = licenses.TEMPLATES["MIT-text"], licenses.TEMPLATES["MIT"]
