@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from clickwell.llm import bytebpe, fingerprints, language, licenses, packing, personal, quality, repeats, sharding, similar
+from clickwell.llm import (bytebpe, fingerprints, language, licenses, mixing, packing, personal, quality, repeats, resampling,
+                           sharding, similar)
 from clickwell.session import read_table
 
 
@@ -77,3 +78,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without byte strings that stand earlier in the corpus."""
     found = repeats.repeated_bytes(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", *[F.col(f"repeats.{c}") for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five per cent of documents whose wording is closest to that of the table ``benchmark``."""
+    return resampling.resample_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document enter a mixture of one and a half times the corpus, with sources weighed 3, 1, 2."""
+    mix = mixing.mix_documents(read_table(spark, data_dir, "documents"), weights=(3, 1, 2))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "repetitions")
