@@ -27,9 +27,11 @@ from clickwell.llm.stored import small_batches, stored
 LETTERS = "a-zÀ-ÿ"
 COUNTED_AT_ONCE = 200_000
 #: Bytes of words in a cell; cells decide how work is spread, not what is found.
-CELL_BYTES = 500_000
+CELL_BYTES = 1_000_000
 #: Words of a sample that are read for each cell to choose its borders.
 SAMPLED_PER_CELL = 16
+#: Words that a box of the tree holds when it is not cut again.
+WORDS_PER_BOX = 32
 PAIRS_AT_ONCE = 1 << 16
 
 _LETTER_NUMBER = np.zeros(256, np.int64)
@@ -62,39 +64,38 @@ def letter_matrix(words: list[str]) -> np.ndarray:
 
 
 def letter_counts(letters: np.ndarray) -> np.ndarray:
-    """How often each of the 90 letters stands in each word."""
-    cells = np.arange(len(letters))[:, None] * 90 + _LETTER_NUMBER[letters]
-    return np.bincount(cells.ravel(), minlength=90 * len(letters)).reshape(-1, 90).astype(np.int32)
+    """How often each of the 90 letters stands in each word: a row per letter, as cuts look at one letter of many words."""
+    cells = _LETTER_NUMBER[letters] * len(letters) + np.arange(len(letters))[:, None]
+    return np.bincount(cells.ravel(), minlength=90 * len(letters)).reshape(90, -1).astype(np.min_scalar_type(letters.shape[1]))
 
 
 def best_cut(counts: np.ndarray) -> tuple[int, int] | None:
     """The letter and the count up to which words go left, for halves as equal as can be; None if all words are alike."""
-    middle = np.partition(counts, len(counts) // 2, axis=0)[len(counts) // 2]
+    middle = np.partition(counts, counts.shape[1] // 2)[:, counts.shape[1] // 2].astype(np.int64)
     limits = np.stack((middle, middle - 1))
-    left = np.stack([(counts <= limit).sum(0) for limit in limits])
-    smaller = np.minimum(left, len(counts) - left)
+    left = np.stack([(counts <= limit[:, None]).sum(1) for limit in limits])
+    smaller = np.minimum(left, counts.shape[1] - left)
     side, letter = np.unravel_index(np.argmax(smaller), smaller.shape)
     return (int(letter), int(limits[side, letter])) if smaller[side, letter] else None
 
 
 def cell_tree(counts: np.ndarray, cells: float):
     """Cuts (letter, limit, left, right) of a sample of words into about ``cells`` parts; a leaf is None."""
-    cut = best_cut(counts) if cells > 1 and len(counts) > 1 else None
+    cut = best_cut(counts) if cells > 1 and counts.shape[1] > 1 else None
     if cut is None:
         return None
-    left = counts[:, cut[0]] <= cut[1]
+    left = counts[cut[0]] <= cut[1]
     share = left.mean()
-    return (*cut, cell_tree(counts[left], cells * share), cell_tree(counts[~left], cells * (1 - share)))
+    return (*cut, cell_tree(counts[:, left], cells * share), cell_tree(counts[:, ~left], cells * (1 - share)))
 
 
-def within_reach(counts: np.ndarray, cut: tuple[int, int], more: np.ndarray, less: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def within_reach(own: np.ndarray, limit: int, more: np.ndarray, less: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For the left and the right side of a cut: which words reach it, and the edits they have left there.
 
-    ``more`` and ``less`` say whether a word can still gain and lose a letter on
-    its way to a near word. Only a word at the border can cross it.
+    ``own`` counts the letter that is cut at ``limit``. ``more`` and ``less`` say
+    whether a word can still gain and lose a letter on its way to a near word.
+    Only a word at the border can cross it.
     """
-    letter, limit = cut
-    own = counts[:, letter]
     for inside, border, gains in ((own <= limit, own == limit + 1, False), (own > limit, own == limit, True)):
         rows = np.flatnonzero(inside | (border & (more if gains else less)))
         crossed = ~inside[rows]
@@ -112,15 +113,24 @@ def reached_cells(tree, counts: np.ndarray, longer: bool) -> list[tuple[np.ndarr
         if node is None:
             out.append((rows, home))
             return
-        own = counts[rows, node[0]] <= node[1]
-        for side, (at, m, l) in enumerate(within_reach(counts[rows], node[:2], more, less)):
-            descend(node[2 + side], rows[at], m, l, home[at] & (own[at] == (side == 0)))
+        letter, limit, *sides = node
+        own = counts[letter, rows]
+        for side, (at, m, l) in enumerate(within_reach(own, limit, more, less)):
+            descend(sides[side], rows[at], m, l, home[at] & ((own[at] <= limit) == (side == 0)))
 
-    n = len(counts)
+    n = counts.shape[1]
     descend(tree, np.arange(n), np.ones(n, bool), np.full(n, not longer), np.full(n, not longer))
     return out
 
 
+def letters_used(counts: np.ndarray) -> np.ndarray:
+    """A bit for each letter that a word holds; some letters share a bit."""
+    out = np.zeros(counts.shape[1], np.uint64)
+    for letter, own in enumerate(counts):
+        out |= (own > 0).astype(np.uint64) << np.uint64(letter % 64)
+    return out
+
+
 def one_letter_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether each row of ``b`` is the row of ``a`` with one letter replaced or, where it is longer, inserted."""
     if a.shape[1] == b.shape[1]:
@@ -135,26 +145,31 @@ def near_pairs(asking: np.ndarray, stored_words: np.ndarray) -> Iterator[tuple[n
     width = stored_words.shape[1]
     longer = width > asking.shape[1]
     counts, stored_counts = letter_counts(asking), letter_counts(stored_words)
+    used, stored_used = letters_used(counts), letters_used(stored_counts)
     most_pairs = max(256, PAIRS_AT_ONCE * 8 // width)
 
     def compare(rows, words):
-        step = max(1, most_pairs // max(1, len(words)))
+        step = max(1, PAIRS_AT_ONCE // len(words))
         for start in range(0, len(rows), step):
-            some = rows[start : start + step]
-            i, j = np.repeat(some, len(words)), np.tile(words, len(some))
-            near = one_letter_apart(asking[i], stored_words[j])
-            if near.any():
-                yield i[near], j[near]
+            a, b = used[rows[start : start + step], None], stored_used[words]
+            # One edit brings in one letter at most, and takes away one at most.
+            i, j = np.nonzero((np.bitwise_count(a & ~b) <= (not longer)) & (np.bitwise_count(b & ~a) <= 1))
+            i, j = rows[start + i], words[j]
+            for at in range(0, len(i), most_pairs):
+                some, others = i[at : at + most_pairs], j[at : at + most_pairs]
+                near = one_letter_apart(asking[some], stored_words[others])
+                yield some[near], others[near]
 
     def descend(rows, more, less, words):
         if not len(rows) or not len(words):
             return
-        cut = best_cut(stored_counts[words]) if len(words) > 16 and len(rows) * len(words) > 4096 else None
+        cut = best_cut(stored_counts[:, words]) if len(words) > WORDS_PER_BOX else None
         if cut is None:
             yield from compare(rows, words)
             return
-        left = stored_counts[words, cut[0]] <= cut[1]
-        for side, (at, m, l) in zip((left, ~left), within_reach(counts[rows], cut, more, less)):
+        letter, limit = cut
+        left = stored_counts[letter, words] <= limit
+        for side, (at, m, l) in zip((left, ~left), within_reach(counts[letter, rows], limit, more, less)):
             yield from descend(rows[at], m, l, words[side])
 
     n = len(asking)
