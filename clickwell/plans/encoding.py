@@ -12,6 +12,7 @@ from clickwell.functions.hashing import split_label, uniform_draw
 from clickwell.layout import DEFAULT_ROLES, ColumnRoles
 from clickwell.operators import features
 from clickwell.operators.features import EncoderModel
+from clickwell.operators.history import click_history
 from clickwell.plans.sql_fragments import CATEGORICAL_COLS, NUMERIC_COLS, TARGET_COLS, duck_split
 from clickwell.session import read_table
 
@@ -135,6 +136,11 @@ def encoder_drift_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return _serving_support(spark, data_dir, k).select("column_name", "requests", "unseen", "unseen_share", "rare", "rare_share")
 
 
+def point_in_time_ctr_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per impression, the click history of its target-encoded categories when it was shown."""
+    return click_history(read_table(spark, data_dir, "impression_log"), DEFAULT_ROLES.target_encoded)
+
+
 def _duck_train() -> str:
     return f"(SELECT * FROM impression_log WHERE {duck_split()} = 'train')"
 
@@ -224,3 +230,15 @@ ENCODER_DRIFT_SQL = (
     "ON req.column_name = seen.column_name AND req.value = seen.value GROUP BY req.column_name) "
     "SELECT column_name, requests, unseen, unseen / requests AS unseen_share, rare, rare / requests AS rare_share FROM agg"
 )
+
+_PAST = "l.click IS NOT NULL AND l.logged_at < r.ts"
+
+POINT_IN_TIME_CTR_SQL = (
+    "WITH rows AS (SELECT DISTINCT imp_id, ts, logged_at, click, "
+    + ", ".join(f"coalesce({c}, 'MISSING') AS {c}" for c in TARGET_COLS) + " FROM impression_log), "
+    f"a AS (SELECT r.imp_id, avg(l.click) AS past FROM rows r JOIN rows l ON {_PAST} GROUP BY r.imp_id), "
+    + ", ".join(f"h{c} AS (SELECT r.imp_id, count(*) AS n, avg(l.click) AS past FROM rows r JOIN rows l ON l.{c} = r.{c} AND {_PAST} GROUP BY r.imp_id)"
+                for c in TARGET_COLS)
+    + " SELECT r.imp_id, r.click, " + ", ".join(f"coalesce(h{c}.n, 0), coalesce(h{c}.past, a.past)" for c in TARGET_COLS)
+    + " FROM rows r LEFT JOIN a USING (imp_id) " + " ".join(f"LEFT JOIN h{c} USING (imp_id)" for c in TARGET_COLS)
+)
