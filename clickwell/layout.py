@@ -21,9 +21,12 @@ MISSING_TOKEN = "MISSING"
 NUMERIC_FILL = -1
 
 
+FEATURE_GROUPS = ("numeric", "missing_flag", "count", "target")
+
+
 @dataclass(frozen=True)
 class ColumnRoles:
-    """Which columns are label, numeric, categorical and target-encoded."""
+    """Which columns are label, numeric, categorical and target-encoded, and which groups of features models use."""
 
     label: str = LABEL
     numeric: list[str] = field(default_factory=lambda: list(NUMERIC))
@@ -31,15 +34,16 @@ class ColumnRoles:
     target_encoded: list[str] = field(default_factory=lambda: list(TARGET_ENCODED))
     key: str | None = "imp_id"
     time: str | None = "ts"
+    groups: tuple[str, ...] = FEATURE_GROUPS
 
     def feature_names(self) -> list[tuple[str, str]]:
-        """The declared baseline features in order, with their group."""
+        """The declared baseline features of the chosen groups in order, with their group."""
         out = [(c, "numeric") for c in self.numeric]
         out += [(f"{c}_missing", "missing_flag") for c in self.numeric]
         out += [(f"{c}_count", "count") for c in self.categorical]
         for c in self.target_encoded:
             out += [(f"{c}_mean_ctr", "target"), (f"{c}_target_count", "target")]
-        return out
+        return [(name, group) for name, group in out if group in self.groups]
 
 
 DEFAULT_ROLES = ColumnRoles()

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clickwell.functions.ordering import add_next_values, add_sums_before
 from clickwell.operators.profiling import histogram_long
+from clickwell.session import reliable_checkpoint
 
 # Scores are clipped to [EPS, 1 - EPS] for log loss: the double epsilon, 2^-52.
 LOG_LOSS_EPS = 2.0 ** -52
@@ -255,3 +256,31 @@ def best_thresholds(tt: DataFrame, group_cols: list[str], score: str = "score")
     f1 = _ratio0(2 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("total_pos"))
     best = tt.groupBy(*group_cols).agg(F.max(F.struct(f1.alias("f1"), F.col(score).alias("threshold"))).alias("_best"))
     return best.select(*group_cols, "_best.threshold", F.col("_best.f1").alias("val_f1"))
+
+
+def compare_rankings(paired: DataFrame, group_cols: list[str], label: str = "click", control: str = "control_score", score: str = "score",
+                     z_limit: float = 1.96) -> DataFrame:
+    """Whether ``score`` ranks each group's rows significantly better than ``control`` does (DeLong's test).
+
+    A row's placement is the share of the other class that it outranks, ties
+    half. Both scores place the same rows, so the variance of the difference is
+    that of the paired placements. Rows need a 0/1 label and both scores. Areas are null
+    without both classes, the error with fewer than two rows of a class, and
+    ``z`` and ``better`` without an error above 0.
+    """
+    placed = reliable_checkpoint(paired.select(*group_cols, label, control, score))
+    for column in (control, score):
+        table = threshold_table(placed, group_cols, label, column)
+        below = (F.col("total_neg") - F.col("fp") + F.col("neg") / 2) / F.nullif("total_neg", F.lit(0))
+        above = (F.col("tp") - F.col("pos") / 2) / F.nullif("total_pos", F.lit(0))
+        placed = placed.join(table.select(*group_cols, column, below.alias(f"_below_{column}"), above.alias(f"_above_{column}")), [*group_cols, column])
+    positive = F.col(label) == 1
+    gain = F.when(positive, F.col(f"_below_{score}") - F.col(f"_below_{control}")).otherwise(F.col(f"_above_{score}") - F.col(f"_above_{control}"))
+    rows = placed.withColumn("_gain", gain).groupBy(*group_cols).agg(
+        F.count("*").alias("n"), F.count_if(positive).alias("positives"), F.avg(F.when(positive, F.col(f"_below_{control}"))).alias("control_auc"),
+        F.avg(F.when(positive, F.col(f"_below_{score}"))).alias("model_auc"),
+        *[F.var_samp(F.when(F.col(label) == value, F.col("_gain"))).alias(f"_var_{value}") for value in (0, 1)])
+    error = F.sqrt(F.col("_var_1") / F.col("positives") + F.col("_var_0") / (F.col("n") - F.col("positives")))
+    rows = rows.withColumns({"auc_diff": F.col("model_auc") - F.col("control_auc"), "std_error": F.when(F.least("positives", F.col("n") - F.col("positives")) > 1, error)})
+    z = F.when(F.col("std_error") > 0, F.col("auc_diff") / F.col("std_error"))
+    return rows.select(*group_cols, "n", "positives", "control_auc", "model_auc", "auc_diff", "std_error", z.alias("z"), (z > z_limit).alias("better"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -113,6 +114,7 @@ class EncoderModel:
                 "target_encoded": self.roles.target_encoded,
                 "key": self.roles.key,
                 "time": self.roles.time,
+                "groups": self.roles.groups,
             },
         }
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
@@ -121,6 +123,7 @@ class EncoderModel:
     def load(cls, spark: SparkSession, path: str) -> "EncoderModel":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         roles = ColumnRoles(**meta["roles"])
+        roles = replace(roles, groups=tuple(roles.groups))
         return cls(spark.read.schema(LOOKUP_SCHEMA).parquet(f"{path}/lookup"), meta["prior"], roles)
 
     # -- applying ------------------------------------------------------------------------------
@@ -168,17 +171,12 @@ class EncoderModel:
         return self.add_encodings(df, [], columns if columns is not None else self.roles.target_encoded, fallback)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Flags, imputation, counts and target statistics; input columns keep their places."""
+        """Imputed columns and the features of the roles' groups; input columns keep their places."""
         r = self.roles
-        cols = df.columns
-        out = missing_indicators(df, r.numeric)
-        out = impute_numeric(out, r.numeric)
-        out = impute_categorical(out, r.categorical)
-        out = self.add_encodings(out, r.categorical, r.target_encoded)
-        extra = [f"{c}_missing" for c in r.numeric] + [f"{c}_count" for c in r.categorical]
-        for c in r.target_encoded:
-            extra += [f"{c}_mean_ctr", f"{c}_target_count"]
-        return out.select(*cols, *extra)
+        out = missing_indicators(df, r.numeric) if "missing_flag" in r.groups else df
+        out = impute_categorical(impute_numeric(out, r.numeric), r.categorical)
+        out = self.add_encodings(out, r.categorical if "count" in r.groups else [], r.target_encoded if "target" in r.groups else [])
+        return out.select(*df.columns, *[name for name, group in r.feature_names() if group != "numeric"])
 
     def feature_names(self) -> list[str]:
         return [name for name, _ in self.roles.feature_names()]

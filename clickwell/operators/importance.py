@@ -1,8 +1,8 @@
-"""Feature importance from a stored tree-ensemble dump (one row per tree node)."""
+"""Feature importance from the nodes of tree ensembles, dumped or saved by Spark (one row per node)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 # Default importance measure per training recipe: mean gain per split for the
 # first recipe, total gain (unused declared features kept at 0) for the compact one.
@@ -10,6 +10,23 @@ DEFAULT_MEASURE = {"boosted_trees": "gain", "boosted_trees_compact": "total_gain
 LISTS_UNUSED = {"boosted_trees_compact"}
 
 
+def ensemble_nodes(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
+    """The nodes of an ensemble that Spark saved at ``path``, in the columns of a tree dump.
+
+    ``cover`` is the training weight that reached a node, ``gain`` the drop in
+    squared error that its split brings over that weight. ``feature`` is the name
+    of the split's feature, null without ``names`` and on leaves.
+    """
+    node, splits = F.col("nodeData"), F.col("nodeData.leftChild") >= 0
+    place, cover = F.when(splits, node["split"]["featureIndex"]), F.get(node["impurityStats"], F.lit(0))
+    feature = F.get(F.array(*map(F.lit, names)), place) if names else F.lit(None).cast("string")
+    return spark.read.parquet(f"{path}/data").select(
+        F.col("treeID").alias("tree"), node["id"].alias("node_id"), place.alias("feature_index"), feature.alias("feature"),
+        F.when(splits, F.get(node["split"]["leftCategoriesOrThreshold"], F.lit(0))).alias("threshold"), F.when(splits, node["gain"] * cover).alias("gain"),
+        F.when(splits, node["leftChild"]).alias("left_child"), F.when(splits, node["rightChild"]).alias("right_child"),
+        cover.alias("cover"), F.when(~splits, node["prediction"]).alias("leaf_value"))
+
+
 def split_statistics(trees: DataFrame) -> DataFrame:
     """Per (model_id, feature): split count, total and mean gain and cover."""
     splits = trees.filter(F.col("feature").isNotNull())

@@ -9,12 +9,17 @@ aggregated once (partial aggregation absorbs hot values before the shuffle).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clickwell.functions.ordering import add_sums_before
 
 HISTOGRAM_BINS = 50
 TOP_K_SALT_BUCKETS = 64
+PAIR_SUMS = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab", "low_a", "high_a", "low_b", "high_b")
 
 
 def _positions(spark, names: list[str]) -> DataFrame:
@@ -226,33 +231,60 @@ def missing_from_nulls(nulls: DataFrame, top: int = 20) -> DataFrame:
     return ranked.filter(F.col("rank") <= top)
 
 
+def pair_sums(df: DataFrame, columns: list[str], pairs: list[tuple[int, int]]) -> DataFrame:
+    """Per pair of column numbers (``a``, ``b``) over rows where both are present: ``n``, sums, and smallest and largest values.
+
+    Each task multiplies its rows as matrices, with absent values as 0, and sends one row per
+    pair. Values are taken less the column's mean, which keeps large ones exact.
+    """
+    typed = [F.col(c).cast("double") for c in columns]
+    # NaN counts as absent, like null.
+    typed = [F.when(~F.isnan(c), c) for c in typed]
+    means = np.array([m or 0.0 for m in df.agg(*[F.avg(c) for c in typed]).first()])
+    a, b = np.array(pairs).T
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(columns)
+        counts, firsts, squares, products = np.zeros((4, size, size))
+        low, high = np.full((size, size), np.inf), np.full((size, size), -np.inf)
+        for batch in batches:
+            values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns], axis=1).astype(float) - means
+            there = ~np.isnan(values)
+            x, m = np.where(there, values, 0.0), there.astype(float)
+            counts += m.T @ m
+            firsts += x.T @ m
+            squares += (x * x).T @ m
+            products += x.T @ x
+            for other in range(size):  # the range of each column where this one is present
+                rows = values[there[:, other]]
+                low[:, other] = np.fmin(low[:, other], np.fmin.reduce(rows, axis=0, initial=np.inf))
+                high[:, other] = np.fmax(high[:, other], np.fmax.reduce(rows, axis=0, initial=-np.inf))
+        sums = [counts[a, b], firsts[a, b], firsts[b, a], squares[a, b], squares[b, a], products[a, b], low[a, b], high[a, b], low[b, a], high[b, a]]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, *sums)], ["a", "b", *PAIR_SUMS])
+
+    schema = "a long, b long, " + ", ".join(f"{name} double" for name in PAIR_SUMS)
+    by_task = df.select(*[c.alias(f"c{i}") for i, c in enumerate(typed)]).mapInArrow(add_up, schema)
+    merged = {"low": F.min, "high": F.max}
+    return by_task.groupBy("a", "b").agg(*[merged.get(name.split("_")[0], F.sum)(name).alias(name) for name in PAIR_SUMS])
+
+
 def correlation_matrix(df: DataFrame, columns: list[str], against: str | None = None) -> DataFrame:
-    """Pearson r for every ordered pair of ``columns`` over rows where both are non-null.
+    """Pearson r for every ordered pair of ``columns`` over rows where both are present.
 
-    With ``against``, only pairs with that column are computed. Each row is exploded to its unordered column pairs and aggregated per
-    pair; the aggregation buffer stays small, so whole-stage code generation
-    applies, and partial aggregation leaves one row per pair and task before
-    the shuffle. r is null when fewer than two rows or either side is
-    constant; the diagonal is 1 where defined, and r(a, b) = r(b, a).
+    With ``against``, only pairs with that column are computed. r is null with
+    fewer than two rows or where either side is constant; the diagonal is 1 where
+    defined, and r(a, b) = r(b, a).
     """
-    spark = df.sparkSession
-    typed = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    pairs = [(a, columns[j]) for i, a in enumerate(columns) for j in range(i, len(columns))
-             if against in (None, a, columns[j])]
-    structs = [F.struct(F.lit(k).alias("k"), F.col(a).alias("x"), F.col(b).alias("y")) for k, (a, b) in enumerate(pairs)]
-    long = typed.select(F.explode(F.array(*structs)).alias("p")).select("p.k", "p.x", "p.y")
-    agg = long.groupBy("k").agg(
-        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("xx"), F.regr_syy("y", "x").alias("yy"),
-        F.regr_sxy("y", "x").alias("xy"))
-    names = spark.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)], "k int, col_a string, col_b string")
-    joined = names.join(agg, "k", "left")
-    n, xx, yy, xy = F.col("n"), F.col("xx"), F.col("yy"), F.col("xy")
-    defined = (n >= 2) & (xx > 0) & (yy > 0)
-    raw = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), xy / F.sqrt(xx * yy)))
-    r = F.when(defined, F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(raw))
-    upper = joined.select("col_a", "col_b", r.alias("r"))
-    lower = upper.filter(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    pairs = [(i, j) for i, a in enumerate(columns) for j, b in enumerate(columns[i:], i) if against in (None, a, b)]
+    names = F.array(*map(F.lit, columns))
+    sums = df.sparkSession.createDataFrame(pairs, "a long, b long").join(pair_sums(df, columns, pairs), ["a", "b"], "left")
+    n = F.col("n")
+    spread = lambda first, square: F.col(square) - F.col(first) * F.col(first) / n
+    varied = (n >= 2) & (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))
+    r = F.try_divide(F.col("sum_ab") - F.col("sum_a") * F.col("sum_b") / n, F.sqrt(spread("sum_a", "sum_aa") * spread("sum_b", "sum_bb")))
+    bounded = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+    upper = sums.select(names[F.col("a").cast("int")].alias("col_a"), names[F.col("b").cast("int")].alias("col_b"), F.when(varied, bounded).alias("r"))
+    lower = upper.filter(F.col("col_a") != F.col("col_b")).select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
     return upper.unionByName(lower)
 
 

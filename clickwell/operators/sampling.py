@@ -2,23 +2,32 @@
 
 Every draw is hashed from the row key (see ``clickwell.functions.hashing``),
 so results do not depend on partitioning and repeated copies of a row
-always land together. Fractions come from one global aggregate; the data
+always land together. In a table without a key each row is drawn for itself,
+equal rows too, and the result is stored. Fractions come from one global aggregate; the data
 is never ordered in a single task.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clickwell.functions.hashing import split_cuts, split_label, uniform_draw
 from clickwell.functions.ordering import add_sums_before
+from clickwell.session import reliable_checkpoint
 
 SPLITS = ("train", "val", "test")
 
 
-def row_draw(df: DataFrame, purpose: str, key: str | None, seed: int) -> Column:
-    """The draw of each row by its key or, for a table without one, by all its values: equal rows then share a draw."""
-    return uniform_draw(purpose, F.xxhash64(*[df[c] for c in df.columns]) if key is None else key, seed)
+def row_draw(purpose: str, key: str | None, seed: int) -> Column:
+    """The draw of each row by its key or, in a table without one, a draw of its own that changes when it is computed again."""
+    return F.rand(zlib.crc32(f"{purpose}:{seed}".encode())) if key is None else uniform_draw(purpose, key, seed)
+
+
+def _lasting(drawn: DataFrame, key: str | None) -> DataFrame:
+    """Rows drawn without a key are stored, so that every reader sees the same."""
+    return reliable_checkpoint(drawn) if key is None else drawn
 
 
 def sample_uniform(df: DataFrame, n: int, key: str | None = "imp_id", seed: int = 42, purpose: str = "sample") -> DataFrame:
@@ -28,7 +37,7 @@ def sample_uniform(df: DataFrame, n: int, key: str | None = "imp_id", seed: int
         F.when(F.col("N") > 0, F.least(F.lit(1.0), F.lit(float(n)) / F.col("N"))).otherwise(F.lit(0.0))
     )
     # A scalar subquery: one value computed once, then a plain filter on the scan.
-    return df.filter(row_draw(df, purpose, key, seed) < frac.scalar())
+    return _lasting(df.filter(row_draw(purpose, key, seed) < frac.scalar()), key)
 
 
 def stratified_fractions(df: DataFrame, n: int, label: str = "click") -> DataFrame:
@@ -49,16 +58,15 @@ def sample_stratified(df: DataFrame, n: int, label: str = "click", key: str | No
                       purpose: str = "sample") -> DataFrame:
     """About ``n`` rows keeping the click rate; rows with a null or other label are never kept."""
     fr = stratified_fractions(df, n, label)
-    u = row_draw(df, purpose, key, seed)
-    keep = (F.when(F.col(label) == 1, u < fr.select("frac_pos").scalar())
-            .when(F.col(label) == 0, u < fr.select("frac_neg").scalar()).otherwise(False))
-    return df.filter(keep)
+    share = F.when(F.col(label) == 1, fr.select("frac_pos").scalar()).when(F.col(label) == 0, fr.select("frac_neg").scalar()).otherwise(0.0)
+    return _lasting(df.filter(row_draw(purpose, key, seed) < share), key)
 
 
 def split_random(df: DataFrame, key: str | None = "imp_id", test_size: float = 0.2, val_size: float = 0.1,
                  seed: int = 42, col: str = "split") -> DataFrame:
     """Add ``split``: test first, then validation from the remainder (72/8/20 in expectation)."""
-    return df.withColumn(col, split_label(row_draw(df, "split", key, seed), test_size, val_size))
+    drawn = df.withColumn("_u", row_draw("split", key, seed))  # a column, so that all cuts see one draw
+    return _lasting(drawn.withColumn(col, split_label(F.col("_u"), test_size, val_size)).drop("_u"), key)
 
 
 def split_stratified(df: DataFrame, label: str = "click", key: str | None = "imp_id", test_size: float = 0.2,

@@ -116,6 +116,13 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def ab_test_models_job(spark: SparkSession, data_dir: str, control: int = 1) -> DataFrame:
+    """Whether each model ranks the test impressions that it shares with the control model significantly better."""
+    test = scores(spark, data_dir).filter(F.col("dataset") == "test").select("model_id", "imp_id", "click", "score")
+    own = test.filter(F.col("model_id") == control).select("imp_id", "click", F.col("score").alias("control_score"))
+    return ev.compare_rankings(test.filter(F.col("model_id") != control).join(own, ["imp_id", "click"]), ["model_id"])
+
+
 def calibration_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score against observed click rate in score deciles, per model and dataset."""
     return ev.calibration_table(ev.threshold_table(scores(spark, data_dir), GROUP), GROUP)
@@ -358,6 +365,23 @@ declared AS (
   UNION ALL SELECT column_name || '_target_count' FROM column_roles WHERE target_encoded)
 """
 
+AB_TEST_MODELS_SQL = f"""
+WITH t AS (SELECT * FROM {_CLEAN} WHERE dataset = 'test'),
+p AS (SELECT m.model_id, m.imp_id, m.click, c.score AS c, m.score AS m
+      FROM t m JOIN t c ON c.model_id = 1 AND m.model_id <> 1 AND m.imp_id = c.imp_id AND m.click = c.click),
+w AS (SELECT a.model_id, a.imp_id AS pos, b.imp_id AS neg, CASE WHEN a.c > b.c THEN 1.0 WHEN a.c = b.c THEN 0.5 ELSE 0.0 END AS wc,
+             CASE WHEN a.m > b.m THEN 1.0 WHEN a.m = b.m THEN 0.5 ELSE 0.0 END AS wm
+      FROM p a JOIN p b ON a.model_id = b.model_id AND a.click = 1 AND b.click = 0),
+areas AS (SELECT model_id, avg(CAST(wc AS DOUBLE)) AS control_auc, avg(CAST(wm AS DOUBLE)) AS model_auc FROM w GROUP BY 1),
+d AS (SELECT model_id, var_samp(x) AS v, count(*) AS n FROM (SELECT model_id, avg(CAST(wm - wc AS DOUBLE)) AS x FROM w GROUP BY model_id, pos) GROUP BY 1),
+e AS (SELECT model_id, var_samp(x) AS v, count(*) AS n FROM (SELECT model_id, avg(CAST(wm - wc AS DOUBLE)) AS x FROM w GROUP BY model_id, neg) GROUP BY 1),
+s AS (SELECT model_id, nullif(sqrt(d.v / d.n + e.v / e.n), 0) AS se, sqrt(d.v / d.n + e.v / e.n) AS std_error FROM d JOIN e USING (model_id))
+SELECT k.model_id, k.n, k.positives, control_auc, model_auc, model_auc - control_auc AS auc_diff, std_error,
+       (model_auc - control_auc) / se AS z, (model_auc - control_auc) / se > 1.96 AS better
+FROM (SELECT model_id, count(*) AS n, count(*) FILTER (WHERE click = 1) AS positives FROM p GROUP BY 1) k
+LEFT JOIN areas USING (model_id) LEFT JOIN s USING (model_id)
+"""
+
 FEATURE_IMPORTANCE_SQL = f"""
 WITH {_DECLARED.strip()},
 st AS (SELECT model_id, feature, count(*) AS weight, sum(coalesce(gain, 0)) AS total_gain,

@@ -181,6 +181,16 @@ def materialize_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample.select(*log.columns)
 
 
+def prepare_unkeyed_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored stratified sample of a log without ids or times, each row with its split; equal rows are drawn apart."""
+    columns = [DEFAULT_ROLES.label, *DEFAULT_ROLES.numeric, *DEFAULT_ROLES.categorical]
+    log = read_table(spark, data_dir, "impression_log").select(*columns)
+    out = job_dir(spark, "prepare_unkeyed_log", data_dir)
+    sample = stored_or_build(spark, f"{out}/sample", lambda: sampling.split_random(
+        sampling.sample_stratified(log, STRATIFIED_SAMPLE_SIZE, key=None), key=None))
+    return sample.select(*columns, "split")
+
+
 def _duck_parse(src: str) -> str:
     ints = ["click", *DEFAULT_ROLES.numeric]
     cols = []

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickwell.layout import feature_groups_frame, roles_from_table
+from clickwell.layout import FEATURE_GROUPS, feature_groups_frame, roles_from_table
 from clickwell.operators import boosting, evaluation as ev
-from clickwell.operators.boosting import BoostedClickModel, Recipe
+from clickwell.operators.boosting import BoostedClickModel, Recipe, TrainingData
 from clickwell.operators.features import EncoderModel
 from clickwell.plans.encoding import with_split
-from clickwell.session import job_dir, read_table
+from clickwell.plans.ingest import unique_lines
+from clickwell.session import job_dir, read_table, reliable_checkpoint
+from clickwell.sources import raw_log
 from clickwell.sources.tables import write_csv, write_json
 
 
+#: The name that a model chosen by search is stored under.
+TUNED = "boosted_trees_tuned"
+
+
 def _roles(spark: SparkSession, data_dir: str):
     return roles_from_table(read_table(spark, data_dir, "column_roles"))
 
@@ -28,15 +35,16 @@ def model_path(spark: SparkSession, data_dir: str, recipe: str) -> str:
     return job_dir(spark, f"models/{recipe}", data_dir)
 
 
-def fit_and_store(spark: SparkSession, data_dir: str, recipe: Recipe = boosting.BOOSTED_TREES) -> BoostedClickModel:
-    """Split, fit encoders and ensemble on train, choose the round on val, save the bundle."""
+def training_data(spark: SparkSession, data_dir: str) -> TrainingData:
+    """Encoders fitted on the training split, and the encoded rows of train and val."""
     log = _split_log(spark, data_dir)
-    roles = _roles(spark, data_dir)
-    train = log.filter(F.col("split") == "train").drop("split")
-    val = log.filter(F.col("split") == "val").drop("split")
-    model = boosting.train_click_model(train, val, roles, recipe)
-    path = model_path(spark, data_dir, recipe.name)
-    model.save(path)
+    return TrainingData.encode(*[log.filter(F.col("split") == part).drop("split") for part in ("train", "val")], _roles(spark, data_dir))
+
+
+def fit_and_store(spark: SparkSession, data_dir: str, recipe: Recipe = boosting.BOOSTED_TREES, train_areas: bool = False) -> BoostedClickModel:
+    """Split, fit encoders and ensemble on train, choose the round on val, save the bundle."""
+    model = boosting.fit_rounds(training_data(spark, data_dir), recipe, train_areas=train_areas)
+    model.save(model_path(spark, data_dir, recipe.name))
     return model
 
 
@@ -93,8 +101,71 @@ def train_boosted_compact_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_stopping_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-round train and validation ROC area, with the best round marked."""
-    return stored_model(spark, data_dir).rounds.orderBy("round")
+    """Per-round train and validation ROC area, with the best round marked.
+
+    Other jobs store their model without the areas on training rows, so it is fitted again then.
+    """
+    model = stored_model(spark, data_dir)
+    if not model.rounds.where("train_auc IS NOT NULL").head(1):
+        model = fit_and_store(spark, data_dir, train_areas=True)
+    return model.rounds.orderBy("round")
+
+
+#: Feature sets to compare: the groups that each leaves out.
+FEATURE_SETS = {"all": (), "no_numerical": ("numeric", "missing_flag"), "no_count": ("count",), "no_target": ("target",)}
+
+
+def _roc_area(rows: DataFrame) -> dict:
+    """Rows, positives and ROC area of labelled scores."""
+    found = ev.auc_from_thresholds(ev.threshold_table(rows, [], "label", "score"), []).first()
+    positives, negatives, area = (found["positives"], found["negatives"], found["auc_roc"]) if found else (0, 0, None)
+    return {"n": positives + negatives, "positives": positives, "auc_roc": area}
+
+
+def compare_feature_groups_job(spark: SparkSession, data_dir: str, recipe: Recipe = boosting.BOOSTED_TREES) -> DataFrame:
+    """Test ROC area of the click model with each group of features left out, beside the model with all of them."""
+    data = training_data(spark, data_dir)
+    test = boosting.labelled_features(data.encoder, _test_rows(spark, data_dir))
+    sets = {name: tuple(g for g in FEATURE_GROUPS if g not in left_out) for name, left_out in FEATURE_SETS.items()}
+    models = boosting.fit_side_by_side([(data.only(groups), recipe) for groups in sets.values()])
+    found = {name: _roc_area(model.score_features(data.sliced(test, groups))) for (name, groups), model in zip(sets.items(), models)}
+    whole = found["all"]["auc_roc"]
+    rows = [(name, len(model.feature_names()), *r.values(), None if whole is None else whole - r["auc_roc"])
+            for (name, r), model in zip(found.items(), models)]
+    return spark.createDataFrame(rows, "feature_set string, num_features int, n bigint, positives bigint, auc_roc double, auc_drop double")
+
+
+def tune_boosted_model_job(spark: SparkSession, data_dir: str, depths: tuple[int, ...] = (4, 6), rates: tuple[float, ...] = (0.05, 0.1),
+                           recipe: Recipe = boosting.BOOSTED_TREES) -> DataFrame:
+    """Fit every pair of depth and learning rate, choose by validation ROC area, save the chosen model and report its test area."""
+    data = training_data(spark, data_dir)
+    recipes = [replace(recipe, name=TUNED, max_depth=depth, step_size=rate) for depth in sorted(depths) for rate in sorted(rates)]
+    models = boosting.fit_side_by_side([(data, r) for r in recipes])
+    areas = [model.rounds.where("is_best").first()["val_auc"] for model in models]
+    # The first of equal areas has the smaller depth, then the smaller rate.
+    chosen = max(range(len(models)), key=lambda i: (-1 if areas[i] is None else areas[i], -i))
+    models[chosen].save(model_path(spark, data_dir, TUNED))
+    test = boosting.labelled_features(data.encoder, _test_rows(spark, data_dir))
+    area = _roc_area(models[chosen].score_features(test))["auc_roc"]
+    rows = [(r.max_depth, r.step_size, model.best, val_auc, i == chosen, area if i == chosen else None)
+            for i, (r, model, val_auc) in enumerate(zip(recipes, models, areas))]
+    return spark.createDataFrame(rows, "max_depth int, learning_rate double, best_round int, val_auc double, chosen boolean, test_auc double")
+
+
+def trained_model_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split count, gain and cover of every feature that the stored click model uses."""
+    measures = stored_model(spark, data_dir).split_importance()
+    return measures.select("feature", "weight", "gain", "total_gain", "cover", "total_cover", "rank")
+
+
+def evaluate_new_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score newly delivered labelled log lines with the stored click model and evaluate all of them as one table."""
+    model = stored_model(spark, data_dir)
+    lines = raw_log.parse_lines(unique_lines(read_table(spark, data_dir, "raw_log_lines")), "line", ["file_name", "line_no"])
+    label = model.roles.label
+    scored = reliable_checkpoint(model.score(lines.where(F.col(label).isin(0, 1))).select(label, "score"))
+    record = ev.evaluate(scored, [], label).withColumn("positives", F.col("tp") + F.col("fn"))
+    return record.select("n", "positives", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "auc_roc", "auc_pr", "log_loss")
 
 
 def predict_proba_job(spark: SparkSession, data_dir: str) -> DataFrame:

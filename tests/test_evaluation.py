@@ -20,6 +20,7 @@ CASES = [
     (evaluation.evaluate_job, evaluation.EVALUATE_SQL),
     (evaluation.evaluate_by_segment_job, evaluation.EVALUATE_BY_SEGMENT_SQL),
     (evaluation.compare_models_job, evaluation.COMPARE_MODELS_SQL),
+    (evaluation.ab_test_models_job, evaluation.AB_TEST_MODELS_SQL),
     (evaluation.calibration_table_job, evaluation.CALIBRATION_TABLE_SQL),
     (evaluation.tune_decision_threshold_job, evaluation.TUNE_DECISION_THRESHOLD_SQL),
     (evaluation.predict_label_job, evaluation.PREDICT_LABEL_SQL),
@@ -75,8 +76,19 @@ def test_degenerate_groups(spark):
     df = spark.createDataFrame([(1, "t", 1, 0.0), (1, "t", 1, 1.0)], "model_id int, dataset string, click int, score double")
     rec = ev.evaluate(df, ["model_id", "dataset"]).collect()[0]
     assert rec["auc_roc"] is None
-    assert rec["precision"] == 1.0 or rec["precision"] == 0.0
+    assert rec["precision"] == 1.0
     assert math.isfinite(rec["log_loss"])
     none_pred = spark.createDataFrame([(1, "t", 1, 0.1), (1, "t", 0, 0.2)], "model_id int, dataset string, click int, score double")
     rec = ev.evaluate(none_pred, ["model_id", "dataset"]).collect()[0]
     assert rec["precision"] == 0.0 and rec["f1"] == 0.0
+
+
+def test_rankings_compared_by_hand(spark):
+    """Two clicks and two others; the control ties one pair, the model ranks all pairs right."""
+    rows = [(1, 1, 0.9, 0.8), (1, 1, 0.5, 0.7), (1, 0, 0.5, 0.2), (1, 0, 0.1, 0.1), (2, 1, 0.5, 0.6), (2, 1, 0.4, 0.1), (3, 1, 0.3, 0.2), (3, 0, 0.3, 0.2)]
+    found = {r[0]: list(r[1:]) for r in ev.compare_rankings(spark.createDataFrame(rows, "m int, click int, control_score double, score double"), ["m"]).collect()}
+    # Placements gain 0 and 1/4 for the clicks, 1/4 and 0 for the others: each variance is 1/32.
+    error = math.sqrt(2 * (1 / 32) / 2)
+    assert found[1] == [4, 2, 0.875, 1.0, 0.125, pytest.approx(error), pytest.approx(0.125 / error), False]
+    assert found[2] == [2, 2, None, None, None, None, None, None]
+    assert found[3] == [2, 1, 0.5, 0.5, 0.0, None, None, None]

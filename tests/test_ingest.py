@@ -47,3 +47,12 @@ def test_edge_fields(spark):
     assert (r["C1"], r["C2"], r["C3"], r["C4"], r["C26"]) == ("a", None, " ", "NULL", "c")
     assert rows[2]["I2"] == 2 and rows[2]["I3"] is None and rows[2]["C26"] is None
     assert rows[3]["C26"] == "z"
+
+
+def test_unkeyed_log_keeps_every_labelled_row(spark, odd):
+    found = ingest.prepare_unkeyed_log_job(spark, odd)
+    log = spark.read.parquet(f"{odd}/impression_log.parquet").select(found.columns[:-1])
+    wanted = log.where("click IN (0, 1)")
+    assert not found.drop("split").exceptAll(wanted).count() and found.count() == wanted.count()
+    assert {r[0] for r in found.select("split").distinct().collect()} <= {"train", "val", "test"}
+    assert sorted(map(str, found.collect())) == sorted(map(str, ingest.prepare_unkeyed_log_job(spark, odd).collect()))

@@ -47,7 +47,7 @@ def test_roc_areas_use_all_labelled_rows(spark, sf0001, monkeypatch):
     rows = read_table(spark, sf0001, "impression_log")
     train, val = rows.filter("pmod(hash(imp_id), 3) > 0"), rows.filter("pmod(hash(imp_id), 3) = 0")
     recipe = replace(boosting.BOOSTED_TREES, max_iter=2)
-    model = boosting.train_click_model(train, val, recipe=recipe, fit_rows=100)
+    model = boosting.train_click_model(train, val, recipe=recipe, fit_rows=100, train_areas=True)
     assert counted == [part.filter("click IN (0, 1)").count() for part in (val, train)]
     assert model.rounds.count() == 2
 

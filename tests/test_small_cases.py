@@ -10,7 +10,7 @@ from clickwell.layout import ColumnRoles
 from clickwell.operators import sampling
 from clickwell.operators.evaluation import approx_auc_roc, evaluate
 from clickwell.operators.features import EncoderModel, missing_indicators
-from clickwell.operators.profiling import label_distribution
+from clickwell.operators.profiling import correlation_matrix, label_distribution
 from clickwell.operators.sampling import sample_stratified, sample_uniform, split_random
 
 ROLES = ColumnRoles(label="click", numeric=["I1", "I2", "I3"], categorical=["C1", "C2", "C3", "C4", "C5"],
@@ -167,3 +167,25 @@ def test_a_delivery_day_is_a_range_the_scan_can_use(spark, sf0001):
     log = spark.read.parquet(f"{sf0001}/impression_log.parquet")
     plan = log.where(on_utc_day("logged_at", datetime.date(2026, 11, 3)))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(logged_at" in plan and "LessThan(logged_at" in plan
+
+
+def test_rows_without_a_key_are_drawn_apart(spark):
+    same = spark.range(2000).select((F.col("id") % 2).cast("int").alias("click"), F.lit("x").alias("C1"))
+    for sample in (sample_uniform(same, 1000, key=None), sample_stratified(same, 1000, key=None)):
+        assert 850 < (n := sample.count()) < 1150 and n == sample.count()
+    split = split_random(same, key=None)
+    parts = {r[0]: r[1] for r in split.groupBy("split").count().collect()}
+    assert abs(parts["test"] - 400) < 90 and abs(parts["val"] - 160) < 62 and sum(parts.values()) == 2000
+    assert not split.exceptAll(split).count()
+
+
+def test_correlation_with_nulls_by_hand(spark):
+    rows = [(1, 2.0, 7, 5, None), (2, None, 7, 5, None), (3, 1.0, 7, None, 1), (None, 9.0, 7, 6, None), (4, 6.0, 7, 5, None)]
+    df = spark.createDataFrame(rows, "a int, b double, c int, d int, e int").repartition(3)
+    found = {(r.col_a, r.col_b): r.r for r in correlation_matrix(df, list("abcde")).collect()}
+    assert len(found) == 25
+    # a and b share the rows (1, 2), (3, 1), (4, 6): sums of squares 14/3 and 14, of products 5.
+    assert found["a", "b"] == found["b", "a"] == pytest.approx(5 / (14 / 3 * 14) ** 0.5)
+    assert found["a", "a"] == found["b", "b"] == found["d", "d"] == 1
+    # d varies, but not in the rows that a has too.
+    assert all(found[pair] is None for pair in [("a", "c"), ("c", "c"), ("a", "d"), ("e", "e"), ("a", "e")])
