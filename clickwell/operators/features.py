@@ -23,6 +23,10 @@ from clickwell.session import checkpoint_dir, reliable_checkpoint
 # such as "01" from being read back as numbers.
 LOOKUP_SCHEMA = "value string, count bigint, target_count bigint, click_sum bigint, column_name string"
 
+#: A column with more values than this is not sent to every task whole, but only its values above this share of rows.
+MOST_SENT_VALUES = 200_000
+FREQUENT_SHARE = 0.0005
+
 
 def _is_missing(c: str, dtype: str) -> Column:
     col = F.col(c)
@@ -79,6 +83,7 @@ class EncoderModel:
         self.lookup = lookup
         self.prior = prior
         self.roles = roles
+        self._sizes: dict[str, tuple[int, int]] | None = None
 
     # -- fitting -------------------------------------------------------------------------------
     @classmethod
@@ -127,13 +132,42 @@ class EncoderModel:
         return cls(spark.read.schema(LOOKUP_SCHEMA).parquet(f"{path}/lookup"), meta["prior"], roles)
 
     # -- applying ------------------------------------------------------------------------------
-    def _lookup_for(self, c: str, cols: list[str]) -> DataFrame:
-        return self.lookup.filter(F.col("column_name") == c).select(F.col("value").alias(c), *cols)
+    def _values(self) -> dict[str, tuple[int, int]]:
+        """Distinct values and training rows of each column."""
+        if self._sizes is None:
+            sizes = self.lookup.groupBy("column_name").agg(F.count("*"), F.sum("count")).collect()
+            self._sizes = {name: (values, rows) for name, values, rows in sizes}
+        return self._sizes
+
+    def _with_statistics(self, df: DataFrame, fields: dict[str, list[str]]) -> DataFrame:
+        """Add ``_stats_<c>``: the lookup's ``fields[c]`` for the value of each column ``c``, null where it is unseen.
+
+        A column of few values is joined as it is, which Spark does by sending them to
+        every task. Of a column of many, only frequent values are sent, at most
+        ``1 / FREQUENT_SHARE``. The rows' other values are looked up in one join for
+        all such columns, in long form, so wide rows move once and not once per column.
+        """
+        large = [c for c in fields if self._values().get(c, (0, 0))[0] > MOST_SENT_VALUES]
+        out = reliable_checkpoint(df.withColumn("_row", F.monotonically_increasing_id())) if large else df
+        for c, wanted in fields.items():
+            own = self.lookup.filter(F.col("column_name") == c)
+            if c in large:
+                own = F.broadcast(own.filter(F.col("count") >= self._values()[c][1] * FREQUENT_SHARE))
+            own = own.select(F.col("value").alias("_value"), F.struct(*wanted).alias(f"_stats_{c}"))
+            out = out.join(own, F.col(c) == F.col("_value"), "left").drop("_value")
+        if not large:
+            return out
+        unknown = [F.when(F.col(f"_stats_{c}").isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) for c in large]
+        rare = out.select("_row", F.explode(F.array_compact(F.array(*unknown))).alias("_v")).select("_row", "_v.*")
+        found = rare.join(self.lookup, ["column_name", "value"]).groupBy("_row").agg(
+            *[F.max(F.when(F.col("column_name") == c, F.struct(*fields[c]))).alias(f"_rare_{c}") for c in large])
+        out = out.join(found, "_row", "left").withColumns({f"_stats_{c}": F.coalesce(f"_stats_{c}", f"_rare_{c}") for c in large})
+        return out.drop("_row", *[f"_rare_{c}" for c in large])
 
     def add_encodings(self, df: DataFrame, count_columns: list[str], target_columns: list[str],
                       fallback: float | str | None = None) -> DataFrame:
         """Add ``<c>_count`` for ``count_columns`` and ``<c>_mean_ctr``, ``<c>_target_count`` for
-        ``target_columns``, with one lookup join per column. ``df`` is already imputed.
+        ``target_columns``. ``df`` is already imputed.
 
         Unseen values get count 0; unseen or unlabelled values get the prior and
         target count 0. ``fallback`` replaces the stored training prior: a
@@ -144,22 +178,19 @@ class EncoderModel:
             prior = df.agg(F.avg(F.col(self.roles.label).cast("double"))).scalar()
         else:
             prior = F.lit(self.prior if fallback is None else fallback).cast("double")
-        out = df
-        ordered = list(dict.fromkeys([*count_columns, *target_columns]))
+        ordered = dict.fromkeys([*count_columns, *target_columns])
+        fields = {c: ["count"] * (c in count_columns) + ["target_count", "click_sum"] * (c in target_columns) for c in ordered}
+        out = self._with_statistics(df, fields)
+        new = {}
         for c in ordered:
-            want_count, want_target = c in count_columns, c in target_columns
-            cols = ([F.col("count").alias("_n")] if want_count else []) + (
-                [F.col("target_count").alias("_tc"), F.col("click_sum").alias("_cs")] if want_target else [])
-            out = out.join(self._lookup_for(c, cols), c, "left")
-            new_cols = {}
-            if want_count:
-                new_cols[f"{c}_count"] = F.coalesce(F.col("_n"), F.lit(0).cast("long"))
-            if want_target:
-                tc = F.coalesce(F.col("_tc"), F.lit(0).cast("long"))
-                new_cols[f"{c}_mean_ctr"] = F.when(tc > 0, F.col("_cs") / tc).otherwise(prior)
-                new_cols[f"{c}_target_count"] = tc
-            out = out.withColumns(new_cols).drop("_n", "_tc", "_cs")
-        return out
+            found = F.col(f"_stats_{c}")
+            if c in count_columns:
+                new[f"{c}_count"] = F.coalesce(found["count"], F.lit(0).cast("long"))
+            if c in target_columns:
+                labelled = F.coalesce(found["target_count"], F.lit(0).cast("long"))
+                new[f"{c}_mean_ctr"] = F.when(labelled > 0, found["click_sum"] / labelled).otherwise(prior)
+                new[f"{c}_target_count"] = labelled
+        return out.withColumns(new).drop(*[f"_stats_{c}" for c in ordered])
 
     def add_counts(self, df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         """Add ``<c>_count`` (training rows with the value; 0 when unseen). ``df`` is already imputed."""

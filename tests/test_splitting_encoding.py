@@ -1,5 +1,6 @@
 import pytest
 
+from clickwell.operators import features
 from clickwell.plans import encoding, splitting
 from tests.helpers import compare_with_sql
 
@@ -28,3 +29,14 @@ CASES = [
 def test_job_matches_sql(spark, job, sql, which, request):
     data_dir = request.getfixturevalue(which)
     compare_with_sql(job(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_columns_of_many_values_move_rows_once(spark, which, request, monkeypatch):
+    data_dir = request.getfixturevalue(which)
+    monkeypatch.setattr(features, "MOST_SENT_VALUES", 20)
+    monkeypatch.setattr(features, "FREQUENT_SHARE", 0.05)
+    compare_with_sql(encoding.count_encode_apply_job(spark, data_dir), encoding.COUNT_ENCODE_APPLY_SQL, data_dir)
+    compare_with_sql(encoding.heldout_category_stats_job(spark, data_dir), encoding.HELDOUT_CATEGORY_STATS_SQL, data_dir)
+    plan = encoding.count_encode_apply_job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") + plan.count("ShuffledHashJoin") <= 2
