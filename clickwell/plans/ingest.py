@@ -9,6 +9,7 @@ from clickwell.layout import DEFAULT_ROLES, MISSING_TOKEN
 from clickwell.operators import profiling, sampling
 from clickwell.session import job_dir, path_has_data, read_table
 from clickwell.sources import raw_log
+from clickwell.sources.keyed import add_delivery, keyed_table, new_rows
 from clickwell.sources.tables import stored_or_build
 
 STRATIFIED_SAMPLE_SIZE = 1_000_000
@@ -66,16 +67,8 @@ def merge_impressions(spark: SparkSession, store: str, batch: DataFrame, deliver
     that no other delivery had stored; merging a delivery rewrites only its
     own folder with the same rows, so repeating a merge changes nothing.
     """
-    unique = batch.dropDuplicates([key])
-    if path_has_data(spark, store):
-        others = spark.read.parquet(store).filter(F.col("delivery").cast("string") != F.lit(delivery)).select(key)
-        new = unique.join(others, key, "left_anti")
-    else:
-        new = unique
-    folder = f"{store}/delivery={delivery}"
-    new.write.mode("overwrite").parquet(folder)
+    added = add_delivery(batch, store, [key], "delivery", delivery).count()
     counts = batch.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")).first()
-    added = spark.read.parquet(folder).count()
     return {"rows": counts["rows"], "distinct_keys": counts["keys"], "new_keys": added,
             "repeated": counts["rows"] - added}
 
@@ -128,20 +121,18 @@ def refresh_category_statistics(spark: SparkSession, state: str, batch: DataFram
 
     State is versioned: version k+1 writes the batch's rows whose key no
     earlier version holds, then the merged statistics. A version counts only
-    once its statistics are complete, so a failed or repeated run recomputes
-    the same version.
+    once its statistics are complete, so a failed run recomputes the same
+    version. A delivery without new keys adds none.
     """
     rows_root, stats_root = f"{state}/rows", f"{state}/stats"
     done = _versions(spark, stats_root)
     current = done[-1] if done else 0
     nxt = current + 1
-    unique = batch.select(key, label, *categorical).dropDuplicates([key])
-    if current:
-        seen = spark.read.parquet(rows_root).filter(F.col("version") <= current).select(key)
-        unique = unique.join(seen, key, "left_anti")
+    rows, counted = batch.select(key, label, *categorical), F.col("version") <= current
+    if current and not new_rows(rows, *keyed_table(spark, rows_root, rows, [key], "version", "bigint"), [key], counted).head(1):
+        return current
     # The version's new rows are stored once; its statistics are computed from the stored copy.
-    unique.write.mode("overwrite").parquet(f"{rows_root}/version={nxt}")
-    delta = category_deltas(spark.read.parquet(f"{rows_root}/version={nxt}"), categorical, label)
+    delta = category_deltas(add_delivery(rows, rows_root, [key], "version", nxt, counted), categorical, label)
     if current:
         old = spark.read.parquet(f"{stats_root}/version={current}")
         merged = old.unionByName(delta).groupBy("column_name", "value").agg(

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickwell.session import path_has_data
+from clickwell.sources.keyed import add_delivery
 
 
 def file_stream(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
@@ -35,14 +36,7 @@ def append_new_keys(batch: DataFrame, batch_id: int, store: str, keys: list[str]
 
     Copies of a key inside the batch are reduced to one row first.
     """
-    spark = batch.sparkSession
-    unique = batch.dropDuplicates(keys)
-    if path_has_data(spark, store):
-        earlier = spark.read.parquet(store).filter(F.col("batch_id") < batch_id).select(*keys)
-        unique = unique.join(earlier, keys, "left_anti")
-    folder = batch_folder(store, batch_id)
-    unique.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    return add_delivery(batch, store, keys, "batch_id", batch_id, F.col("batch_id") < batch_id)
 
 
 def read_batches(spark: SparkSession, store: str, schema: str | StructType | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 import pytest
 
 from clickwell.plans import ingest
+from clickwell.session import job_dir
 from clickwell.sources import raw_log
 from tests.helpers import compare_with_sql, spark_rows
 
@@ -26,8 +27,10 @@ def test_rerunning_jobs_changes_nothing(spark, sf0001):
     second = sorted(spark_rows(ingest.upsert_impressions_job(spark, sf0001)), key=repr)
     assert first == second
     a = sorted(spark_rows(ingest.refresh_category_statistics_job(spark, sf0001)), key=repr)
+    state = f"{job_dir(spark, 'refresh_category_statistics', sf0001)}/stats"
+    versions = ingest._versions(spark, state)
     b = sorted(spark_rows(ingest.refresh_category_statistics_job(spark, sf0001)), key=repr)
-    assert a == b
+    assert a == b and ingest._versions(spark, state) == versions
 
 
 def test_edge_fields(spark):

@@ -1,6 +1,7 @@
 
 import pytest
 
+from clickwell.sources.keyed import add_delivery, keyed_table, new_rows
 from clickwell.sources import raw_log
 from clickwell.sources.tables import stored_or_build, write_parquet
 
@@ -45,3 +46,27 @@ def test_stored_table_is_reused(spark, tmp_path):
     stored_or_build(spark, path, build)
     stored_or_build(spark, path, build)
     assert len(calls) == 1
+
+
+def test_deliveries_meet_stored_keys_in_their_buckets(spark, tmp_path):
+    store = str(tmp_path / "store")
+    day = lambda first, last: spark.range(first, last).selectExpr("id", "id % 7 AS x", "'a' AS `odd name`")
+    assert add_delivery(day(0, 5000).union(day(0, 10)), store, ["id"], "day", "2026-11-02").count() == 5000
+    assert add_delivery(day(4000, 6000), store, ["id"], "day", "2026-11-03").count() == 1000
+    assert add_delivery(day(4000, 6000), store, ["id"], "day", "2026-11-03").count() == 1000
+    assert add_delivery(day(0, 6000), store, ["id"], "day", "2026-11-04").count() == 0
+    assert spark.read.parquet(store).select("id").distinct().count() == spark.read.parquet(store).count() == 6000
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")  # a later session with other settings
+    try:
+        batch = day(5000, 7000)
+        table = keyed_table(spark, store, batch, ["id"], "day", "string")
+        new = new_rows(batch, *table, ["id"], "day <> 'x'")
+        assert table[1] == int(partitions) and new.count() == 1000
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert plan.split("Initial Plan")[-1].count("Exchange") == 1, plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
