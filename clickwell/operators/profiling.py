@@ -19,6 +19,9 @@ from clickwell.functions.ordering import add_sums_before
 
 HISTOGRAM_BINS = 50
 TOP_K_SALT_BUCKETS = 64
+#: Items that a sketch of frequent values tracks, and its error as a share of rows: 3.5 / 16,384 for the hash table that holds them.
+SKETCH_ITEMS = 12_000
+SKETCH_ERROR = 0.0003
 PAIR_SUMS = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab", "low_a", "high_a", "low_b", "high_b")
 
 
@@ -359,13 +362,19 @@ def approx_numeric_quantiles(df: DataFrame, numeric: list[str], accuracy: int =
 
 
 def frequent_categories(df: DataFrame, categorical: list[str], min_share: float = 0.01) -> DataFrame:
-    """Values holding at least ``min_share`` of rows per column, with their counts.
+    """Values that hold at least ``min_share`` of rows per column, with estimated counts; null is a value.
 
-    Counts come from the (column, value) aggregate with map-side partial
-    aggregation, so the estimate is exact; only values at or above the share
-    survive the filter.
+    Each task keeps a frequent-items sketch per column, and sketches merge, so rare
+    values are dropped on the way and never counted. Estimates err by 0.03 % of the
+    rows at most; values that close below ``min_share`` can be listed too.
     """
-    rows = df.agg(F.count(F.lit(1))).scalar()
-    counts = value_counts(df, categorical)
-    return counts.filter(F.col("count") >= rows * F.lit(min_share)).select(
-        "column_name", "value", F.col("count").alias("estimate"))
+    long = df.select(*categorical).unpivot([], categorical, "column_name", "value")
+    # The sketch leaves out null, so present values get a letter in front and null is the empty text.
+    item = F.coalesce(F.concat(F.lit("v"), F.col("value")), F.lit(""))
+    tracked = int(SKETCH_ITEMS)
+    sketches = long.withColumn("item", item).groupBy("column_name").agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k(item, {min(tracked, int(2 / min_share) + 1)}, {tracked})").alias("top"))
+    found = sketches.select("column_name", "rows", F.explode("top").alias("top"))
+    value = F.when(F.col("top.item") != "", F.substring("top.item", 2, 2147483647))
+    return found.filter(F.col("top.count") >= F.col("rows") * (min_share - SKETCH_ERROR)).select(
+        "column_name", value.alias("value"), F.col("top.count").alias("estimate"))

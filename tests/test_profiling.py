@@ -1,5 +1,6 @@
 import pytest
 
+from clickwell.operators.profiling import frequent_categories
 from clickwell.plans import profiling
 from tests.helpers import compare_with_sql, duck, spark_rows
 
@@ -72,3 +73,11 @@ def test_profile_job_writes_the_same_profiles(spark, which, request):
     compare_with_sql(spark.read.parquet(f"{out}/categorical_cardinality"), profiling.CATEGORICAL_CARDINALITY_SQL,
                      data_dir)
     compare_with_sql(spark.read.parquet(f"{out}/label_distribution"), profiling.LABEL_DISTRIBUTION_SQL, data_dir)
+
+
+def test_frequent_values_survive_many_rare_ones(spark):
+    value = "CASE WHEN id % 50 = 0 THEN 'hot' WHEN id % 50 = 1 THEN NULL WHEN id % 50 = 2 THEN '' WHEN id % 400 = 3 THEN 'warm' ELSE string(id) END"
+    df = spark.range(0, 400_000, 1, 6).selectExpr(f"{value} AS site", "'x' AS ad")
+    found = {(r.column_name, r.value): r.estimate for r in frequent_categories(df, ["site", "ad"]).collect()}
+    assert set(found) == {("site", "hot"), ("site", None), ("site", ""), ("ad", "x")} and found["ad", "x"] == 400_000
+    assert all(abs(found["site", v] - 8000) <= 400 for v in ("hot", None, ""))
