@@ -4,6 +4,7 @@ import pytest
 
 from clickwell.operators import evaluation as ev
 from clickwell.plans import evaluation
+from clickwell.session import job_dir
 from tests.helpers import compare_with_sql, duck, spark_rows
 
 CASES = [
@@ -92,3 +93,13 @@ def test_rankings_compared_by_hand(spark):
     assert found[1] == [4, 2, 0.875, 1.0, 0.125, pytest.approx(error), pytest.approx(0.125 / error), False]
     assert found[2] == [2, 2, None, None, None, None, None, None]
     assert found[3] == [2, 1, 0.5, 0.5, 0.0, None, None, None]
+
+
+def test_the_report_can_be_read_back(spark, sf0001):
+    metrics = evaluation.evaluation_report_job(spark, sf0001)
+    out = job_dir(spark, "evaluation_report", sf0001)
+    for part, sql in (("roc_curve", evaluation.ROC_CURVE_SQL), ("pr_curve", evaluation.PR_CURVE_SQL), ("score_histogram", evaluation.SCORE_HISTOGRAM_SQL),
+                      ("feature_importance", evaluation.FEATURE_IMPORTANCE_SQL), ("metrics", evaluation.EVALUATE_SQL)):
+        compare_with_sql(spark.read.parquet(f"{out}/{part}"), sql, sf0001)
+    lines = [r.value for r in spark.read.text(f"{out}/summary").collect()]
+    assert [line.split(":")[0] for line in lines] == [f"model {r.model_id} {r.dataset}" for r in metrics.orderBy("model_id", "dataset").collect()]

@@ -59,3 +59,15 @@ def test_unkeyed_log_keeps_every_labelled_row(spark, odd):
     assert not found.drop("split").exceptAll(wanted).count() and found.count() == wanted.count()
     assert {r[0] for r in found.select("split").distinct().collect()} <= {"train", "val", "test"}
     assert sorted(map(str, found.collect())) == sorted(map(str, ingest.prepare_unkeyed_log_job(spark, odd).collect()))
+
+
+def test_reports_tell_what_was_stored(spark, odd):
+    log = spark.read.parquet(f"{odd}/impression_log.parquet")
+    stored = ingest.upsert_impressions_job(spark, odd).count()
+    merges = spark.read.parquet(f"{job_dir(spark, 'upsert_impressions', odd)}/merge_report").collect()
+    assert sum(r.rows for r in merges) == log.count() and sum(r.new_keys for r in merges) == stored
+    assert all(r.rows == r.new_keys + r.repeated for r in merges)
+    for job, rows in (("ingest_raw_log", ingest.ingest_raw_log_job(spark, odd)), ("materialize_sample", ingest.materialize_sample_job(spark, odd))):
+        report = spark.read.parquet(f"{job_dir(spark, job, odd)}/validation").collect()
+        assert {r.rows for r in report} == {rows.count()}
+        assert {r.column_name: r.null_count for r in report}["C1"] == rows.where("C1 IS NULL").count()
