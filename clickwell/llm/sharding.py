@@ -60,7 +60,7 @@ def shard_documents(docs: DataFrame, shards: int = 40, id_column: str = "doc_id"
 
 def write_shards(docs: DataFrame, path: str, shards: int = 40, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Write the documents, with all their columns, as one folder ``shard=<n>`` per shard. Ids must be unique."""
-    place = shard_documents(docs, shards, id_column, text_column).select(F.col("doc_id").alias("_id"), "shard")
+    place = shard_documents(docs, shards, id_column, text_column).select(F.col("doc_id").alias("placed_id"), "shard")
     docs = docs.drop("shard")
-    placed = docs.join(place, docs[id_column].eqNullSafe(F.col("_id"))).drop("_id")
+    placed = docs.join(place, docs[id_column].eqNullSafe(place["placed_id"])).select(*[docs[c] for c in docs.columns], place["shard"])
     placed.repartitionByRange("shard", id_column).write.partitionBy("shard").parquet(path)

@@ -100,8 +100,10 @@ def test_shards_are_contiguous_and_balanced(docs, texts):
 
 
 def test_written_shards_hold_every_document(spark, docs, tmp_path):
-    sharding.write_shards(docs, str(tmp_path / "shards"), 4)
+    own = docs.withColumns({"_id": F.lit("a"), "placed_id": F.lit("b")})
+    sharding.write_shards(own, str(tmp_path / "shards"), 4)
     back = spark.read.parquet(str(tmp_path / "shards"))
+    assert back.columns == [*own.columns, "shard"] and {(r._id, r.placed_id) for r in back.collect()} == {("a", "b")}
     assert back.count() == docs.count() and {r.shard for r in back.select("shard").distinct().collect()} <= set(range(4))
 
 
