@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,39 +21,72 @@ from pyspark.sql import Column, DataFrame, functions as F
 from clickwell.llm import bytetext as bt
 from clickwell.llm.stored import small_batches
 
-#: Notices that name a license, by SPDX identifier.
-TEMPLATES = {
-    "MIT": "Released under the MIT License.",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-                "documentation files, to deal in the Software without restriction, including without limitation the rights to use, "
-                "copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-text": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-                "License as published by the Free Software Foundation.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-                "following conditions are met.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "ISC-text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
-                "provided that the above copyright notice and this permission notice appear in all copies.",
-    "LGPL-text": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
-                 "Public License as published by the Free Software Foundation.",
-    "AGPL-text": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
-                 "Public License as published by the Free Software Foundation.",
-    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
-    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
-    "Zlib-text": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
-                 "liable for any damages arising from the use of this software.",
-    "Unlicense": "This is free and unencumbered software released into the public domain.",
-    "CC0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
-               "software to the public domain worldwide.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
-    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
-    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.",
-}
+class Notice(NamedTuple):
+    """A notice of a license. Each phrase in ``decides`` tells it from other licenses and versions, so it must stand there unbroken."""
+
+    license: str
+    text: str
+    decides: tuple[str, ...] = ()
+
+
+REDISTRIBUTION = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                  "following conditions are met")
+#: Published notices, by SPDX identifier.
+NOTICES = [
+    Notice("MIT", "Released under the MIT License.", ("MIT License",)),
+    Notice("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                  "documentation files, to deal in the Software without restriction, including without limitation the rights to use, "
+                  "copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software."),
+    Notice("BSD-2-Clause", REDISTRIBUTION + "."),
+    Notice("BSD-3-Clause", REDISTRIBUTION + ": Redistributions of source code must retain the above copyright notice, this list of conditions "
+           "and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+           "and the following disclaimer in the documentation and/or other materials provided with the distribution. Neither the name of the "
+           "copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software "
+           "without specific prior written permission.", ("endorse or promote products",)),
+    Notice("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ("Mozilla Public License, v. 2.0",)),
+    Notice("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+                  "provided that the above copyright notice and this permission notice appear in all copies."),
+    Notice("BSL-1.0", "Distributed under the Boost Software License, Version 1.0.", ("Boost Software License, Version 1.0",)),
+    Notice("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+                   "liable for any damages arising from the use of this software."),
+    Notice("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Notice("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+                      "software to the public domain worldwide."),
+]
+#: Licenses whose notices differ in the version only.
+APACHE_VERSIONS = ("1.0", "1.1", "2.0")
+ECLIPSE_VERSIONS = ("1.0", "2.0")
+CREATIVE_COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+GNU_VERSIONS = {"GPL": ("General", "1", "2", "3"), "LGPL": ("Lesser General", "2.1", "3"), "AGPL": ("Affero General", "3")}
+
+
+def _versioned() -> Iterator[Notice]:
+    """Notices made from a name and a version. A GNU notice that names no version allows all, from the first one on."""
+    for version in APACHE_VERSIONS:
+        yield Notice(f"Apache-{version}", f"Licensed under the Apache License, Version {version}.", (f"Apache License, Version {version}",))
+    for version in ECLIPSE_VERSIONS:
+        name = f"Eclipse Public License {version}"
+        yield Notice(f"EPL-{version}", f"This program and the accompanying materials are made available under the terms of the {name}.", (name,))
+    for kind in CREATIVE_COMMONS:
+        for version in CREATIVE_COMMONS_VERSIONS:
+            yield Notice(f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.", (f"CC {kind} {version}",))
+    for short, (name, *versions) in GNU_VERSIONS.items():
+        name = f"GNU {name} Public License"
+        free = (f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by "
+                "the Free Software Foundation")
+        full = lambda version: version if "." in version else f"{version}.0"
+        yield Notice(f"{short}-{full(versions[0])}-or-later", free + ".", (name,))
+        for version in versions:
+            own = f"{short}-{full(version)}"
+            yield Notice(own, f"This work is licensed under the {name}, version {version}.", (f"{name}, version {version}",))
+            yield Notice(f"{own}-only", f"{free}, version {version} of the License.", (name, f"version {version} of the License"))
+            yield Notice(f"{own}-or-later", f"{free}, either version {version} of the License, or (at your option) any later version.",
+                         (name, f"version {version} of the License", "any later version"))
+
+
+NOTICES += _versioned()
+NOTICES += [Notice(name, f"SPDX-License-Identifier: {name}", (f"SPDX-License-Identifier: {name}",)) for name in dict.fromkeys(n.license for n in NOTICES)]
 WORD = re.compile(r"[A-Za-z0-9]+")
 COVERAGE = 0.8
 FOUND = "array<struct<license: string, coverage: double, start: int, end: int>>"
@@ -120,42 +155,59 @@ def _place(words: list[str], template: list[str], start: int, coverage: float) -
     return best
 
 
-def notices(text: str, templates: dict[str, list[str]], coverage: float) -> list[tuple[str, float, int, int]]:
-    """Name, coverage, start and end of every place where a template aligns with the text and reaches ``coverage``."""
+def _words(text: str) -> list[str]:
+    return [w.lower() for w in WORD.findall(text)]
+
+
+def _decided(words: list[str], notice: Notice) -> bool:
+    """Whether all phrases that decide on the notice stand in the words."""
+    text = f" {' '.join(words)} "
+    return all(f" {' '.join(_words(phrase))} " in text for phrase in notice.decides)
+
+
+def notices(text: str, known: list[Notice], coverage: float) -> list[tuple[str, float, int, int]]:
+    """License, coverage, start and end of every place where a notice aligns with the text and reaches ``coverage``.
+
+    Of notices that overlap, the one with most aligned words counts.
+    """
     matches = list(WORD.finditer(text))
     words = [m[0].lower() for m in matches]
     places: dict[str, list[int]] = {}
     for i, word in enumerate(words):
         places.setdefault(word, []).append(i)
-    out = []
-    for name, template in templates.items():
+    found = set()
+    for notice in known:
+        template = _words(notice.text)
         # Enough of the template can align only near one of its rarest words here, as so many may be missing.
         missing = int(len(template) * (1 - coverage)) + 1
         rare = set(sorted(sorted(set(template)), key=lambda w: len(places.get(w, ())))[:missing])
         near = sorted((p, p - j) for j, w in enumerate(template) if w in rare for p in places.get(w, ()))
-        found, tried, done = set(), set(), -1
+        tried, done = set(), -1
         for place, start in near:
             if place <= done or start in tried:
                 continue
             tried.add(start)
-            if best := _place(words, template, start, coverage):
-                found.add(best)
+            best = _place(words, template, start, coverage)
+            if best and _decided(words[best[2] : best[3] + 1], notice):
+                found.add((*best, len(template), notice.license))
                 done = best[3] if best[0] == len(template) else done
-        taken: list[tuple[int, int]] = []
-        for _, n, first, last in sorted(found, key=lambda f: (-f[0], f[2])):
-            at = bisect_left(taken, (first, last))
-            if (at == 0 or taken[at - 1][1] < first) and (at == len(taken) or last < taken[at][0]):
-                taken.insert(at, (first, last))
-                out.append((name, n / len(template), matches[first].start(), matches[last].end()))
-    return sorted(out, key=lambda f: (-f[1], -len(templates[f[0]]), f[0], f[2]))
+    taken: list[tuple[int, int]] = []
+    out = []
+    for _, n, first, last, size, name in sorted(found, key=lambda f: (-f[0], f[2], f[4], f[5])):
+        at = bisect_left(taken, (first, last))
+        if (at == 0 or taken[at - 1][1] < first) and (at == len(taken) or last < taken[at][0]):
+            taken.insert(at, (first, last))
+            out.append((n, (name, n / size, matches[first].start(), matches[last].end())))
+    return [f for _, f in sorted(out, key=lambda f: (-f[1][1], -f[0], f[1][0], f[1][2]))]
 
 
-def license_notices(text: Column, templates: dict[str, str] | None = None, coverage: float = COVERAGE) -> Column:
+def license_notices(text: Column, known: list[Notice] | None = None, coverage: float = COVERAGE) -> Column:
     """The license notices of a text, the best covered first; places are code points, the end exclusive.
 
-    A null or empty text has none. Only texts that hold enough distinct words of a template are aligned with it.
+    A null or empty text has none. Only texts that hold enough distinct words of
+    a notice, and all that decide on it, are aligned with it.
     """
-    wanted = {name: [w.lower() for w in WORD.findall(t)] for name, t in (templates or TEMPLATES).items()}
+    known = NOTICES if known is None else known
     table = np.full(256, 32, np.uint8)
     for low, high, to in ((48, 58, 48), (97, 123, 97), (65, 91, 97)):
         table[low:high] = np.arange(to, to + high - low)
@@ -165,25 +217,29 @@ def license_notices(text: Column, templates: dict[str, str] | None = None, cover
         starts, ends, owner = bt.words(data, bounds)
         return bt.span_hash(bt.running_hash(data), starts, ends), owner
 
+    def distinct(words: list[str]) -> np.ndarray:
+        return np.unique(hashed(*bt.flat(pa.array([" ".join(words)])))[0])
+
     @F.arrow_udf(FOUND)
     def found(texts: pa.Array) -> pa.Array:
-        words = {name: np.unique(hashed(*bt.flat(pa.array([" ".join(t)])))[0]) for name, t in wanted.items()}
-        vocabulary = np.unique(np.concatenate(list(words.values())))
+        templates = [_words(n.text) for n in known]
+        own = [distinct(t) for t in templates]
+        vocabulary = np.unique(np.concatenate(own))
+        holds = np.stack([bt.member(vocabulary, w) for w in own], axis=1).astype(np.float32)
+        decides = np.stack([bt.member(vocabulary, distinct(_words(" ".join(n.decides)))) for n in known], axis=1).astype(np.float32)
+        # Missing words can cost a distinct word each at most.
+        least = np.array([max(1, len(w) - int(len(t) * (1 - coverage))) for w, t in zip(own, templates)])
         rows = []
         for piece in bt.pieces(iter([pa.record_batch([texts], ["text"])])):
             data, bounds = bt.flat(piece.column(0))
             hashes, owner = hashed(table[data], bounds)
             at = bt.find(hashes, vocabulary)
-            held = np.unique(owner[at >= 0] * len(vocabulary) + at[at >= 0])
-            enough = {}
-            for name, own in words.items():
-                count = np.bincount(held[bt.member(vocabulary[held % len(vocabulary)], own)] // len(vocabulary), minlength=len(bounds) - 1)
-                # Missing words can cost a distinct word each at most.
-                enough[name] = count >= max(1, len(own) - int(len(wanted[name]) * (1 - coverage)))
-            likely = np.logical_or.reduce(list(enough.values()))
+            held = np.zeros((piece.num_rows, len(vocabulary)), np.float32)
+            held[owner[at >= 0], at[at >= 0]] = 1
+            likely = (held @ holds >= least) & (held @ decides == decides.sum(axis=0))
             for i in range(piece.num_rows):
-                own = {n: wanted[n] for n in wanted if enough[n][i]} if likely[i] else {}
-                rows.append([dict(zip(fields, f)) for f in notices(piece.column(0)[i].as_py(), own, coverage)] if own else [])
+                wanted = [known[n] for n in np.flatnonzero(likely[i])]
+                rows.append([dict(zip(fields, f)) for f in notices(piece.column(0)[i].as_py(), wanted, coverage)] if wanted else [])
         kinds = [pa.string(), pa.float64(), pa.int32(), pa.int32()]
         return pa.array(rows, pa.list_(pa.struct(list(zip(fields, kinds)))))
 

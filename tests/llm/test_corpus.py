@@ -246,33 +246,53 @@ def test_byte_level_ids_match_the_library_and_decode(docs, texts):
         assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def notice_of(name, begins):
+    return next(n for n in licenses.NOTICES if n.license == name and n.text.startswith(begins))
+
+
 def test_license_notices(spark):
-    whole = licenses.TEMPLATES["BSD-text"]
+    whole = notice_of("BSD-2-Clause", "Redistribution").text
     rows = [(1, "Some code. " + whole.replace("source and binary", "source or binary").replace(" are ", "\n * are ") + " Bye."),
             (2, "Released under the MIT License. Released under the MIT License."), (3, "The license was released under the tree."), (4, None)]
     found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found[1].license == "BSD-text" and 0.9 < found[1].coverage < 1
+    assert found[1].license == "BSD-2-Clause" and 0.9 < found[1].coverage < 1
     assert rows[0][1][found[1].start : found[1].end].startswith("Redistribution") and rows[0][1][: found[1].end].endswith("met")
     assert (found[2].license, found[2].coverage) == ("MIT", 1) and found[3].license is None and found[4].license is None
 
 
 def test_each_license_is_told_from_the_others(spark):
-    rows = [(name, f"Some words before. {notice} Some words after.") for name, notice in licenses.TEMPLATES.items()]
-    found = {r.doc_id: (r.license, r.coverage) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
-    assert found == {name: (name, 1) for name in licenses.TEMPLATES} and {"MPL-2.0", "ISC-text", "LGPL-text"} <= set(found)
+    rows = [(i, f"Some words before. {notice.text} Some words after.") for i, notice in enumerate(licenses.NOTICES)]
+    found = {r.doc_id: [(n.license, n.coverage) for n in r.notices] for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert found == {i: [(notice.license, 1)] for i, notice in enumerate(licenses.NOTICES)}
+
+
+@pytest.mark.parametrize("text, want", [
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 9.", []),
+    ("Licensed under CC BY 3.0.", ["CC-BY-3.0"]),
+    ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+    ("Licensed under the Apache License, Version 1.0.", ["Apache-1.0"]),
+    ("Licensed under the Apache License, Version 1.0. Not licensed under the Apache License, Version 2.0.", ["Apache-1.0", "Apache-2.0"]),
+    ("// SPDX-License-Identifier: MIT", ["MIT"]),
+    ("# SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-or-later"]),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+     "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", ["AGPL-3.0-or-later"]),
+])
+def test_licenses_and_versions_are_told_apart(text, want):
+    assert sorted(n[0] for n in licenses.notices(f"Some code. {text} More code.", licenses.NOTICES, licenses.COVERAGE)) == want
 
 
 def test_every_license_notice_is_listed():
-    templates = {name: [w.lower() for w in licenses.WORD.findall(t)] for name, t in licenses.TEMPLATES.items()}
-    mit, line = licenses.TEMPLATES["MIT-text"], licenses.TEMPLATES["MIT"]
+    whole, short = notice_of("MIT", "Permission"), notice_of("MIT", "Released")
+    mit, line = whole.text, short.text
     reworded = mit.replace("free of charge, ", "").replace("copies of", "any copies of")
-    for notice, name in ((line, "MIT"), (mit, "MIT-text"), (reworded, "MIT-text")):
+    for text_of, notice in ((line, short), (mit, whole), (reworded, whole)):
         for between in (" ", " Then other words follow. " * 40):
-            text = f"Note. {notice}{between}{notice}{between}{notice} Thanks."
-            found = [text[a:b] for n, _, a, b in licenses.notices(text, {name: templates[name]}, licenses.COVERAGE)]
-            assert found == [notice.rstrip(".")] * 3
+            text = f"Note. {text_of}{between}{text_of}{between}{text_of} Thanks."
+            found = [text[a:b] for _, _, a, b in licenses.notices(text, [notice], licenses.COVERAGE)]
+            assert found == [text_of.rstrip(".")] * 3
     spread = mit.replace("without restriction", "as the holder of all rights in it has said in the letter of last year " * 2 + "without restriction")
-    assert len(licenses.notices(f"Note. {spread} Thanks.", {"MIT-text": templates["MIT-text"]}, licenses.COVERAGE)) == 1
+    assert len(licenses.notices(f"Note. {spread} Thanks.", [whole], licenses.COVERAGE)) == 1
 
 
 def test_repeated_bytes(docs, texts):
