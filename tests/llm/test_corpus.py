@@ -152,6 +152,33 @@ def test_containment_between_unequal_texts(spark):
     assert inside == 1 and abs(near - 0.15) < 0.06
 
 
+def test_containment_of_short_texts_is_right_or_unknown(spark):
+    rnd = random.Random(6)
+    long = [str(rnd.random()) for _ in range(900)]
+    rows = [(" ".join(long[k : k + n]), " ".join(long)) for n in (3, 6, 12) for k in range(0, 880, 10)] + [("", " ".join(long)), (None, None)]
+    a, b = fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b"))
+    found = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(fingerprints.containment(a, b)).collect()]
+    assert set(found) == {1.0, None} and set(found[:88]) == {None} and found[-2:] == [None, None]
+
+
+def test_fingerprints_of_parts_merge(spark):
+    rnd = random.Random(8)
+    words = [str(rnd.random()) for _ in range(60)]
+    cuts = [(k, n) for n in (6, 8, 30) for k in range(5, 50)]  # both parts hold the four words around the cut
+    rows = [(" ".join(words[: k + 4][-n:]), " ".join(words[k : k + n]), " ".join([*words[: k + 4][-n:], *words[k + 4 : k + n]])) for k, n in cuts]
+    a, b, whole = (fingerprints.fingerprint(F.col(c)) for c in "abc")
+    frame = spark.createDataFrame(rows, "a string, b string, c string")
+    assert frame.where(fingerprints.merged(a, b) == whole).count() == len(rows)
+
+
+def test_next_rows_over_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "DOCUMENTS_PER_RANGE", 1)
+    keys = random.Random(9).sample(range(10**12), 2000) + list(range(500))
+    found = fingerprints.with_next(spark.createDataFrame([(k, k) for k in keys], "id long, own long"), "id", ["own"]).collect()
+    keys = sorted(keys)
+    assert sorted((r.id, r.next_own) for r in found) == list(zip(keys, keys[1:] + keys[:1]))
+
+
 def test_quality_counts(docs, texts):
     rows = {r.doc_id: r for r in quality.rate_documents(docs).collect()}
     for i, text in enumerate(texts):
