@@ -17,6 +17,7 @@ WORDS = 5
 #: One in so many hashes is kept.
 SCALE = 8
 DOCUMENTS_PER_RANGE = 4000
+BROADCAST_RANGES = 200_000
 
 
 def fingerprint(text: Column, words: int = WORDS, scale: int = SCALE) -> Column:
@@ -100,11 +101,13 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
     firsts = stored(ranged(keys).groupBy("_coarse", "_range").agg(F.min("_key").alias("_key")))
     # One row per quantile: its last range is the one before the first range of the next quantile.
-    ends = sorted(firsts.groupBy("_coarse").agg(F.max("_range"), F.min("_key")).collect())
+    ends = sorted(firsts.groupBy("_coarse").agg(F.max("_range"), F.min("_key"), F.count("*")).collect())
     first, last = ends[0][2], {ends[i][0]: ends[i - 1][1] for i in range(len(ends))}
     before = F.coalesce(F.lag("_range").over(Window.partitionBy("_coarse").orderBy("_range")),
                         F.create_map(*[F.lit(x) for pair in last.items() for x in pair])[F.col("_coarse")])
     guests = firsts.select("_key", before.cast("long").alias("_before"), (F.col("_key") == first).alias("_wraps"))
+    if sum(n for *_, n in ends) <= BROADCAST_RANGES:  # three numbers each
+        guests = F.broadcast(guests)
     sent = ranged(docs.withColumn("_key", own)).join(guests, "_key", "left")
     stays = F.struct(F.col("_range").alias("at"), F.lit(0).alias("guest"))
     goes = F.struct(F.col("_before").alias("at"), F.when(F.col("_wraps"), 2).otherwise(1).alias("guest"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from clickwell.llm import bytetext as bt
 from clickwell.llm.stored import small_batches
-from clickwell.llm.ties import ENTRIES, KEYS, dealt, tied_places
+from clickwell.llm.ties import ENTRIES, KEYS, Buckets, buckets_for, dealt, tied_places
 
 WINDOW = 100
 PERIOD = 57
@@ -33,7 +33,6 @@ PERIOD = 57
 COVER = (1, 2, 4, 14, 33, 37, 44, 53)
 PIECE_BITS = 7
 ANCHOR = 8
-BUCKET_BYTES = 16 << 20
 BATCH_BYTES = 2 << 20
 
 
@@ -77,7 +76,7 @@ class _Batch:
         places = self.batch.column(column)
         return places.flatten().to_numpy() + self.bounds[_rows(places)]
 
-    def entries(self, places: np.ndarray, ends: np.ndarray, buckets: int, exact: bool) -> Iterator[pa.RecordBatch]:
+    def entries(self, places: np.ndarray, ends: np.ndarray, buckets: Buckets, exact: bool) -> Iterator[pa.RecordBatch]:
         """The strings from the places to the ends, dealt to buckets."""
         row = np.searchsorted(self.bounds, places, side="right") - 1
         return dealt(bt.span_hash(self.running, places, ends), row, places - self.bounds[row], self.doc, self.twin, buckets, exact)
@@ -89,7 +88,7 @@ def _rows(lists: pa.Array) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), sizes)
 
 
-def _found(texts: DataFrame, strings, buckets: int, later_only: bool) -> DataFrame:
+def _found(texts: DataFrame, strings, buckets: Buckets, later_only: bool) -> DataFrame:
     """Places of tied strings per document, from the starts and ends that ``strings(batch)`` gives of every batch."""
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in bt.pieces(batches, "text", BATCH_BYTES):
@@ -144,7 +143,7 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64(text).alias("twin"))
     texts = keyed.select(*KEYS, "text")
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = int(total) // BUCKET_BYTES + 1
+    buckets = buckets_for(total)
     settled = _found(texts, _whole_pieces, buckets, True).withColumnRenamed("places", "settled")
     sampled = _found(texts.join(settled, KEYS, "left"), _cover_sample, buckets, False)
     tied = _found(texts.join(settled.join(sampled, KEYS, "right"), KEYS), _tying_windows, buckets, True)

@@ -18,13 +18,12 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from clickwell.llm import bytetext as bt
 from clickwell.llm.graph import components
 from clickwell.llm.stored import small_batches, stored
-from clickwell.llm.ties import ENTRIES, dealt, tied_places
+from clickwell.llm.ties import ENTRIES, Buckets, buckets_for, dealt, tied_places
 
 WORDS = 4
 PERCENT = 85
 GROUP_SETS = 256
 PACK_SETS = 1000
-BUCKET_BYTES = 16 << 20
 
 
 def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,7 +63,7 @@ def _described(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(np.diff(bounds)), pa.array(sets)], ["doc_id", "n_shingles", "set"])
 
 
-def _probes(batches: Iterator[pa.RecordBatch], words: int, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _probes(batches: Iterator[pa.RecordBatch], words: int, percent: int, buckets: Buckets) -> Iterator[pa.RecordBatch]:
     """The lowest shingles of every distinct set: twice what can be missing, and two more."""
     for piece in bt.pieces(batches):
         key, bounds, sets = _shingles(piece.column(0), words)
@@ -170,7 +169,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     kind = docs.schema[id_column].dataType.simpleString()
     described = stored(rows.mapInArrow(lambda b: _described(b, words), f"doc_id {kind}, n_shingles long, set long"))
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text_column)), F.lit(0))).first()[0]
-    buckets = int(total) // BUCKET_BYTES + 1
+    buckets = buckets_for(total)
     probed = tied_places(rows.select("text").mapInArrow(lambda b: _probes(b, words, percent, buckets), ENTRIES), buckets, apart=True)
     firsts = described.where("set != 0").groupBy("set", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     taken = F.least(F.col("n_shingles"), 2 * _spare(F.col("n_shingles"), percent) + 2)

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from clickwell.llm import (bytebpe, fingerprints, language, licenses, packing, personal, quality, repeats, sharding, similar)
+from clickwell.llm import (bytebpe, fingerprints, language, licenses, packing, personal, quality, repeats, sharding, similar, ties)
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, doc string, row int, settled string, size string"
@@ -228,8 +228,21 @@ def linked(texts, words, percent):
     return {3 * i: (len(s), 3 * parent[i]) for i, s in enumerate(sets)}
 
 
+@pytest.fixture(params=[(64, 16 << 20), (3, 20_000)], ids=["one step", "several steps"])
+def steps(request, monkeypatch):
+    """Keys that are dealt to buckets at once, and by way of heaps."""
+    monkeypatch.setattr(ties, "FAN", request.param[0])
+    monkeypatch.setattr(ties, "BUCKET_BYTES", request.param[1])
+
+
+def test_heaps_grow_with_the_table_but_not_their_number():
+    for total in (0, 1, 10**9, 2 * 10**9, 10**14):
+        count, heap = ties.buckets_for(total)
+        assert count * ties.BUCKET_BYTES > total and count <= heap * ties.FAN
+
+
 @pytest.mark.parametrize("words, percent, group", [(4, 85, 256), (5, 80, 3)])
-def test_linked_documents(docs, texts, monkeypatch, words, percent, group):
+def test_linked_documents(docs, texts, monkeypatch, steps, words, percent, group):
     monkeypatch.setattr(similar, "GROUP_SETS", group)
     found = similar.similar_documents(docs, percent, words).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked(texts, words, percent)
@@ -322,7 +335,7 @@ def test_every_license_notice_is_listed():
     assert len(licenses.notices(f"Note. {spread} Thanks.", [whole], licenses.COVERAGE)) == 1
 
 
-def test_repeated_bytes(docs, texts):
+def test_repeated_bytes(docs, texts, steps):
     seen, want = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -342,7 +355,7 @@ def test_repeated_bytes(docs, texts):
 
 
 @pytest.mark.parametrize("parts", [1, 3])
-def test_a_row_that_is_repeated_whole_keeps_its_text(spark, parts):
+def test_a_row_that_is_repeated_whole_keeps_its_text(spark, steps, parts):
     once, inside = " ".join(map(str, range(90))), " ".join(map(str, range(500, 550)))
     rows = [(5, once), (5, once), (7, once), (8, inside + inside), (8, inside + inside), (None, once[::-1]), (None, once[::-1])]
     found = repeats.repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)).collect()
