@@ -102,6 +102,10 @@ def base_counts(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
             "n_dup_lines": line_counts(data, bounds)[0], "n_repeat_words": np.bincount(owner[covered], minlength=size)}
 
 
+def _base_failed(found: dict[str, np.ndarray]) -> np.ndarray:
+    return (found["n_words"] < 50) | (100 * found["n_repeat_words"] > 50 * found["n_words"])
+
+
 def _chosen(data: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts of some rows, in order."""
     wanted = np.zeros(len(bounds) - 1, bool)
@@ -123,10 +127,14 @@ def cascade(data: np.ndarray, bounds: np.ndarray, alive: np.ndarray, rules: tupl
 
 def ordered_rules(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES,
                   sample_documents: int = SAMPLE_DOCUMENTS) -> tuple[Rule, ...]:
-    """The rules by rejections per second on a sample of about ``sample_documents`` documents."""
+    """The rules by rejections per second on a sample of about ``sample_documents`` documents, of which those count that pass the base rule."""
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in bt.pieces(batches):
             data, bounds = bt.flat(piece.column(0))
+            passed = np.flatnonzero(~_base_failed(base_counts(data, bounds)))
+            if not len(passed):
+                continue
+            data, bounds = _chosen(data, bounds, passed)
             rows = []
             for i, rule in enumerate(rules):
                 began = time.perf_counter()
@@ -158,7 +166,7 @@ def quality(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
         for piece in bt.pieces(iter([pa.record_batch([texts], ["text"])])):
             data, bounds = bt.flat(piece.column(0))
             found = base_counts(data, bounds)
-            failed = (found["n_words"] < 50) | (100 * found["n_repeat_words"] > 50 * found["n_words"])
+            failed = _base_failed(found)
             columns = [found[c] for c in counts] + [failed, cascade(data, bounds, ~failed, rules)]
             parts.append(pa.StructArray.from_arrays([pa.array(c) for c in columns], [*counts, "base_failed", "kept"]))
         return pa.concat_arrays(parts)
