@@ -22,6 +22,7 @@ from clickwell.llm.stored import small_batches
 
 ORDER = 3
 DOCUMENTS_PER_LANGUAGE = 100
+SAMPLE_CHARACTERS = 100_000
 RANKED_PARTS = (256, 16, 1)
 UNKNOWN = "und"
 
@@ -165,14 +166,18 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 def train_on(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE, order: int = ORDER, id_column: str = "doc_id",
              text_column: str = "text", language_column: str = "lang") -> LanguageModel:
-    """A model from at most ``documents_per_language`` whole labelled documents of each language, held-out ones excepted."""
+    """A model from at most ``documents_per_language`` labelled documents of each language, held-out ones excepted.
+
+    Of a very long text, ``SAMPLE_CHARACTERS`` are learned from.
+    """
     ids = docs.where(~held_out(id_column) & F.col(language_column).isNotNull() & F.col(id_column).isNotNull())
     chosen = ids.select(F.col(id_column).alias("_id"), F.col(language_column).alias("_lang")).distinct()
     for parts in RANKED_PARTS:  # no task ranks all documents of a frequent language
         ranked = Window.partitionBy("_lang", F.pmod(F.xxhash64("_lang", "_id"), F.lit(parts))).orderBy(F.xxhash64("_id"), "_id")
         chosen = chosen.withColumn("_rank", F.row_number().over(ranked)).where(F.col("_rank") <= documents_per_language)
     labels = {(r["_id"], r["_lang"]) for r in chosen.collect()}
-    rows = docs.where(F.col(id_column).isin([i for i, _ in labels])).select(id_column, language_column, text_column).collect() if labels else []
+    rows = docs.where(F.col(id_column).isin([i for i, _ in labels])).select(
+        id_column, language_column, F.substring(text_column, 1, SAMPLE_CHARACTERS)).collect() if labels else []
     samples: dict[str, list[str]] = {}
     for i, language, text in rows:
         if text and (i, language) in labels:
