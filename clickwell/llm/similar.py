@@ -3,8 +3,9 @@
 Equal shingle sets count once. A set can only be linked if nearly all its
 shingles stand in other sets too, which a part of them already shows. The sets
 left are clustered by their rarest shingles: two linked sets share one of
-those. Clusters are cut into groups of similar size with a token union each;
-a set is compared with a group's members only if enough of it is in the union.
+those. Clusters are cut into groups of sets that are alike in size and rarest
+shingle. Two groups are opened only if the unions of their rare shingles meet,
+and a set is compared with a group only if enough of it is in the group's union.
 """
 
 from __future__ import annotations
@@ -23,7 +24,11 @@ from clickwell.llm.ties import ENTRIES, Buckets, buckets_for, dealt, tied_places
 WORDS = 4
 PERCENT = 85
 GROUP_SETS = 256
-PACK_SETS = 1000
+#: A set counts as one more for every so many shingles.
+LONG_SET = 8192
+PACK_SHINGLES = 1 << 18
+#: Sets of like size are told apart by so many classes of their rarest shingle.
+LEADS = 1024
 
 
 def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,20 +143,29 @@ def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
                                                        F.slice(F.col("common.token"), 1, spare + 1 - alone).alias("rare")))
     rare = kept.select("set", F.explode("rare").alias("token"))
     edges = rare.join(rare.groupBy("token").agg(F.min("set").alias("b")), "token").select(F.col("set").alias("a"), "b")
-    clustered = kept.drop("rare").join(components(edges).select(F.col("node").alias("set"), F.col("component").alias("cluster")), "set")
-
-    by_size = clustered.groupBy("cluster", "size").agg(F.count("*").alias("n"))
-    upwards = Window.partitionBy("cluster").orderBy("size")
-    by_size = by_size.withColumns({"before": F.sum("n").over(upwards) - F.col("n"), "all": F.sum("n").over(Window.partitionBy("cluster"))})
-    grouped = stored(clustered.join(by_size, ["cluster", "size"]).withColumn(
-        "own", F.floor((F.col("before") + F.pmod(F.xxhash64("set"), "n")) / GROUP_SETS).cast("int")))
-    groups = grouped.groupBy("cluster", "own").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    right = groups.select("cluster", F.col("own").alias("right"), F.col("least").alias("low"))
-    pairs = groups.withColumnRenamed("own", "left").join(right, "cluster").where((F.col("right") >= F.col("left")) & (100 * F.col("most") >= percent * F.col("low")))
-    ends = pairs.select("cluster", "left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("own"))
-    packs = int(grouped.count() // PACK_SETS + 1)
-    pack = F.when(F.col("all") <= GROUP_SETS, F.pmod(F.xxhash64("cluster"), F.lit(packs))).otherwise(F.xxhash64("cluster", "left", "right"))
-    tasks = grouped.join(ends, ["cluster", "own"]).withColumn("pack", pack)
+    clustered = kept.join(components(edges).select(F.col("node").alias("set"), F.col("component").alias("cluster")), "set")
+
+    slot = {"band": F.floor(8 * F.log("size")), "lead": F.pmod(F.get("rare", F.lit(0)), F.lit(LEADS)), "weight": 1 + F.floor(F.col("size") / LONG_SET)}
+    clustered = clustered.withColumns(slot)
+    slots = clustered.groupBy("cluster", "band", "lead").agg(F.sum("weight").alias("n"))
+    whole = Window.partitionBy("cluster")
+    slots = slots.withColumns({"before": F.sum("n").over(whole.orderBy("band", "lead")) - F.col("n"), "all": F.sum("n").over(whole)})
+    grouped = stored(clustered.join(slots, ["cluster", "band", "lead"]).select(
+        "cluster", "set", "size", "tokens", "rare", "all", F.floor((F.col("before") + F.pmod(F.xxhash64("set"), "n")) / GROUP_SETS).cast("int").alias("own")))
+
+    columns = ["cluster", "left", "right", "own", "set", "size", "tokens", "pack"]
+    packs = int((grouped.agg(F.sum("size")).first()[0] or 0) // PACK_SHINGLES + 1)
+    single = grouped.where(F.col("all") <= GROUP_SETS).withColumns({"left": F.col("own"), "right": F.col("own"), "pack": F.pmod(F.xxhash64("cluster"), F.lit(packs))})
+    several = grouped.where(F.col("all") > GROUP_SETS)
+    sizes = several.groupBy("cluster", "own").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    union = several.select("cluster", "own", F.explode("rare").alias("token")).distinct().join(sizes, ["cluster", "own"])
+    left, right = ([F.col(c).alias(f"{side}_{c}" if c in ("least", "most") else side if c == "own" else c) for c in union.columns] for side in ("left", "right"))
+    pairs = union.select(left).join(union.select(right), ["cluster", "token"]).where(
+        (F.col("right") >= F.col("left")) & (100 * F.col("left_most") >= percent * F.col("right_least"))
+        & (100 * F.col("right_most") >= percent * F.col("left_least"))).select("cluster", "left", "right").distinct()
+    ends = pairs.select("*", F.explode(F.array_distinct(F.array("left", "right"))).alias("own"))
+    opened = several.join(ends, ["cluster", "own"]).withColumn("pack", F.xxhash64("cluster", "left", "right"))
+    tasks = single.select(columns).union(opened.select(columns))
     return components(tasks.groupBy("pack").applyInArrow(lambda t: _linked(t, percent), "a long, b long"))
 
 
@@ -176,8 +190,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     # One hit fewer than the set itself would need: a smaller set that it is linked with may send fewer probes.
     likely = firsts.join(probed.select(F.col("doc").alias("set"), F.size("places").alias("hits")), "set").where(
         F.col("hits") >= taken - _spare(F.col("n_shingles"), percent) - 1)
-    texts = rows.join(likely.select("doc_id"), "doc_id", "left_semi")
-    sets = stored(texts.select("text").mapInArrow(lambda b: _tokens(b, words), "set long, tokens array<long>").where("set != 0").dropDuplicates(["set"]))
+    likely = stored(likely.select("doc_id", "set"))
+    texts = rows.join(likely.select("doc_id"), "doc_id", "left_semi").union(rows.where("doc_id IS NULL"))
+    tokens = texts.select("text").mapInArrow(lambda b: _tokens(b, words), "set long, tokens array<long>")
+    sets = stored(tokens.join(likely.select("set"), "set", "left_semi").dropDuplicates(["set"]))
     linked = linked_sets(sets, percent).select(F.col("node").alias("set"), "component")
     owned = firsts.select("set", F.col("doc_id").alias("first")).join(linked, "set", "left").withColumn("component", F.coalesce("component", "set"))
     lowest = owned.groupBy("component").agg(F.min("first").alias("component_id"))

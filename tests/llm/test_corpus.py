@@ -248,6 +248,21 @@ def test_linked_documents(docs, texts, monkeypatch, steps, words, percent, group
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked(texts, words, percent)
 
 
+def test_a_copy_without_an_id_is_linked(spark):
+    own = [" ".join(f"{name}{k}" for k in range(40)) for name in "abc"]
+    rows = [(None, own[0]), (7, own[0] + " more"), (None, own[1]), (None, own[1] + " more"), (9, own[2])]
+    found = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.n_shingles, r.component_id or 0) for r in found) == [(37, 0), (37, 7), (37, 9), (38, 0), (38, 7)]
+
+
+def test_a_chain_of_many_groups_is_linked_as_all_pairs_say(spark, monkeypatch):
+    monkeypatch.setattr(similar, "GROUP_SETS", 4)
+    words = [f"w{k}" for k in range(400)]
+    rows = [(3 * i, " ".join(words[k : k + n])) for i, (k, n) in enumerate((k, n) for k in range(0, 300, 7) for n in (40, 44, 60))]
+    found = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked([t for _, t in rows], 4, 85)
+
+
 # The personal data below is made up for these tests.
 def test_personal_data_by_pattern():
     text = "Mail a.b@c.example.org or +1 (974) 555-3436; host 10.0.0.256, 10.0.0.7; card 4111 1111 1111 1111, not 4111 1111 1111 1112."
