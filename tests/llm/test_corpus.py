@@ -405,3 +405,20 @@ def test_pipeline_keeps_columns_and_applies_its_decisions(spark, docs, tmp_path)
         kept.write.parquet(str(tmp_path / name))
         kept = spark.read.parquet(str(tmp_path / name))
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == kept.count()
+
+
+def test_pipeline_stages_on_odd_tables(spark, tmp_path):
+    import corpus_pipeline
+
+    prose = "some words of plain prose that go on for a while " * 4
+    rows = [(1, prose, "en", "kept", "too"), (2, None, "en", "kept", "too"), (3, "other words that stand in one place only", "en", "kept", "too")]
+    for name, own in (("empty", []), ("odd", rows)):
+        spark.createDataFrame(own, "doc_id long, text string, lang string, _row string, repeats string").write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+        for _, stage in corpus_pipeline.STAGES[1:-1]:
+            found = stage(spark, docs, str(tmp_path))
+            assert found.columns == docs.columns
+            assert sorted((r.doc_id, r.text is None, r._row, r.repeats) for r in found.collect()) == [(r[0], r[1] is None, *r[3:]) for r in own]
+        found = corpus_pipeline.in_known_language(spark, docs, str(tmp_path)).collect()
+        assert sorted((r.doc_id, r._row, r.repeats) for r in found) == [(r[0], *r[3:]) for r in own if r[1]]
+        assert sorted({r.doc_id for r in corpus_pipeline.packed(spark, docs, str(tmp_path)).collect()}) == [r[0] for r in own]
