@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickwell.layout import roles_from_table
+from clickwell.operators import blending, calibration
 from clickwell.operators import evaluation as ev
 from clickwell.operators import importance as imp
 from clickwell.operators.features import impute_categorical
@@ -141,6 +142,25 @@ def tune_decision_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame
     return filled.select("model_id", "threshold", "val_f1", "tn", "fp", "fn", "tp", "precision", "recall", "f1", "default_f1")
 
 
+def _with_a_score(scored: DataFrame) -> DataFrame:
+    """Scores that are numbers, one row per (model_id, imp_id), whatever the label."""
+    return scored.where(F.col("score").isNotNull() & ~F.isnan("score")).dropDuplicates(["model_id", "imp_id"])
+
+
+def calibrate_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click probabilities of all test scores, by a calibration that is fitted on validation scores and stored for each model."""
+    sc = _with_a_score(read_table(spark, data_dir, "model_scores"))
+    path = job_dir(spark, "calibrate_scores", data_dir)
+    calibration.fit_calibration(sc.where("dataset = 'val' AND click IN (0, 1)"), "model_id").write.mode("overwrite").parquet(path)
+    test = sc.where("dataset = 'test'").select("model_id", "imp_id", "click", "score")
+    return calibration.calibrated(test, spark.read.parquet(path), "model_id")
+
+
+def blend_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Averages of the models' scores, with members added by validation ROC area, and the quality of each blend on test."""
+    return blending.forward_blends(_with_a_score(scores(spark, data_dir)))
+
+
 def _declared_features(spark: SparkSession, data_dir: str) -> list[str]:
     roles = roles_from_table(read_table(spark, data_dir, "column_roles"))
     return [name for name, _ in roles.feature_names()]
@@ -218,6 +238,19 @@ SELECT model_id, dataset, CAST(1 + 10 * b // g AS INTEGER) AS decile, count(*) A
        avg(score) AS mean_score, avg(click) AS ctr FROM r GROUP BY ALL
 """
 
+# The isotonic value at a score: the highest, over all starts up to it, of the lowest click rate from that start to an end beyond it.
+CALIBRATE_SCORES_SQL = """
+WITH s AS (SELECT DISTINCT model_id, imp_id, dataset, click, score FROM model_scores WHERE score IS NOT NULL AND NOT isnan(score)),
+g AS (SELECT model_id, score, sum(click) AS pos, count(*) AS n FROM s WHERE dataset = 'val' AND click IN (0, 1) GROUP BY ALL),
+t AS (SELECT *, sum(pos) OVER w AS p, sum(n) OVER w AS c FROM g WINDOW w AS (PARTITION BY model_id ORDER BY score)),
+m AS (SELECT a.model_id, b.score, min((b.p - a.p + a.pos) / (b.c - a.c + a.n)) OVER (PARTITION BY a.model_id, a.score ORDER BY b.score DESC) AS low
+      FROM t a JOIN t b ON a.model_id = b.model_id AND a.score <= b.score),
+f AS (SELECT model_id, score, max(low) AS probability FROM m GROUP BY ALL),
+lowest AS (SELECT model_id, min(probability) AS probability FROM f GROUP BY ALL)
+SELECT s.model_id, s.imp_id, s.click, s.score, coalesce(f.probability, lowest.probability) AS probability
+FROM s JOIN lowest USING (model_id) ASOF LEFT JOIN f ON s.model_id = f.model_id AND s.score >= f.score WHERE s.dataset = 'test'
+"""
+
 TUNE_DECISION_THRESHOLD_SQL = f"""
 WITH {_THRESHOLDS},
 v AS (SELECT model_id, score, 2 * tp / (tp + fp + total_pos) AS f1 FROM tt WHERE dataset = 'val'),

@@ -23,6 +23,7 @@ CASES = [
     (evaluation.compare_models_job, evaluation.COMPARE_MODELS_SQL),
     (evaluation.ab_test_models_job, evaluation.AB_TEST_MODELS_SQL),
     (evaluation.calibration_table_job, evaluation.CALIBRATION_TABLE_SQL),
+    (evaluation.calibrate_scores_job, evaluation.CALIBRATE_SCORES_SQL),
     (evaluation.tune_decision_threshold_job, evaluation.TUNE_DECISION_THRESHOLD_SQL),
     (evaluation.predict_label_job, evaluation.PREDICT_LABEL_SQL),
     (evaluation.feature_importance_job, evaluation.FEATURE_IMPORTANCE_SQL),
