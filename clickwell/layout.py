@@ -26,7 +26,10 @@ FEATURE_GROUPS = ("numeric", "missing_flag", "count", "target")
 
 @dataclass(frozen=True)
 class ColumnRoles:
-    """Which columns are label, numeric, categorical and target-encoded, and which groups of features models use."""
+    """Which columns are label, numeric, categorical and target-encoded, and which features models use.
+
+    Features are those of ``groups``, and of them only ``features`` where these are named.
+    """
 
     label: str = LABEL
     numeric: list[str] = field(default_factory=lambda: list(NUMERIC))
@@ -35,15 +38,16 @@ class ColumnRoles:
     key: str | None = "imp_id"
     time: str | None = "ts"
     groups: tuple[str, ...] = FEATURE_GROUPS
+    features: tuple[str, ...] | None = None
 
     def feature_names(self) -> list[tuple[str, str]]:
-        """The declared baseline features of the chosen groups in order, with their group."""
+        """The chosen baseline features in declared order, with their group."""
         out = [(c, "numeric") for c in self.numeric]
         out += [(f"{c}_missing", "missing_flag") for c in self.numeric]
         out += [(f"{c}_count", "count") for c in self.categorical]
         for c in self.target_encoded:
             out += [(f"{c}_mean_ctr", "target"), (f"{c}_target_count", "target")]
-        return [(name, group) for name, group in out if group in self.groups]
+        return [(name, group) for name, group in out if group in self.groups and (self.features is None or name in self.features)]
 
 
 DEFAULT_ROLES = ColumnRoles()

@@ -120,6 +120,7 @@ class EncoderModel:
                 "key": self.roles.key,
                 "time": self.roles.time,
                 "groups": self.roles.groups,
+                "features": self.roles.features,
             },
         }
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
@@ -128,7 +129,7 @@ class EncoderModel:
     def load(cls, spark: SparkSession, path: str) -> "EncoderModel":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         roles = ColumnRoles(**meta["roles"])
-        roles = replace(roles, groups=tuple(roles.groups))
+        roles = replace(roles, groups=tuple(roles.groups), features=None if roles.features is None else tuple(roles.features))
         return cls(spark.read.schema(LOOKUP_SCHEMA).parquet(f"{path}/lookup"), meta["prior"], roles)
 
     # -- applying ------------------------------------------------------------------------------
@@ -202,11 +203,12 @@ class EncoderModel:
         return self.add_encodings(df, [], columns if columns is not None else self.roles.target_encoded, fallback)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Imputed columns and the features of the roles' groups; input columns keep their places."""
-        r = self.roles
+        """Imputed columns and the roles' features; input columns keep their places, and only columns that a feature needs are looked up."""
+        r, names = self.roles, set(self.feature_names())
         out = missing_indicators(df, r.numeric) if "missing_flag" in r.groups else df
         out = impute_categorical(impute_numeric(out, r.numeric), r.categorical)
-        out = self.add_encodings(out, r.categorical if "count" in r.groups else [], r.target_encoded if "target" in r.groups else [])
+        out = self.add_encodings(out, [c for c in r.categorical if f"{c}_count" in names],
+                                 [c for c in r.target_encoded if names & {f"{c}_mean_ctr", f"{c}_target_count"}])
         return out.select(*df.columns, *[name for name, group in r.feature_names() if group != "numeric"])
 
     def feature_names(self) -> list[str]:

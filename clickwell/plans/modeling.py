@@ -21,6 +21,8 @@ from clickwell.sources.tables import write_csv, write_json
 
 #: The name that a model chosen by search is stored under.
 TUNED = "boosted_trees_tuned"
+#: The name that a model of selected features is stored under; those it was chosen from have their feature count behind it.
+SELECTED = "boosted_trees_selected"
 
 
 def _roles(spark: SparkSession, data_dir: str):
@@ -152,6 +154,30 @@ def tune_boosted_model_job(spark: SparkSession, data_dir: str, depths: tuple[int
     return spark.createDataFrame(rows, "max_depth int, learning_rate double, best_round int, val_auc double, chosen boolean, test_auc double")
 
 
+def select_features_job(spark: SparkSession, data_dir: str, recipe: Recipe = boosting.BOOSTED_TREES) -> DataFrame:
+    """Drop the half of the features that brings less gain, again and again, and save the best model by validation ROC area.
+
+    Every model reads the one stored matrix. All are kept, so that a smaller one can be taken too.
+    """
+    data = training_data(spark, data_dir)
+    test = boosting.labelled_features(data.encoder, _test_rows(spark, data_dir))
+    features, models, rows = tuple(sorted(data.encoder.feature_names())), [], []
+    while features:
+        model = boosting.fit_rounds(data.only(features=features), replace(recipe, name=SELECTED))
+        model.save(model_path(spark, data_dir, f"{SELECTED}_{len(features)}"))
+        models.append(model)
+        val_auc = model.rounds.where("is_best").first()["val_auc"]
+        rows.append((len(features), list(features), val_auc, _roc_area(model.score_features(data.sliced(test, features=features)))["auc_roc"]))
+        gain = {r["feature"]: r["total_gain"] for r in model.split_importance().collect()}  # a row per feature
+        ranked = sorted(features, key=lambda name: (-gain.get(name, 0.0), name))
+        features = tuple(sorted(ranked[: len(features) // 2]))
+    chosen = max(range(len(rows)), key=lambda i: (-1 if rows[i][2] is None else rows[i][2], i), default=None)
+    if chosen is not None:
+        models[chosen].save(model_path(spark, data_dir, SELECTED))
+    return spark.createDataFrame([(*row, i == chosen) for i, row in enumerate(rows)],
+                                 "num_features int, features array<string>, val_auc double, test_auc double, chosen boolean")
+
+
 def trained_model_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split count, gain and cover of every feature that the stored click model uses."""
     measures = stored_model(spark, data_dir).split_importance()
