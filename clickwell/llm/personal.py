@@ -6,6 +6,10 @@ with a digit or an at sign are the nodes of a field over the labels ``none``,
 ``email``, ``ip``, ``card`` and ``phone``. Neighbours are joined, and so are
 repeated or similar words however far apart; messages along both kinds of
 edges carry the labels of the pattern matches to the other mentions.
+
+The potentials are fitted by conditional likelihood: of each word's label, given
+its shape and the labels of the words it is joined to. A word without a match
+that is joined to a similar one with a match may be a missed mention, so its label counts as unknown.
 """
 
 from __future__ import annotations
@@ -35,6 +39,16 @@ SAMPLE_DOCUMENTS = 5000
 ROUNDS = 8
 #: Share of true mentions that the patterns are taken to miss.
 MISSED = 0.02
+#: Numbers that end alike are the same, one without its country or area code, from this many digits on.
+SAME_END = 7
+#: Shapes, labels of two neighbours and two similar words (the last one: no such word), and a word's own label.
+SETTINGS = (320, 6, 6, 6, 6, 5)
+NO_WORD = 5
+#: Weight of the Gaussian prior on potentials, which keeps them finite where labels never differ. Its mean is 0, but for
+#: similar words of the same kind ``AGREES``, so that labels carry over also where the sample repeats no mention.
+PRIOR = 0.1
+AGREES = 5.0
+FIT_STEPS = 2000
 SPANS = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 
 
@@ -75,7 +89,7 @@ class Nodes(NamedTuple):
 
 
 def nodes_of(text: str, matches: list[tuple[int, int, int]]) -> Nodes:
-    out, last, seen, m = Nodes([], [], [], [], []), -1, {}, 0
+    out, last, seen, ends, m = Nodes([], [], [], [], []), -1, {}, {}, 0
     for place, word in enumerate(WORD.finditer(text)):
         if not MARKED.search(word[0]):
             continue
@@ -95,9 +109,15 @@ def nodes_of(text: str, matches: list[tuple[int, int, int]]) -> Nodes:
         last = place
         key = core.lower() if letters else digits  # the same digits are the same number, however they are set apart
         if len(key) > 2:
+            end = key[-SAME_END:] if len(key) >= SAME_END and not letters else None
+            other, longer = ends.get(end, (None, ""))
             if key in seen:
                 out.similar.append((seen[key], node))
+            elif end and other is not None and (longer.endswith(key) or key.endswith(longer)):
+                out.similar.append((other, node))
             seen[key] = node
+            if end:
+                ends[end] = (node, key)
     return out
 
 
@@ -108,34 +128,59 @@ class Field(NamedTuple):
     similar: np.ndarray
 
 
+def settings_of(nodes: Nodes) -> np.ndarray:
+    """A number for shape, joined labels and own label of every word whose label is known."""
+    joined = np.full((len(nodes.labels), 4), NO_WORD)
+    for pairs, before, after in ((nodes.neighbours, 0, 1), (nodes.similar, 2, 3)):
+        for a, b in pairs:
+            joined[b, before], joined[a, after] = nodes.labels[a], nodes.labels[b]
+    labels = np.array(nodes.labels, int)
+    missed = (labels == 0) & ((joined[:, 2:] % NO_WORD) > 0).any(axis=1)
+    return np.ravel_multi_index((np.array(nodes.shapes, int), *joined.T, labels), SETTINGS)[~missed]
+
+
+def fit_field(settings: np.ndarray, counts: np.ndarray) -> Field:
+    """The potentials under which the labels are most likely, each given its setting."""
+    shape, *joined, label = np.unravel_index(settings, SETTINGS)
+    expected = [np.zeros((SETTINGS[0], 5)), np.zeros((6, 5)), AGREES * np.eye(6, 5)]
+    weights = [w.copy() for w in expected]
+    uses = [(0, shape), (1, joined[0]), (1, joined[1]), (2, joined[2]), (2, joined[3])]
+    seen = [np.full(len(w), PRIOR) for w in weights]
+    for which, rows in uses:  # no step is longer than the curvature allows
+        np.add.at(seen[which], rows, len(uses) / 2 * counts)
+    for _ in range(FIT_STEPS):
+        score = sum(weights[which][rows] for which, rows in uses)
+        chance = np.exp(score - score.max(axis=1, keepdims=True))
+        left = -counts[:, None] * chance / chance.sum(axis=1, keepdims=True)
+        left[np.arange(len(label)), label] += counts
+        slopes = [PRIOR * (mean - w) for mean, w in zip(expected, weights)]
+        for which, rows in uses:
+            np.add.at(slopes[which], rows, left)
+        steps = [slope / most[:, None] for slope, most in zip(slopes, seen)]
+        if max(np.abs(step).max() for step in steps) < 1e-4:
+            break
+        for w, step in zip(weights, steps):
+            w += step
+        for w in weights[1:]:
+            w[:5] = (w[:5] + w[:5].T) / 2  # an edge has no direction
+            w[NO_WORD] = 0
+    return Field(weights[0], weights[1][:5], weights[2][:5])
+
+
 def train_field(docs: DataFrame, text_column: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> Field:
-    """Potentials from the pattern matches in a sample of about ``sample_documents`` documents."""
+    """Potentials fitted on the pattern matches in a sample of about ``sample_documents`` documents."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shapes, neighbours, similar = np.zeros((320, 5), int), np.zeros((5, 5), int), np.zeros((2, 2), int)
-            for text in batch.column(0).to_pylist():
-                if text and MARKED.search(text):
-                    n = nodes_of(text, pattern_spans(text))
-                    np.add.at(shapes, (n.shapes, n.labels), 1)
-                    for a, b in n.neighbours:
-                        neighbours[n.labels[a], n.labels[b]] += 1
-                    for a, b in n.similar:
-                        similar[0, int(n.labels[a] == n.labels[b])] += 1
-            flat = np.concatenate([x.ravel() for x in (shapes, neighbours, similar)])
-            used = np.flatnonzero(flat)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(flat[used])], ["cell", "n"])
+            texts = [t for t in batch.column(0).to_pylist() if t and MARKED.search(t)]
+            if texts:
+                found = np.concatenate([settings_of(nodes_of(t, pattern_spans(t))) for t in texts])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(found, return_counts=True))], ["setting", "n"])
 
     small_batches(docs.sparkSession)
     share = min(1.0, sample_documents / max(1, docs.count()))
-    rows = docs.select(text_column).sample(share, 11).mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect()
-    flat = np.zeros(320 * 5 + 25 + 4)
-    for cell, n in rows:
-        flat[cell] = n
-    shapes, neighbours, same = flat[:1600].reshape(320, 5) + 0.5, flat[1600:1625].reshape(5, 5) + 1, flat[1625:1627] + 1
-    shares = neighbours / neighbours.sum()
-    agreed = np.log(max(same[1], 50 * same[0]) / same[0])  # labels by pattern differ where a pattern misses a mention
-    return Field(np.log(shapes / shapes.sum(axis=1, keepdims=True)), np.log(shares / np.outer(shares.sum(axis=1), shares.sum(axis=0))).clip(-2, 2),
-                 agreed * np.eye(5))
+    # A row per setting, of which there are at most as many as SETTINGS allows.
+    rows = docs.select(text_column).sample(share, 11).mapInArrow(counted, "setting long, n long").groupBy("setting").agg(F.sum("n")).orderBy("setting").collect()
+    return fit_field(np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], float))
 
 
 def inferred(labels: np.ndarray, shapes: np.ndarray, edges: np.ndarray, similar: np.ndarray, field: Field, rounds: int = ROUNDS) -> np.ndarray:
@@ -147,6 +192,8 @@ def inferred(labels: np.ndarray, shapes: np.ndarray, edges: np.ndarray, similar:
     source, target = np.concatenate((edges[:, 0], edges[:, 1])), np.concatenate((edges[:, 1], edges[:, 0]))
     back = np.roll(np.arange(len(source)), len(edges))
     forward = np.where(similar[:, None, None], field.similar, field.neighbours)
+    whole = ~similar & (labels[edges] == 0).all(axis=1)  # a mention of several words is missed once
+    forward[whole, 1:, 1:] -= np.log(MISSED) * np.eye(4)
     potential = np.concatenate((forward, forward.transpose(0, 2, 1)))
     messages = np.zeros((len(source), 5))
     for _ in range(rounds):

@@ -289,6 +289,22 @@ def test_mentions_without_any_match_are_judged_by_their_shape(spark):
     assert all(len(found[i]) == 1 for i in range(300))
 
 
+def test_hidden_mentions_in_documents_the_field_was_not_fitted_on(spark):
+    """Later mentions lack the country code, are set apart otherwise or have no gaps; order numbers of the same length are clean."""
+    def number(i):
+        return f"{200 + i % 700}", f"{300 + i * 7 % 600}", f"{i * 37 % 10000:04}"
+
+    known = [(i, "Call +1 ({}) {}-{} about order {} in room {}.".format(*number(i), 1000000 + i * 7919, i % 50)) for i in range(400)]
+    field = personal.train_field(spark.createDataFrame(known, "doc_id long, text string"))
+    forms = ["({}) {}-{}", "{}{}{}", "{}-{}-{}"]
+    new = [(i, "Call +1{}{}{} now. ".format(*number(i)) + "Some words stand between them. " * 5 + "Or " + forms[i % 3].format(*number(i))) for i in range(1000, 1090)]
+    clean = [(i, f"Order {1000000 + i * 7919} waits in room {i % 50}. Order {1000000 + i * 7919} is paid.") for i in range(2000, 2090)]
+    found = {r.doc_id: [s for s in r.spans if not s.base] for r in personal.find_personal_data(spark.createDataFrame([*new, *clean], "doc_id long, text string"), field).collect()}
+    later = [[(s.kind, s.end) for s in found[i]] == [("phone", len(text))] for i, text in new]
+    assert sum(later) >= 0.9 * len(new), [sum(later[k::3]) for k in range(3)]
+    assert not any(found[i] for i, _ in clean)
+
+
 def test_byte_level_ids_match_the_library_and_decode(docs, texts):
     import tiktoken
 
