@@ -1,5 +1,6 @@
 import pytest
 
+from clickwell.layout import ColumnRoles
 from clickwell.operators import features
 from clickwell.plans import encoding, splitting
 from tests.helpers import compare_with_sql
@@ -40,3 +41,12 @@ def test_columns_of_many_values_move_rows_once(spark, which, request, monkeypatc
     compare_with_sql(encoding.heldout_category_stats_job(spark, data_dir), encoding.HELDOUT_CATEGORY_STATS_SQL, data_dir)
     plan = encoding.count_encode_apply_job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortMergeJoin") + plan.count("ShuffledHashJoin") <= 2
+
+
+def test_columns_of_many_values_leave_a_column_named_row(spark, monkeypatch):
+    monkeypatch.setattr(features, "MOST_SENT_VALUES", 1)
+    monkeypatch.setattr(features, "FREQUENT_SHARE", 0.5)
+    rows = spark.createDataFrame([(7, "a", 1), (8, "a", 0), (9, "a", 0), (10, "b", 1)], "_row long, c string, click int")
+    model = features.EncoderModel.fit(rows, ColumnRoles(numeric=[], categorical=["c"], target_encoded=["c"]))
+    found = model.add_encodings(rows, ["c"], ["c"]).select("_row", "c_count", "c_target_count").collect()
+    assert sorted(map(tuple, found)) == [(7, 3, 3), (8, 3, 3), (9, 3, 3), (10, 1, 1)]
