@@ -52,6 +52,23 @@ def test_roc_areas_use_all_labelled_rows(spark, sf0001, monkeypatch):
     assert model.rounds.count() == 2
 
 
+def test_each_core_grows_as_many_partitions(spark, monkeypatch):
+    given = []
+
+    class Booster:
+        def __init__(self, **params):
+            pass
+
+        def fit(self, data):
+            given.append(data.rdd.getNumPartitions())
+
+    monkeypatch.setattr(boosting, "GBTClassifier", Booster)
+    cores = spark.sparkContext.defaultParallelism
+    for partitions in (1, cores, cores + 1, 3 * cores - 1):
+        boosting._grow(spark.range(0, 100, 1, partitions), boosting.BOOSTED_TREES, 1, 42)
+    assert given == [cores, cores, cores, 3 * cores]
+
+
 def test_predict_fails_without_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         BoostedClickModel.load(spark, str(tmp_path / "nothing"))
