@@ -2,7 +2,7 @@ from dataclasses import replace
 
 import pytest
 
-from clickwell.operators import boosting
+from clickwell.operators import boosting, evaluation as ev
 from clickwell.operators.boosting import BoostedClickModel, best_round
 from clickwell.plans import modeling
 from clickwell.session import read_table
@@ -69,6 +69,19 @@ def test_each_core_grows_as_many_partitions(spark, monkeypatch):
     assert given == [cores, cores, cores, 3 * cores]
 
 
+def test_round_areas_over_several_ranges(spark, sf0001, monkeypatch):
+    rows = read_table(spark, sf0001, "impression_log")
+    data = boosting.TrainingData.encode(rows, rows)
+    gbt = boosting._grow(data.train, boosting.BOOSTED_TREES, 3, 42)
+    table = ev.threshold_table(boosting.round_margins(gbt, data.val, ["label"], 3), ["round"], "label", "margin")
+    exact = {r["round"]: r["auc_roc"] for r in ev.auc_from_thresholds(table, ["round"]).collect()}
+    for size in (boosting.RANGE_ROWS, 100):
+        monkeypatch.setattr(boosting, "RANGE_ROWS", size)
+        assert boosting.round_auc(gbt, data.val, 3) == exact
+    assert boosting.round_auc(gbt, data.val.filter("label = 0"), 3) == {1: None, 2: None, 3: None}
+    assert boosting.round_auc(gbt, data.val.filter("label > 1"), 3) == {}
+
+
 def test_predict_fails_without_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         BoostedClickModel.load(spark, str(tmp_path / "nothing"))
