@@ -69,6 +69,15 @@ def test_each_core_grows_as_many_partitions(spark, monkeypatch):
     assert given == [cores, cores, cores, 3 * cores]
 
 
+def test_rows_that_no_tree_grows_on_are_encoded_for_training_areas_only(spark, sf0001):
+    rows = read_table(spark, sf0001, "impression_log")
+    labelled = rows.filter("click IN (0, 1)").count()
+    some, every = (boosting.TrainingData.encode(rows, rows.limit(10), fit_rows=labelled // 4, train_areas=areas).train for areas in (False, True))
+    assert every.count() == labelled
+    kept = [sorted(map(str, part.filter("_grows").collect())) for part in (some, every)]
+    assert kept[0] == kept[1] and len(kept[0]) == some.count() < labelled / 2
+
+
 def test_round_areas_over_several_ranges(spark, sf0001, monkeypatch):
     rows = read_table(spark, sf0001, "impression_log")
     data = boosting.TrainingData.encode(rows, rows)
