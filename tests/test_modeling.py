@@ -91,6 +91,21 @@ def test_round_areas_over_several_ranges(spark, sf0001, monkeypatch):
     assert boosting.round_auc(gbt, data.val.filter("label > 1"), 3) == {}
 
 
+def test_early_stopping_fits_once(spark, sf0001, monkeypatch, tmp_path):
+    monkeypatch.setattr(modeling, "model_path", lambda spark, data_dir, recipe: str(tmp_path / recipe))
+    fits, fit = [], boosting.fit_rounds
+
+    def short(data, recipe, **kw):
+        fits.append(recipe.name)
+        return fit(data, replace(recipe, max_iter=2), **kw)
+
+    monkeypatch.setattr(boosting, "fit_rounds", short)
+    for _ in range(2):
+        rows = modeling.early_stopping_job(spark, sf0001).collect()
+        assert [r["round"] for r in rows] == [1, 2] and all(r["train_auc"] is not None for r in rows)
+    assert fits == ["boosted_trees"]
+
+
 def test_predict_fails_without_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         BoostedClickModel.load(spark, str(tmp_path / "nothing"))
