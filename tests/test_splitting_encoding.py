@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from clickwell.layout import ColumnRoles
 from clickwell.operators import features
@@ -50,3 +51,18 @@ def test_columns_of_many_values_leave_a_column_named_row(spark, monkeypatch):
     model = features.EncoderModel.fit(rows, ColumnRoles(numeric=[], categorical=["c"], target_encoded=["c"]))
     found = model.add_encodings(rows, ["c"], ["c"]).select("_row", "c_count", "c_target_count").collect()
     assert sorted(map(tuple, found)) == [(7, 3, 3), (8, 3, 3), (9, 3, 3), (10, 1, 1)]
+
+
+@pytest.mark.parametrize("sent", [1, 20_000])
+def test_means_of_other_folds_are_gathered_without_sorting(spark, monkeypatch, sent):
+    monkeypatch.setattr(features, "MOST_SENT_VALUES", sent)
+    monkeypatch.setattr(features, "FREQUENT_SHARE", 0.5)
+    rows = spark.createDataFrame([(0, "a", 1), (0, "a", 0), (1, "a", 0), (1, "a", None), (0, "b", 1), (1, "b", 0), (1, None, 1)], "f int, c string, click int")
+    roles = ColumnRoles(numeric=[], categorical=["c"], target_encoded=["c"])
+    model = features.EncoderModel.fit(rows, roles, fold=F.col("f"), folds=2)
+    encoded = model.with_folds().add_encodings(features.impute_categorical(rows, ["c"]), ["c"], ["c"], fold=F.col("f"))
+    assert "SortAggregate" not in encoded._jdf.queryExecution().executedPlan().toString()
+    found = {(r.f, r.c): (r.c_count, r.c_target_count, r.c_mean_ctr) for r in encoded.collect()}
+    assert found == {(0, "a"): (4, 3, 0.0), (1, "a"): (4, 3, 0.5), (0, "b"): (2, 2, 0.0), (1, "b"): (2, 2, 1.0), (1, "MISSING"): (1, 1, model.prior)}
+    with pytest.raises(ValueError):
+        features.EncoderModel.fit(rows, roles).with_folds()
