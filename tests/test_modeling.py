@@ -1,9 +1,12 @@
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from clickwell.operators import boosting, evaluation as ev
 from clickwell.operators.boosting import BoostedClickModel, best_round
+from clickwell.operators.growth import GrowingTrees
 from clickwell.plans import modeling
 from clickwell.session import read_table
 from tests.helpers import compare_with_sql
@@ -69,6 +72,35 @@ def test_each_core_grows_as_many_partitions(spark, monkeypatch):
     assert given == [cores, cores, cores, 3 * cores]
 
 
+def test_more_rounds_go_on_from_those_grown(spark, sf0001, monkeypatch):
+    rows = read_table(spark, sf0001, "impression_log")
+    data, recipe = boosting.TrainingData.encode(rows, rows), replace(boosting.BOOSTED_TREES, max_iter=5)
+    begun, grow = [], boosting._grow
+    monkeypatch.setattr(boosting, "_grow", lambda own, recipe, rounds, seed: begun.append(rounds) or grow(own, recipe, rounds, seed))
+    found = []
+    for at_once in (2, 5):
+        monkeypatch.setattr(boosting, "ROUNDS_AT_ONCE", at_once)
+        found.append([r["val_auc"] for r in boosting.fit_rounds(data, recipe).rounds.orderBy("round").collect()])
+    assert begun == [1, 1] and len(found[0]) == 5 and found[0] == pytest.approx(found[1])
+
+
+def test_added_trees_are_those_of_one_fit(spark):
+    draw = np.random.default_rng(5)
+    values = draw.integers(0, 9, (600, 4)).astype(float)
+    clicked = draw.random(600) < values[:, 0] / 12 + (values[:, 1] > 4) * (values[:, 2] > 3) / 4
+    rows = [(float(c), 3.0 if c else 1.0, Vectors.dense(v)) for c, v in zip(clicked, values)]
+    data = boosting.spread_evenly(spark.createDataFrame(rows, ["label", "weight", "features"]))
+    recipe = replace(boosting.BOOSTED_TREES, max_depth=3, subsampling_rate=1.0, feature_subset="1.0")
+    grown = GrowingTrees(boosting._grow(data, recipe, 1, 42), data, recipe, 42)
+    grown.grow(4)
+    margins = []
+    for model in (boosting._grow(data, recipe, 4, 42), grown.classifier(4)):
+        assert model.getNumTrees == 4
+        margins.append([r[0][1] for r in model.transform(data).select("rawPrediction").collect()])
+        margins.append(list(model.featureImportances.toArray()))
+    assert margins[0] == pytest.approx(margins[2]) and margins[1] == pytest.approx(margins[3])
+
+
 def test_rows_that_no_tree_grows_on_are_encoded_for_training_areas_only(spark, sf0001):
     rows = read_table(spark, sf0001, "impression_log")
     labelled = rows.filter("click IN (0, 1)").count()
