@@ -6,7 +6,7 @@ from pyspark.ml.linalg import Vectors
 
 from clickwell.operators import boosting, evaluation as ev
 from clickwell.operators.boosting import BoostedClickModel, best_round
-from clickwell.operators.growth import GrowingTrees
+from clickwell.operators.growth import GrowingTrees, task_count
 from clickwell.plans import modeling
 from clickwell.session import read_table
 from tests.helpers import compare_with_sql
@@ -101,6 +101,20 @@ def test_added_trees_are_those_of_one_fit(spark):
     assert margins[0] == pytest.approx(margins[2]) and margins[1] == pytest.approx(margins[3])
 
 
+def test_ensembles_that_grow_together_share_the_cores(spark):
+    draw = np.random.default_rng(5)
+    rows = [(float(v[0] > 4), 1.0, Vectors.dense(v)) for v in draw.integers(0, 9, (200, 2)).astype(float)]
+    data = spark.createDataFrame(rows, ["label", "weight", "features"]).repartition(20)
+    recipe = replace(boosting.BOOSTED_TREES, max_depth=2, subsampling_rate=1.0, feature_subset="1.0")
+    first, cores = boosting._grow(data, recipe, 1, 42), spark.sparkContext.defaultParallelism
+    alone, beside = (GrowingTrees(first, data, recipe, 42, at_once) for at_once in (1, 4))
+    assert [trees.stored.getNumPartitions() for trees in (alone, beside)] == [cores, max(1, cores // 4)]
+    for trees in (alone, beside):
+        trees.grow(3)
+    assert list(alone.nodes["leaf_value"].dropna()) == pytest.approx(list(beside.nodes["leaf_value"].dropna()))
+    assert task_count(50_000_000, 8, 1) == 56
+
+
 def test_rows_that_no_tree_grows_on_are_encoded_for_training_areas_only(spark, sf0001):
     rows = read_table(spark, sf0001, "impression_log")
     labelled = rows.filter("click IN (0, 1)").count()
